@@ -5,10 +5,16 @@ location from the session (see ``ordermart.plans.mart``)."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators import reports
+from ordermart.operators import landing, model, reports
 from ordermart.plans.frames import MartFrames
+from ordermart.plans.mart import Mart, refresh_mart
+from ordermart.sources.tables import parquet_feeds
+
+log = logging.getLogger(__name__)
 
 
 def _frames(spark: SparkSession, folder: str) -> MartFrames:
@@ -95,3 +101,68 @@ def year_over_year_category_profit(spark: SparkSession, folder: str) -> DataFram
 def running_profit_by_customer(spark: SparkSession, folder: str) -> DataFrame:
     m = _frames(spark, folder)
     return reports.running_profit_by_customer(m.fact, m.dim_customers)
+
+
+def _store(spark: SparkSession, name: str, df: DataFrame, location: str | None = None) -> DataFrame:
+    """Write ``df`` as mart table ``name`` (replacing it) and read it back."""
+    mart = Mart(spark, location) if location else Mart.in_session(spark)
+    commit = mart.write(name, df)
+    return mart.read_path(commit.path)
+
+
+def land_orders(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    return _store(spark, "bronze_orders_landing", _frames(spark, folder).landed_orders, location)
+
+
+def land_customers(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    return _store(spark, "bronze_customers_landing", _frames(spark, folder).landed_customers, location)
+
+
+def land_products(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    m = _frames(spark, folder)
+    bad = landing.unconverted_prices(m.product_catalog).first()["n"]
+    log.info("land_products: %d price texts were not numbers", bad)
+    return _store(spark, "bronze_products_landing", m.landed_products, location)
+
+
+def build_dim_customers(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    return _store(spark, "dim_customers", _frames(spark, folder).dim_customers, location)
+
+
+def build_dim_customer_contacts(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    return _store(spark, "dim_customers_contact", _frames(spark, folder).dim_contacts, location)
+
+
+def build_dim_products(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    return _store(spark, "dim_products_details", _frames(spark, folder).dim_products, location)
+
+
+def type_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    m = _frames(spark, folder)
+    for r in model.unparsed_date_counts(m.landed_orders).collect():
+        log.info("type_order_lines: %d %s texts did not parse", r["unparsed"], r["column"])
+    return m.typed_orders
+
+
+def build_fact_orders(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    return _store(spark, "fact_orders", _frames(spark, folder).fact, location)
+
+
+def build_profit_summary(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    return _store(spark, "fact_profit_summary", _frames(spark, folder).summary, location)
+
+
+def refresh_sales_mart(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Rebuild all eight tables from the feeds in ``folder``; table and n."""
+    mart = Mart(spark, location) if location else Mart.in_session(spark)
+    return refresh_mart(spark, parquet_feeds(folder), mart).select("table", "n")
+
+
+def landed_row_counts(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Land the three feeds and count each stored landing table."""
+    mart = Mart(spark, location) if location else Mart.in_session(spark)
+    m = _frames(spark, folder)
+    frames = {"bronze_orders_landing": m.landed_orders, "bronze_customers_landing": m.landed_customers,
+              "bronze_products_landing": m.landed_products}
+    rows = [(name, mart.write(name, df).n) for name, df in frames.items()]
+    return spark.createDataFrame(rows, "table string, n bigint")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions import plain_number, strip_spaces
+from ordermart.operators import with_mart_tables
 
 # Header names of the raw feeds and the landed column each maps to.
 ORDER_HEADERS = {
@@ -103,3 +104,16 @@ def unconverted_prices(raw: DataFrame) -> DataFrame:
     not numbers (one row, column ``n``)."""
     df = rename_columns(raw, PRODUCT_HEADERS)
     return df.agg(F.count_if(F.col("unit_price").isNotNull() & plain_number("unit_price").isNull()).alias("n"))
+
+
+# Independent DuckDB statements of the landing jobs over the raw feeds.
+LAND_ORDERS_SQL = with_mart_tables("SELECT * FROM landed_orders")
+LAND_CUSTOMERS_SQL = with_mart_tables("SELECT * FROM landed_customers")
+LAND_PRODUCTS_SQL = with_mart_tables("""
+SELECT product_id, category, sub_category, product_name, state, unit_price FROM landed_products
+""")
+LANDED_ROW_COUNTS_SQL = """
+SELECT 'bronze_orders_landing' AS "table", count(*) AS n FROM order_lines
+UNION ALL SELECT 'bronze_customers_landing', count(*) FROM customer_sheet
+UNION ALL SELECT 'bronze_products_landing', count(*) FROM product_catalog
+"""

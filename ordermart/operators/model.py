@@ -22,6 +22,7 @@ from ordermart.functions import (
     profit_cents,
     strip_spaces,
 )
+from ordermart.operators import with_mart_tables
 
 # Landed customer columns that order duplicate rows of one key.
 CUSTOMER_SURVIVOR_ORDER = [
@@ -195,3 +196,22 @@ def fact_orders_single_customer_join(typed: DataFrame, survivors: DataFrame, pro
     dimensions built from the same survivors: one join instead of two."""
     df = typed.join(customer_attributes(survivors), "customer_id", "left")
     return df.join(products, "product_id", "left").select(*FACT_COLUMNS)
+
+
+# Independent DuckDB statements of the model jobs over the raw feeds.
+BUILD_DIM_CUSTOMERS_SQL = with_mart_tables("SELECT * FROM dim_customers")
+BUILD_DIM_CUSTOMER_CONTACTS_SQL = with_mart_tables("SELECT * FROM dim_customers_contact")
+BUILD_DIM_PRODUCTS_SQL = with_mart_tables("SELECT * FROM dim_products_details")
+TYPE_ORDER_LINES_SQL = with_mart_tables("SELECT * FROM typed_orders")
+BUILD_FACT_ORDERS_SQL = with_mart_tables("SELECT * FROM fact_orders")
+BUILD_PROFIT_SUMMARY_SQL = with_mart_tables("SELECT * FROM fact_profit_summary")
+REFRESH_SALES_MART_SQL = with_mart_tables("""
+SELECT 'bronze_orders_landing' AS "table", count(*) AS n FROM landed_orders
+UNION ALL SELECT 'bronze_customers_landing', count(*) FROM landed_customers
+UNION ALL SELECT 'bronze_products_landing', count(*) FROM landed_products
+UNION ALL SELECT 'dim_customers', count(*) FROM dim_customers
+UNION ALL SELECT 'dim_customers_contact', count(*) FROM dim_customers_contact
+UNION ALL SELECT 'dim_products_details', count(*) FROM dim_products_details
+UNION ALL SELECT 'fact_orders', count(*) FROM fact_orders
+UNION ALL SELECT 'fact_profit_summary', count(*) FROM fact_profit_summary
+""")
