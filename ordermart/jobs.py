@@ -9,7 +9,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators import landing, model, reports
+from ordermart.operators import landing, model, profiling, quality, reports
 from ordermart.plans.frames import MartFrames
 from ordermart.plans.mart import Mart, refresh_mart
 from ordermart.sources.tables import parquet_feeds
@@ -166,3 +166,99 @@ def landed_row_counts(spark: SparkSession, folder: str, location: str | None = N
               "bronze_products_landing": m.landed_products}
     rows = [(name, mart.write(name, df).n) for name, df in frames.items()]
     return spark.createDataFrame(rows, "table string, n bigint")
+
+
+def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
+    m = _frames(spark, folder)
+    return quality.check_required_columns(spark, {
+        "products_columns": m.landed_products, "customers_columns": m.landed_customers,
+        "orders_columns": m.landed_orders,
+    })
+
+
+def check_customer_id_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_customer_id_unique(_frames(spark, folder).landed_customers)
+
+
+def check_order_id_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_order_id_not_null(_frames(spark, folder).landed_orders)
+
+
+def reconcile_customer_profit(spark: SparkSession, folder: str) -> DataFrame:
+    m = _frames(spark, folder)
+    return quality.reconcile_customer_profit(m.landed_orders, m.fact)
+
+
+def check_year_rows_and_loss(spark: SparkSession, folder: str, year: int = 2016) -> DataFrame:
+    return quality.check_year_rows_and_loss(_frames(spark, folder).summary, year)
+
+
+def run_quality_suite(spark: SparkSession, folder: str, year: int = 2016) -> DataFrame:
+    m = _frames(spark, folder)
+    return quality.run_quality_suite(spark, m.landed_orders, m.landed_customers, m.landed_products,
+                                     m.fact, m.summary, year)
+
+
+def bad_order_values_report(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.bad_order_values_report(_frames(spark, folder).landed_orders)
+
+
+def duplicate_order_records(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.duplicate_order_records(_frames(spark, folder).order_lines)
+
+
+def dedup_order_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.dedup_order_feed(_frames(spark, folder).order_lines)
+
+
+def customer_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.customer_attribute_conflicts(_frames(spark, folder).landed_customers)
+
+
+def trimmed_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    m = _frames(spark, folder)
+    return profiling.trimmed_key_collisions(m.order_lines, m.customer_sheet, m.product_catalog)
+
+
+def product_price_spread_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.product_price_spread_by_state(_frames(spark, folder).landed_products)
+
+
+def line_price_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    m = _frames(spark, folder)
+    return profiling.line_price_consistency(m.fact, m.landed_products)
+
+
+def contact_completeness_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    m = _frames(spark, folder)
+    return profiling.contact_completeness_by_region(m.dim_customers, m.dim_contacts)
+
+
+def column_profile_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.column_profile(_frames(spark, folder).order_lines)
+
+
+def late_arrivals_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.late_arrivals_by_month(_frames(spark, folder).order_lines)
+
+
+def feed_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.feed_file_inventory(_frames(spark, folder).order_lines)
+
+
+def orphan_order_keys(spark: SparkSession, folder: str) -> DataFrame:
+    m = _frames(spark, folder)
+    return profiling.orphan_order_keys(m.typed_orders, m.dim_customers, m.dim_products)
+
+
+def referential_integrity_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    m = _frames(spark, folder)
+    return profiling.referential_integrity_by_year(m.fact, m.dim_customers, m.dim_contacts, m.dim_products)
+
+
+def shipped_before_ordered(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.shipped_before_ordered(_frames(spark, folder).typed_orders)
+
+
+def ship_delay_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.ship_delay_by_mode(_frames(spark, folder).fact)
