@@ -8,8 +8,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ordermart.operators import landing, model, profiling, quality, reports
+from ordermart.operators import customers, landing, model, profiling, quality, reports
 from ordermart.plans.frames import MartFrames
 from ordermart.plans.mart import Mart, refresh_mart
 from ordermart.sources.tables import parquet_feeds
@@ -262,3 +263,59 @@ def shipped_before_ordered(spark: SparkSession, folder: str) -> DataFrame:
 
 def ship_delay_by_mode(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.ship_delay_by_mode(_frames(spark, folder).fact)
+
+
+def order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.order_totals(_frames(spark, folder).fact)
+
+
+def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
+    m = _frames(spark, folder)
+    return customers.customer_lifetime_summary(m.fact, m.dim_customers)
+
+
+def repeat_purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    m = _frames(spark, folder)
+    return customers.repeat_purchase_gaps(m.fact, m.dim_customers)
+
+
+def first_year_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    m = _frames(spark, folder)
+    return customers.first_year_cohort_retention(m.fact, m.dim_customers)
+
+
+def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    m = _frames(spark, folder)
+    return customers.rfm_scores(m.fact, m.dim_customers)
+
+
+def new_vs_returning_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    m = _frames(spark, folder)
+    return customers.new_vs_returning_customers_by_month(m.fact, m.dim_customers)
+
+
+def customer_rank_in_region(spark: SparkSession, folder: str) -> DataFrame:
+    m = _frames(spark, folder)
+    return customers.customer_rank_in_region(m.fact, m.dim_customers)
+
+
+def profit_by_country_state(spark: SparkSession, folder: str) -> DataFrame:
+    m = _frames(spark, folder)
+    return customers.profit_by_country_state(m.fact, m.dim_customers)
+
+
+def basket_product_pairs(spark: SparkSession, folder: str, min_support: int = 3) -> DataFrame:
+    return customers.basket_product_pairs(_frames(spark, folder).fact, min_support)
+
+
+def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_identity_groups(_frames(spark, folder).dim_contacts)
+
+
+def summary_for_customer(spark: SparkSession, folder: str, customer_id: str | None = None) -> DataFrame:
+    """Summary rows of one customer; without an id, of the smallest known
+    customer id."""
+    m = _frames(spark, folder)
+    if customer_id is None:
+        customer_id = m.dim_customers.agg(F.min("customer_id")).first()[0]
+    return reports.summary_for_customer(m.summary, customer_id)
