@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from ordermart.operators import customers, landing, model, profiling, quality, reports
 from ordermart.plans.frames import MartFrames
 from ordermart.plans.mart import Mart, refresh_mart
-from ordermart.sources.tables import parquet_feeds
+from ordermart.sources import json_orders
+from ordermart.sources.tables import parquet_feeds, read_table
 
 log = logging.getLogger(__name__)
 
@@ -319,3 +320,16 @@ def summary_for_customer(spark: SparkSession, folder: str, customer_id: str | No
     if customer_id is None:
         customer_id = m.dim_customers.agg(F.min("customer_id")).first()[0]
     return reports.summary_for_customer(m.summary, customer_id)
+
+
+def land_order_json(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Land the raw JSON order records; unreadable bodies go to the
+    quarantine table bronze_order_json_quarantine."""
+    mart = Mart(spark, location) if location else Mart.in_session(spark)
+    landed, quarantined = json_orders.land_order_json(read_table(spark, folder, "order_json"))
+    mart.write("bronze_order_json_quarantine", quarantined)
+    return mart.read_path(mart.write("bronze_order_json_landing", landed).path)
+
+
+def schema_drift_by_feed_file(spark: SparkSession, folder: str) -> DataFrame:
+    return json_orders.schema_drift_by_feed_file(read_table(spark, folder, "order_json"))
