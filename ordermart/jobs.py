@@ -10,7 +10,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators import customers, landing, model, profiling, quality, reports
+from ordermart.operators import customers, landing, model, modeling, profiling, quality, reports, sketches
 from ordermart.plans.frames import MartFrames
 from ordermart.plans.mart import Mart, refresh_mart
 from ordermart.sources import json_orders
@@ -333,3 +333,49 @@ def land_order_json(spark: SparkSession, folder: str, location: str | None = Non
 
 def schema_drift_by_feed_file(spark: SparkSession, folder: str) -> DataFrame:
     return json_orders.schema_drift_by_feed_file(read_table(spark, folder, "order_json"))
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_customers_by_month(_frames(spark, folder).fact)
+
+
+def approx_profit_percentiles_by_subcategory(spark: SparkSession, folder: str) -> DataFrame:
+    m = _frames(spark, folder)
+    return sketches.approx_profit_percentiles_by_subcategory(m.fact, m.dim_products)
+
+
+def frequent_products_sketch(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.frequent_products_sketch(_frames(spark, folder).fact)
+
+
+def stratified_order_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    return sketches.stratified_order_sample(_frames(spark, folder).fact, fraction, seed)
+
+
+def discount_profit_slope_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    m = _frames(spark, folder)
+    return modeling.discount_profit_slope_by_category(m.fact, m.dim_products)
+
+
+def profit_outlier_lines(spark: SparkSession, folder: str) -> DataFrame:
+    m = _frames(spark, folder)
+    return modeling.profit_outlier_lines(m.fact, m.dim_products)
+
+
+def loss_line_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.loss_line_classifier(_frames(spark, folder).fact)
+
+
+def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    m = _frames(spark, folder)
+    return modeling.customer_segments_kmeans(m.fact, m.dim_customers)
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    m = _frames(spark, folder)
+    return modeling.product_recommendations(m.fact, m.dim_customers)
+
+
+def monthly_profit_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    m = _frames(spark, folder)
+    return modeling.monthly_profit_forecast(m.fact, m.dim_products)
