@@ -10,7 +10,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators import customers, landing, model, modeling, profiling, quality, reports, sketches
+from ordermart.operators import (
+    customers,
+    history,
+    landing,
+    model,
+    modeling,
+    profiling,
+    quality,
+    reports,
+    sketches,
+)
 from ordermart.plans.frames import MartFrames
 from ordermart.plans.mart import Mart, refresh_mart
 from ordermart.sources import json_orders
@@ -105,9 +115,15 @@ def running_profit_by_customer(spark: SparkSession, folder: str) -> DataFrame:
     return reports.running_profit_by_customer(m.fact, m.dim_customers)
 
 
+def _mart(spark: SparkSession, location: str | None) -> Mart:
+    """The mart at ``location``; without one, a fresh location under the
+    session's shared folder, so a run never picks up another run's tables."""
+    return Mart(spark, location) if location else Mart.in_session(spark, fresh=True)
+
+
 def _store(spark: SparkSession, name: str, df: DataFrame, location: str | None = None) -> DataFrame:
     """Write ``df`` as mart table ``name`` (replacing it) and read it back."""
-    mart = Mart(spark, location) if location else Mart.in_session(spark)
+    mart = _mart(spark, location)
     commit = mart.write(name, df)
     return mart.read_path(commit.path)
 
@@ -156,13 +172,13 @@ def build_profit_summary(spark: SparkSession, folder: str, location: str | None
 
 def refresh_sales_mart(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Rebuild all eight tables from the feeds in ``folder``; table and n."""
-    mart = Mart(spark, location) if location else Mart.in_session(spark)
+    mart = _mart(spark, location)
     return refresh_mart(spark, parquet_feeds(folder), mart).select("table", "n")
 
 
 def landed_row_counts(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Land the three feeds and count each stored landing table."""
-    mart = Mart(spark, location) if location else Mart.in_session(spark)
+    mart = _mart(spark, location)
     m = _frames(spark, folder)
     frames = {"bronze_orders_landing": m.landed_orders, "bronze_customers_landing": m.landed_customers,
               "bronze_products_landing": m.landed_products}
@@ -325,7 +341,7 @@ def summary_for_customer(spark: SparkSession, folder: str, customer_id: str | No
 def land_order_json(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Land the raw JSON order records; unreadable bodies go to the
     quarantine table bronze_order_json_quarantine."""
-    mart = Mart(spark, location) if location else Mart.in_session(spark)
+    mart = _mart(spark, location)
     landed, quarantined = json_orders.land_order_json(read_table(spark, folder, "order_json"))
     mart.write("bronze_order_json_quarantine", quarantined)
     return mart.read_path(mart.write("bronze_order_json_landing", landed).path)
@@ -379,3 +395,21 @@ def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_profit_forecast(spark: SparkSession, folder: str) -> DataFrame:
     m = _frames(spark, folder)
     return modeling.monthly_profit_forecast(m.fact, m.dim_products)
+
+
+def upsert_customer_dimension(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Merge every customer export, in export-date order, into the stored
+    table dim_customers_latest; each merge is committed before the next."""
+    mart = _mart(spark, location)
+    landed = _frames(spark, folder).landed_customers
+    survivors = history.export_survivors(landed).checkpoint(eager=True)
+    prior = mart.latest_commits().get("dim_customers_latest")
+    dim = mart.read_path(prior.path) if prior else None
+    for workbook in history.export_order(landed):
+        merged = history.merge_export(dim, survivors.where(F.col("workbook") == workbook))
+        dim = mart.read_path(mart.write("dim_customers_latest", merged).path)
+    return dim if dim is not None else history.merge_export(None, survivors)
+
+
+def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    return history.scd2_history(_frames(spark, folder).landed_customers)

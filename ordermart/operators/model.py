@@ -53,7 +53,7 @@ def filter_key_present(df: DataFrame, key: str) -> DataFrame:
     return df.where(F.col(key).isNotNull() & (F.col(key) != ""))
 
 
-def dedup_by_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
+def dedup_by_key(df: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:
     """One row per ``key``: the first under ``order`` ascending, NULLs last.
 
     Implemented as ``groupBy(key).agg(min(struct))``: partial aggregation
@@ -61,11 +61,12 @@ def dedup_by_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     are also equal in the row, so the survivor is fully determined when
     ``order`` covers every non-key column.
     """
-    rest = [c for c in df.columns if c != key and c not in order]
+    keys = [key] if isinstance(key, str) else list(key)
+    rest = [c for c in df.columns if c not in keys and c not in order]
     payload = F.struct(*[F.col(c) for c in rest]) if rest else F.lit(None)
     best = F.min(F.struct(nulls_last_key(*order).alias("k"), payload.alias("p"))).alias("best")
-    out = df.groupBy(key).agg(best)
-    cols = [F.col(key)]
+    out = df.groupBy(*keys).agg(best)
+    cols = [F.col(k) for k in keys]
     for i, c in enumerate(order):
         cols.append(F.col(f"best.k.v{i}").alias(c))
     for c in rest:
