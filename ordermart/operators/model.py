@@ -110,11 +110,11 @@ def dim_products(products: DataFrame) -> DataFrame:
     return dedup_by_key(valid, "product_id", PRODUCT_SURVIVOR_ORDER).select(*DIM_PRODUCT_COLUMNS)
 
 
-def type_order_lines(orders: DataFrame, truncate_discount: bool = False) -> DataFrame:
+def type_order_lines(orders: DataFrame, truncate_discount: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Landed orders -> typed lines: day-first dates, int quantity, profit
     rounded to cents; lines with a NULL customer or product key are dropped
     (empty keys stay). ``truncate_discount`` casts discount to int instead
-    of keeping the fraction."""
+    of keeping the fraction; ``carry`` names landed columns passed through."""
     discount = F.col("discount").try_cast("int") if truncate_discount else F.col("discount").cast("double")
     typed = orders.select(
         F.col("row_id"),
@@ -128,6 +128,7 @@ def type_order_lines(orders: DataFrame, truncate_discount: bool = False) -> Data
         F.col("price").cast("double").alias("price"),
         discount.alias("discount"),
         profit_cents("profit").alias("profit"),
+        *[F.col(c) for c in carry],
     )
     return typed.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
 
