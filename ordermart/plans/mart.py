@@ -98,12 +98,24 @@ class Mart:
         latest = log.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
         return {r["table"]: Commit(r["table"], r["path"], r["fingerprint"], r["n"]) for r in latest.collect()}
 
+    def next_version_path(self, name: str) -> str:
+        """A new, unused version folder for table ``name``."""
+        version = f"v-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+        return f"{self.location}/{name}/{version}"
+
+    def commit_history(self, name: str) -> DataFrame:
+        """Every committed version of table ``name``."""
+        try:
+            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_log)
+        except Exception:
+            log = self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return log.where(F.col("table") == name)
+
     def write(self, name: str, df: DataFrame, fingerprint: str = "",
-              partition_by: list[str] | None = None) -> Commit:
+              partition_by: list[str] | None = None, path: str | None = None) -> Commit:
         """Store ``df`` as a new version of table ``name`` and commit it,
         replacing the earlier version for every reader."""
-        version = f"v-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.location}/{name}/{version}"
+        path = path or self.next_version_path(name)
         writer = df.write.format(self.format).mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
