@@ -38,7 +38,15 @@ class Feed:
     options: dict = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        from ordermart.sources import files
+
         try:
+            if self.format == "workbook":
+                return files.read_customer_workbooks(spark, self.path, **self.options)
+            if self.format == "price_list_csv":
+                return files.read_price_lists(spark, self.path)
+            if self.format == "json":
+                return files.read_order_json(spark, self.path)
             return spark.read.format(self.format).options(**self.options).load(self.path)
         except AnalysisException as e:
             if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
