@@ -21,6 +21,7 @@ from ordermart.operators import (
     reports,
     sketches,
 )
+from ordermart.plans import exports
 from ordermart.plans.frames import MartFrames
 from ordermart.plans.mart import Mart, refresh_mart
 from ordermart.sources import json_orders
@@ -413,3 +414,29 @@ def upsert_customer_dimension(spark: SparkSession, folder: str, location: str |
 
 def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     return history.scd2_history(_frames(spark, folder).landed_customers)
+
+
+def write_fact_partitioned_by_month(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    return exports.write_fact_partitioned_by_month(_frames(spark, folder).fact, _mart(spark, location))
+
+
+STANDARD_REPORTS = ["profit_by_year", "profit_by_year_category", "profit_by_customer", "profit_by_customer_year",
+                    "order_years"]
+
+
+def standard_reports(m: MartFrames) -> dict[str, DataFrame]:
+    return {
+        "profit_by_year": reports.profit_by_year(m.fact),
+        "profit_by_year_category": reports.profit_by_year_category(m.fact, m.dim_products),
+        "profit_by_customer": reports.profit_by_customer(m.fact, m.dim_customers),
+        "profit_by_customer_year": reports.profit_by_customer_year(m.fact, m.dim_customers),
+        "order_years": reports.order_years(m.fact),
+    }
+
+
+def export_report_files(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Export the five standard reports as CSV into a new export folder of
+    the mart (``report_exports/<version>/<report>``)."""
+    mart = _mart(spark, location)
+    return exports.export_reports(spark, standard_reports(_frames(spark, folder)),
+                                  mart.next_version_path("report_exports"))

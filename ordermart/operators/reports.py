@@ -308,3 +308,26 @@ SELECT t.category, t.year, t.total_profit, q.total_profit AS prev_profit,
        CASE WHEN q.total_profit <> 0 THEN (t.total_profit - q.total_profit) / abs(q.total_profit) * 100 END AS change_pct
 FROM t LEFT JOIN t q ON t.category IS NOT DISTINCT FROM q.category AND q.year = t.year - 1
 """)
+
+WRITE_FACT_PARTITIONED_BY_MONTH_SQL = with_mart_tables("""
+SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month, count(*) AS n
+FROM fact_orders GROUP BY 1, 2
+""")
+
+EXPORT_REPORT_FILES_SQL = with_mart_tables("""
+SELECT 'profit_by_year' AS report, count(DISTINCT year(order_date)) + max(CASE WHEN order_date IS NULL THEN 1 ELSE 0 END) AS rows
+FROM fact_orders
+UNION ALL
+SELECT 'profit_by_year_category', count(*) FROM (
+    SELECT DISTINCT year(f.order_date), p.category FROM fact_orders f JOIN dim_products_details p USING (product_id))
+UNION ALL
+SELECT 'profit_by_customer', count(*) FROM (
+    SELECT DISTINCT f.customer_id, c.customer_name FROM fact_orders f JOIN dim_customers c USING (customer_id))
+UNION ALL
+SELECT 'profit_by_customer_year', count(*) FROM (
+    SELECT DISTINCT f.customer_id, c.customer_name, year(f.order_date)
+    FROM fact_orders f JOIN dim_customers c USING (customer_id))
+UNION ALL
+SELECT 'order_years', count(DISTINCT year(order_date)) + max(CASE WHEN order_date IS NULL THEN 1 ELSE 0 END)
+FROM fact_orders
+""")
