@@ -320,3 +320,13 @@ SELECT ship_mode, count(*) AS lines, avg(ship_date - order_date) AS mean_delay,
        count(*) FILTER (WHERE ship_date < order_date) AS early_lines
 FROM fact_orders WHERE order_date IS NOT NULL AND ship_date IS NOT NULL GROUP BY 1
 """)
+
+_ORDER_COLUMNS = ["row_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id", "product_id",
+                  "quantity", "price", "discount", "profit", "feed_file", "landed_at"]
+_ORDER_TEXT = {"order_id", "order_date", "ship_date", "ship_mode", "customer_id", "product_id", "feed_file"}
+
+COLUMN_PROFILE_ORDER_LINES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count(*) AS rows, count(*) - count({c}) AS nulls, "
+    + (f"count(*) FILTER (WHERE trim({c}, ' ') = '')" if c in _ORDER_TEXT else "CAST(NULL AS BIGINT)")
+    + f" AS blanks, count(DISTINCT {c}) AS distinct_values FROM order_lines"
+    for c in _ORDER_COLUMNS)

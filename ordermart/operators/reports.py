@@ -331,3 +331,27 @@ UNION ALL
 SELECT 'order_years', count(DISTINCT year(order_date)) + max(CASE WHEN order_date IS NULL THEN 1 ELSE 0 END)
 FROM fact_orders
 """)
+
+PROFIT_PIVOT_CATEGORY_BY_YEAR_SQL = with_mart_tables(f"""
+SELECT CAST(year(f.order_date) AS INTEGER) AS year,
+       {", ".join(f"round(sum(round(f.profit::DECIMAL(28,6), 2)) FILTER (WHERE p.category = '{c}'), 2)::DOUBLE AS {c}"
+                  for c in DEFAULT_PIVOT_CATEGORIES)}
+FROM fact_orders f JOIN dim_products_details p ON f.product_id = p.product_id
+GROUP BY 1
+""")
+
+RUNNING_PROFIT_BY_CUSTOMER_SQL = with_mart_tables("""
+, d AS (
+    SELECT f.customer_id, f.order_date, sum(round(f.profit::DECIMAL(28,6), 2)) AS day
+    FROM fact_orders f JOIN dim_customers c ON f.customer_id = c.customer_id
+    WHERE f.order_date IS NOT NULL GROUP BY 1, 2
+)
+SELECT customer_id, order_date, day::DOUBLE AS day_profit,
+       sum(coalesce(day, 0)) OVER (PARTITION BY customer_id ORDER BY order_date
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::DOUBLE AS running_profit
+FROM d
+""")
+
+SUMMARY_FOR_CUSTOMER_SQL = with_mart_tables("""
+SELECT * FROM fact_profit_summary WHERE customer_id = (SELECT min(customer_id) FROM dim_customers)
+""")
