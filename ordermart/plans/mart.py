@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -88,10 +89,13 @@ class Mart:
         self.create_schema()
         self.spark.catalog.setCurrentDatabase(self.schema)
 
+    def _log(self) -> DataFrame:
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.commit_log}/*")
+
     def latest_commits(self) -> dict[str, Commit]:
         """Latest committed version of each table (one small row per table)."""
         try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_log)
+            log = self._log()
         except Exception:
             return {}
         w = Window.partitionBy("table").orderBy(F.desc("committed_at"), F.desc("path"))
@@ -106,7 +110,7 @@ class Mart:
     def commit_history(self, name: str) -> DataFrame:
         """Every committed version of table ``name``."""
         try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_log)
+            log = self._log()
         except Exception:
             log = self.spark.createDataFrame([], COMMIT_SCHEMA)
         return log.where(F.col("table") == name)
@@ -123,9 +127,11 @@ class Mart:
         n = self.spark.read.format(self.format).load(path).count()
         commit = Commit(name, path, fingerprint, n)
         row = [(name, path, fingerprint, n, None)]
+        # One folder per commit: concurrent writers never share an output
+        # folder, and the single file of a commit appears with one rename.
         (self.spark.createDataFrame(row, COMMIT_SCHEMA)
          .withColumn("committed_at", F.current_timestamp())
-         .coalesce(1).write.mode("append").parquet(self.commit_log))
+         .coalesce(1).write.mode("errorifexists").parquet(f"{self.commit_log}/{uuid.uuid4().hex}"))
         self.register(name, path)
         return commit
 
@@ -170,29 +176,50 @@ def build_table(name: str, inputs: dict[str, DataFrame]) -> DataFrame:
     raise KeyError(name)
 
 
+def build_levels(tables: list[tuple[str, list[str]]]) -> list[list[str]]:
+    """Group tables into levels whose members depend only on earlier levels."""
+    level: dict[str, int] = {}
+    for table, deps in tables:
+        level[table] = 1 + max([level.get(d, -1) for d in deps], default=-1)
+    out: list[list[str]] = [[] for _ in range(max(level.values()) + 1)]
+    for table, _ in tables:
+        out[level[table]].append(table)
+    return out
+
+
 def refresh_mart(
     spark: SparkSession,
     feeds: dict[str, Feed],
     mart: Mart,
     resume: bool = False,
     on_written: Callable[[Commit], None] | None = None,
+    parallel: bool = True,
 ) -> DataFrame:
     """Rebuild the eight mart tables in dependency order.
 
     All feeds are checked before anything is written; a missing one fails
     naming it. Each layer is stored and read back by the next, which keeps
-    every job's lineage short. With ``resume`` a table whose committed
-    version was built from the same inputs (same feed files, same upstream
-    versions) is kept; anything downstream of a rebuilt table is rebuilt.
-    Returns one row per table: table, n and rebuilt.
+    every job's lineage short. Tables of one dependency level (the three
+    landings, the three dimensions) are built as concurrent Spark jobs when
+    ``parallel``. With ``resume`` a table whose committed version was built
+    from the same inputs (same feed files, same upstream versions) is kept;
+    anything downstream of a rebuilt table is rebuilt. Returns one row per
+    table: table, n and rebuilt.
     """
     require_feeds(spark, feeds)
     mart.create_schema()
     raw = {f"feed:{name}": feed.read(spark) for name, feed in feeds.items()}
-    fingerprints = {key: f"{key}={file_digest(spark, df)}" for key, df in raw.items()}
+    deps_of = dict(MART_TABLES)
     committed = mart.latest_commits() if resume else {}
-    results, paths = [], {}
-    for table, deps in MART_TABLES:
+    fingerprints: dict[str, str] = {}
+    paths: dict[str, str] = {}
+    results: dict[str, tuple[int, bool]] = {}
+
+    def digest(key: str) -> None:
+        fingerprints[key] = f"{key}={file_digest(spark, raw[key])}"
+
+    def build(table: str) -> None:
+        deps = deps_of[table]
         fingerprint = "|".join([table] + [fingerprints[d] for d in deps])
         prior = committed.get(table)
         if prior is not None and prior.fingerprint == fingerprint:
@@ -205,5 +232,18 @@ def refresh_mart(
                 on_written(commit)
         fingerprints[table] = f"{table}@{commit.path}"
         paths[table] = commit.path
-        results.append((table, commit.n, rebuilt))
-    return spark.createDataFrame(results, "table string, n bigint, rebuilt boolean")
+        results[table] = (commit.n, rebuilt)
+
+    if parallel:
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            list(pool.map(digest, sorted(raw)))
+            for level in build_levels(MART_TABLES):
+                # list() re-raises the first failure of the level
+                list(pool.map(build, level))
+    else:
+        for key in sorted(raw):
+            digest(key)
+        for table, _ in MART_TABLES:
+            build(table)
+    rows = [(table, *results[table]) for table, _ in MART_TABLES]
+    return spark.createDataFrame(rows, "table string, n bigint, rebuilt boolean")

@@ -52,7 +52,7 @@ def test_resume_after_stop_matches_uninterrupted(spark, small_dir, scratch, stop
             raise Stop()
 
     with pytest.raises(Stop):
-        refresh_mart(spark, feeds, mart, on_written=hook)
+        refresh_mart(spark, feeds, mart, on_written=hook, parallel=False)
     # a half-written next version must never be read
     spark.range(2).write.parquet(mart.next_version_path(MART_TABLES[stop_after][0]))
     out = refresh_mart(spark, feeds, mart, resume=True).collect()
@@ -92,3 +92,18 @@ def test_feed_presence_report(spark, small_dir, scratch):
     empty = os.path.join(scratch, "empty")
     os.makedirs(empty)
     assert check_feeds_present(spark, {"orders": empty}).first().found is False
+
+
+def test_parallel_stop_leaves_only_whole_tables(spark, small_dir, scratch):
+    feeds = parquet_feeds(small_dir)
+    mart = Mart(spark, scratch, schema="mart_test_parallel_stop")
+
+    def hook(commit):
+        if commit.table.startswith("dim_"):
+            raise Stop()
+
+    with pytest.raises(Stop):
+        refresh_mart(spark, feeds, mart, on_written=hook)
+    out = {r.table: r.rebuilt for r in refresh_mart(spark, feeds, mart, resume=True).collect()}
+    assert not any(out[t] for t in ["bronze_orders_landing", "bronze_customers_landing", "bronze_products_landing"])
+    assert out["fact_orders"] and out["fact_profit_summary"]
