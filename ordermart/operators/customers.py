@@ -142,21 +142,56 @@ def profit_by_country_state(fact: DataFrame, customers: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("customers"), money_total("profit").alias("total_profit"))
 
 
-def basket_product_pairs(fact: DataFrame, min_support: int = 3) -> DataFrame:
-    """Unordered product pairs bought in the same order with their order
-    count, kept at ``min_support`` or more. Products in fewer than
-    ``min_support`` orders cannot be in a frequent pair and are dropped
-    before the pairs are formed (a-priori pruning); pairs are formed by a
-    self-join on order_id of the distinct (order, product) rows."""
-    items = fact.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull() & (F.col("product_id") != ""))
-    items = items.select("order_id", "product_id").distinct()
-    frequent = items.groupBy("product_id").agg(F.count("*").alias("n")).where(F.col("n") >= min_support)
-    items = items.join(frequent.select("product_id"), "product_id", "left_semi")
+def _pairs_within_orders(items: DataFrame) -> DataFrame:
+    """(product_a, product_b, n) over all pairs inside each order of
+    ``items`` (distinct order_id, product_id rows)."""
     a = items.select("order_id", F.col("product_id").alias("product_a"))
     b = items.select("order_id", F.col("product_id").alias("product_b"))
     pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
-    out = pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
-    return out.where(F.col("orders_together") >= min_support)
+    return pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("n"))
+
+
+def basket_product_pairs(fact: DataFrame, min_support: int = 3, large_order: int = 64) -> DataFrame:
+    """Unordered product pairs bought in the same order, with the number of
+    orders holding both, kept at ``min_support`` or more.
+
+    Products in fewer than ``min_support`` orders cannot be in a frequent
+    pair and are dropped first (a-priori pruning). Pairs are enumerated
+    only inside orders of at most ``large_order`` distinct products. A
+    larger order (a shared or blank order id can collect a large share of
+    all lines) is never expanded into its pairs: its contribution to each
+    candidate pair is counted by joining the candidates with its
+    membership rows. Pairs that occur only in large orders need at least
+    ``min_support`` of them and are enumerated only among products found in
+    that many large orders. The pruned (order, product) rows are
+    checkpointed to the session's checkpoint folder once."""
+    items = fact.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull() & (F.col("product_id") != ""))
+    items = items.select("order_id", "product_id").distinct()
+    frequent = items.groupBy("product_id").agg(F.count("*").alias("n")).where(F.col("n") >= min_support)
+    # Materialised once: every branch below reads these compact rows instead
+    # of re-deriving them from the fact.
+    items = items.join(frequent.select("product_id"), "product_id", "left_semi").checkpoint(eager=True)
+    sizes = items.groupBy("order_id").agg(F.count("*").alias("size"))
+    large = sizes.where(F.col("size") > large_order).select("order_id")
+    small_items = items.join(large, "order_id", "left_anti")
+    large_items = items.join(large, "order_id", "left_semi")
+
+    small = _pairs_within_orders(small_items)
+    member_a = large_items.select("order_id", F.col("product_id").alias("product_a"))
+    member_b = large_items.select("order_id", F.col("product_id").alias("product_b"))
+    in_large = (small.select("product_a", "product_b").join(member_a, "product_a")
+                .join(member_b, ["order_id", "product_b"]).groupBy("product_a", "product_b")
+                .agg(F.count("*").alias("n_large")))
+    totals = small.join(in_large, ["product_a", "product_b"], "left").select(
+        "product_a", "product_b", (F.col("n") + F.coalesce("n_large", F.lit(0))).alias("orders_together"))
+    out = totals.where(F.col("orders_together") >= min_support)
+
+    # Empty unless at least min_support large orders share a product.
+    recurring = large_items.groupBy("product_id").agg(F.count("*").alias("k")).where(F.col("k") >= min_support)
+    only_large = _pairs_within_orders(large_items.join(recurring.select("product_id"), "product_id", "left_semi"))
+    only_large = only_large.join(small.select("product_a", "product_b"), ["product_a", "product_b"], "left_anti")
+    return out.unionByName(only_large.where(F.col("n") >= min_support).select(
+        "product_a", "product_b", F.col("n").alias("orders_together")))
 
 
 def customer_identity_groups(contacts: DataFrame) -> DataFrame:

@@ -16,10 +16,13 @@ from ordermart.operators.model import FACT_COLUMNS
 def write_fact_partitioned_by_month(fact: DataFrame, mart, table: str = "fact_orders_by_month") -> DataFrame:
     """Store the fact split into year=/month= folders (NULL dates in the
     NULL part) as a new version of ``table`` and return the row count of
-    each part. Rows are clustered by part before the write, so each task
-    writes few files; counts come from the stored files."""
+    each part. Rows are rebalanced by part before the write: adaptive
+    execution splits a month that holds a large share of the rows across
+    several tasks and packs small months together, so files per part stay
+    few without any part landing whole in one task. Counts come from the
+    stored files."""
     parts = fact.withColumns({"year": F.year("order_date"), "month": F.month("order_date")})
-    clustered = parts.repartition("year", "month")
+    clustered = parts.hint("rebalance", "year", "month")
     commit = mart.write(table, clustered, partition_by=["year", "month"])
     stored = mart.read_path(commit.path)
     return stored.groupBy("year", "month").agg(F.count("*").alias("n")).select(

@@ -154,3 +154,28 @@ def test_identity_groups_match_union_find(spark, mart):
         groups[find(cid)].append(cid)
     expected = {c: (min(g), len(g)) for g in groups.values() if len(g) >= 2 for c in g}
     assert out == expected
+
+
+def test_basket_pairs_with_large_orders_match_brute_force(spark):
+    from itertools import combinations
+
+    rnd = random.Random(9)
+    rows = []
+    for o in range(60):
+        size = rnd.choice([1, 2, 3, 4, 30, 40]) if o % 10 else 45
+        for p in rnd.sample(range(50), size):
+            rows.append((f"O{o}", f"P{p:02d}"))
+    rows += rows[:20]  # repeated lines count once per order
+    fact = spark.createDataFrame(rows, "order_id string, product_id string")
+    baskets = defaultdict(set)
+    for o, p in rows:
+        baskets[o].add(p)
+    counts = defaultdict(int)
+    for prods in baskets.values():
+        for a, b in combinations(sorted(prods), 2):
+            counts[(a, b)] += 1
+    expected = {k: v for k, v in counts.items() if v >= 3}
+    for large in (5, 10_000):
+        got = {(r.product_a, r.product_b): r.orders_together
+               for r in customers.basket_product_pairs(fact, 3, large_order=large).collect()}
+        assert got == expected
