@@ -64,30 +64,33 @@ def daily_profit_with_cutoff(stream: DataFrame, late_after_days: int = 30) -> Da
     )
 
 
-def _keep_first_within(window: timedelta, time_zone: str):
-    """State function: per row_id, keep a row iff no kept row of the same id
-    landed at most ``window`` before it; state is the last kept time and
-    expires once the watermark passes it by ``window``. Timestamps reach
-    pandas as wall-clock times of the session ``time_zone``."""
+def _keep_first_within(window: timedelta, slack: timedelta):
+    """State function over one hash bucket of row ids: keep a row iff no
+    kept row of the same id landed at most ``window`` before it.
+
+    The bucket's state holds the last kept time of each id that can still
+    block a later row; rows arrive in landing order up to ``slack``, so an
+    id whose last kept time is older than (latest time seen - slack -
+    window) can never block again and is dropped. One Python call handles
+    all of a bucket's rows in a micro-batch."""
 
     def fn(key, batches: Iterator[pd.DataFrame], state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        last = pd.Timestamp(state.get[0]) if state.exists else None
+        ids, times, seen = state.get if state.exists else ([], [], None)
+        last = dict(zip(ids, (pd.Timestamp(t) for t in times)))
         rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["landed_at", "feed_file"], kind="stable")
-        keep = []
-        for ts in rows["landed_at"]:
+        rows = rows.sort_values(["landed_at", "feed_file"], kind="stable").reset_index(drop=True)
+        keep = [False] * len(rows)
+        for i, (rid, ts) in enumerate(zip(rows["row_id"].tolist(), rows["landed_at"])):
             ts = pd.Timestamp(ts)
-            if last is None or ts - last > window:
-                keep.append(True)
-                last = ts
-            else:
-                keep.append(False)
-        state.update((last.to_pydatetime(),))
-        expires = (last + window).tz_localize(time_zone)
-        state.setTimeoutTimestamp(int(expires.timestamp() * 1000))
+            prev = last.get(rid)
+            if prev is None or ts - prev > window:
+                keep[i] = True
+                last[rid] = ts
+        latest = rows["landed_at"].max()
+        latest = pd.Timestamp(latest if seen is None else max(pd.Timestamp(seen), pd.Timestamp(latest)))
+        horizon = latest - slack - window
+        live = {rid: ts for rid, ts in last.items() if ts >= horizon}
+        state.update((list(live), [ts.to_pydatetime() for ts in live.values()], latest.to_pydatetime()))
         kept = rows[keep]
         if len(kept):
             yield kept
@@ -95,21 +98,25 @@ def _keep_first_within(window: timedelta, time_zone: str):
     return fn
 
 
-def dedup_order_stream(stream: DataFrame, window_days: int = 90, watermark: str = "1 day") -> DataFrame:
+def dedup_order_stream(stream: DataFrame, window_days: int = 90, slack_days: int = 1,
+                       buckets: int | None = None) -> DataFrame:
     """Drop repeated and re-sent records: a record is kept iff no kept record
-    with the same row_id landed at most ``window_days`` before it. Each
-    row_id is remembered only until the watermark passes its last kept time
-    by the window, so state stays bounded by the records of that window."""
-    window = timedelta(days=window_days)
-    time_zone = stream.sparkSession.conf.get("spark.sql.session.timeZone")
-    keyed = stream.withWatermark("landed_at", watermark)
-    return keyed.groupBy("row_id").applyInPandasWithState(
-        _keep_first_within(window, time_zone),
-        outputStructType=stream.schema,
-        stateStructType="last_kept timestamp",
+    with the same row_id landed at most ``window_days`` before it. Ids are
+    remembered only while they can still block a later record, so state is
+    bounded by the records of one window. State is kept per hash bucket of
+    row_id (``buckets``, default four per shuffle partition)."""
+    spark = stream.sparkSession
+    buckets = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = stream.withColumn("_bucket", F.pmod(F.xxhash64("row_id"), F.lit(buckets)))
+    fn = _keep_first_within(timedelta(days=window_days), timedelta(days=slack_days))
+    out = keyed.groupBy("_bucket").applyInPandasWithState(
+        fn,
+        outputStructType=keyed.schema,
+        stateStructType="row_ids array<bigint>, kept_at array<timestamp>, latest timestamp",
         outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )
+    return out.drop("_bucket")
 
 
 def run_to_completion(query_df: DataFrame, checkpoint: str, on_batch) -> None:
