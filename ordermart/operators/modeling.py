@@ -78,7 +78,7 @@ def loss_line_classifier(fact: DataFrame, train_until: str = "2016-12-31", score
         outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features")
     model = Pipeline(stages=[*indexers, encoder, assembler, scaler,
-                             LogisticRegression(maxIter=50, regParam=0.0)]).fit(
+                             LogisticRegression(maxIter=20, regParam=0.001)]).fit(
         lines.where(F.col("order_date") <= F.lit(train_until).cast("date")))
     scored = model.transform(lines.where(F.year("order_date") == score_year))
     return scored.select("order_id", "product_id", "loss",
