@@ -440,3 +440,17 @@ def export_report_files(spark: SparkSession, folder: str, location: str | None =
     mart = _mart(spark, location)
     return exports.export_reports(spark, standard_reports(_frames(spark, folder)),
                                   mart.next_version_path("report_exports"))
+
+
+def profit_margin_by_subcategory_year(spark: SparkSession, folder: str) -> DataFrame:
+    m = _frames(spark, folder)
+    return reports.profit_margin_by_subcategory_year(m.fact, m.dim_products)
+
+
+def weekly_profit_by_ship_mode(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.weekly_profit_by_ship_mode(_frames(spark, folder).fact)
+
+
+def customer_churn_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    m = _frames(spark, folder)
+    return customers.customer_churn_by_cohort(m.fact, m.dim_customers)

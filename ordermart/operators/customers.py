@@ -307,3 +307,27 @@ SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_
 FROM i a JOIN i b ON a.order_id = b.order_id AND a.product_id < b.product_id
 GROUP BY 1, 2 HAVING count(*) >= 3
 """)
+
+
+def customer_churn_by_cohort(fact: DataFrame, customers: DataFrame, quiet_days: int = 365) -> DataFrame:
+    """Per cohort (year of first order): customers, and those whose last
+    order lies more than ``quiet_days`` before the latest order date of the
+    data (churned), with the churn rate."""
+    dated = _known_dated(fact, customers)
+    per = dated.groupBy("customer_id").agg(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
+    latest = dated.agg(F.max("order_date")).first()[0]
+    churned = F.datediff(F.lit(latest), F.col("last")) > quiet_days
+    out = per.groupBy(F.year("first").alias("cohort_year")).agg(
+        F.count("*").alias("customers"), F.count_if(churned).alias("churned"))
+    return out.withColumn("churn_rate", F.col("churned") / F.col("customers"))
+
+
+CUSTOMER_CHURN_BY_COHORT_SQL = with_mart_tables(f"""
+, per AS (SELECT f.customer_id, min(f.order_date) AS first, max(f.order_date) AS last FROM {_KNOWN}
+          WHERE f.order_date IS NOT NULL GROUP BY 1),
+mx AS (SELECT max(last) AS latest FROM per)
+SELECT CAST(year(first) AS INTEGER) AS cohort_year, count(*) AS customers,
+       count(*) FILTER (WHERE (SELECT latest FROM mx) - last > 365) AS churned,
+       count(*) FILTER (WHERE (SELECT latest FROM mx) - last > 365) / count(*) AS churn_rate
+FROM per GROUP BY 1
+""")

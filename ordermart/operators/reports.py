@@ -355,3 +355,39 @@ FROM d
 SUMMARY_FOR_CUSTOMER_SQL = with_mart_tables("""
 SELECT * FROM fact_profit_summary WHERE customer_id = (SELECT min(customer_id) FROM dim_customers)
 """)
+
+
+def profit_margin_by_subcategory_year(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales, profit and margin (profit / sales) per order year, category and
+    sub-category of known products; margin is NULL when sales are 0 or NULL."""
+    lines = fact.select("product_id", "order_date", "price", "profit").join(
+        products.select("product_id", "category", "sub_category"), "product_id")
+    out = lines.groupBy(_year(), "category", "sub_category").agg(
+        F.count("*").alias("lines"),
+        money_total("price").alias("total_price"),
+        money_total("profit").alias("total_profit"),
+    )
+    margin = F.when(F.col("total_price") != 0, F.col("total_profit") / F.col("total_price"))
+    return out.withColumn("margin", margin)
+
+
+def weekly_profit_by_ship_mode(fact: DataFrame) -> DataFrame:
+    """Lines and profit per order week (starting Monday) and ship mode."""
+    dated = fact.where(F.col("order_date").isNotNull())
+    return dated.groupBy(F.date_trunc("week", "order_date").cast("date").alias("week"), "ship_mode").agg(
+        F.count("*").alias("lines"), money_total("profit").alias("total_profit"))
+
+
+PROFIT_MARGIN_BY_SUBCATEGORY_YEAR_SQL = with_mart_tables(f"""
+SELECT CAST(year(f.order_date) AS INTEGER) AS year, p.category, p.sub_category, count(*) AS lines,
+       {_M.format(c='f.price')} AS total_price, {_M.format(c='f.profit')} AS total_profit,
+       CASE WHEN {_M.format(c='f.price')} <> 0 THEN {_M.format(c='f.profit')} / {_M.format(c='f.price')} END AS margin
+FROM fact_orders f JOIN dim_products_details p ON f.product_id = p.product_id
+GROUP BY 1, 2, 3
+""")
+
+WEEKLY_PROFIT_BY_SHIP_MODE_SQL = with_mart_tables(f"""
+SELECT date_trunc('week', order_date)::DATE AS week, ship_mode, count(*) AS lines,
+       {_M.format(c='profit')} AS total_profit
+FROM fact_orders WHERE order_date IS NOT NULL GROUP BY 1, 2
+""")
