@@ -30,11 +30,11 @@ def _same(left: list[str], right: list[str]):
     return cond
 
 
-def count_strictly_before(df: DataFrame, group: list[str], value: str, descending: bool,
-                          out: str = "before") -> DataFrame:
-    """Add ``out``: the number of rows of the same ``group`` whose ``value``
-    is strictly greater (``descending``) or strictly smaller. Rows with a
-    NULL value get NULL. Groups compare NULL-safely."""
+def ranked_histogram(df: DataFrame, group: list[str], value: str, descending: bool,
+                     out: str = "before") -> DataFrame:
+    """One row per distinct (group, value) with ``out``, the number of rows
+    of ``df`` in the same group strictly before it in the chosen order.
+    Runs eagerly: the range-split histogram is checkpointed."""
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     v = F.col(value)
@@ -53,7 +53,19 @@ def count_strictly_before(df: DataFrame, group: list[str], value: str, descendin
         F.col("_pid").alias("_o_pid"), *[F.col(g).alias(f"_o_{g}") for g in group],
         F.coalesce(F.sum("_tot").over(prior), F.lit(0)).alias("_off"))
     ranked = ordered.join(offsets, _same(["_pid", *group], ["_o_pid", *[f"_o_{g}" for g in group]]))
-    ranked = ranked.select(*[F.col(g).alias(f"_r_{g}") for g in group], F.col(value).alias("_r_value"),
-                           (F.col("_local") + F.col("_off")).alias(out))
-    joined = df.join(ranked, _same([*group, value], [*[f"_r_{g}" for g in group], "_r_value"]), "left")
-    return joined.select(*df.columns, F.col(out).cast("bigint").alias(out))
+    return ranked.select(*group, value, (F.col("_local") + F.col("_off")).cast("bigint").alias(out))
+
+
+def attach_ranks(df: DataFrame, group: list[str], ranked: DataFrame, value: str, out: str) -> DataFrame:
+    """Join a ``ranked_histogram`` result back to the rows it was built from."""
+    r = ranked.select(*[F.col(g).alias(f"_r_{g}") for g in group], F.col(value).alias("_r_value"), F.col(out))
+    joined = df.join(r, _same([*group, value], [*[f"_r_{g}" for g in group], "_r_value"]), "left")
+    return joined.select(*df.columns, out)
+
+
+def count_strictly_before(df: DataFrame, group: list[str], value: str, descending: bool,
+                          out: str = "before") -> DataFrame:
+    """Add ``out``: the number of rows of the same ``group`` whose ``value``
+    is strictly greater (``descending``) or strictly smaller. Rows with a
+    NULL value get NULL. Groups compare NULL-safely."""
+    return attach_ranks(df, group, ranked_histogram(df, group, value, descending, out), value, out)

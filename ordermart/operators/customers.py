@@ -8,11 +8,13 @@ use ``count_strictly_before`` instead of a single-partition window.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import money_total
-from ordermart.functions.ranking import count_strictly_before
+from ordermart.functions.ranking import attach_ranks, count_strictly_before, ranked_histogram
 from ordermart.operators import with_mart_tables
 from ordermart.operators.reports import with_known_customers
 
@@ -94,10 +96,13 @@ def rfm_scores(fact: DataFrame, customers: DataFrame) -> DataFrame:
         return per.select("customer_id", F.lit(None).cast("int").alias("recency_days"), "frequency", "monetary",
                           *[F.lit(None).cast("int").alias(c) for c in ("r_score", "f_score", "m_score")])
     n = stats["n"]
-    per = per.withColumn("recency_days", F.datediff(F.lit(stats["latest"]), "last"))
-    per = count_strictly_before(per, [], "recency_days", descending=True, out="r_before")
-    per = count_strictly_before(per, [], "frequency", descending=False, out="f_before")
-    per = count_strictly_before(per, [], "monetary", descending=False, out="m_before")
+    # One row per customer, stored once and read by all three rankings.
+    per = per.withColumn("recency_days", F.datediff(F.lit(stats["latest"]), "last")).checkpoint(eager=True)
+    specs = [("recency_days", True, "r_before"), ("frequency", False, "f_before"), ("monetary", False, "m_before")]
+    with ThreadPoolExecutor(max_workers=len(specs)) as pool:
+        hists = list(pool.map(lambda s: ranked_histogram(per, [], *s), specs))
+    for (value, _, out), hist in zip(specs, hists):
+        per = attach_ranks(per, [], hist, value, out)
 
     def score(before: str) -> F.Column:
         return (F.lit(1) + F.floor(F.lit(5) * F.col(before) / F.lit(n))).cast("int")
@@ -125,6 +130,8 @@ def customer_rank_in_region(fact: DataFrame, customers: DataFrame) -> DataFrame:
     known = fact.select("customer_id", "profit").join(
         customers.select("customer_id", "customer_name", "region"), "customer_id")
     totals = known.groupBy("region", "customer_id", "customer_name").agg(money_total("profit").alias("total_profit"))
+    # One row per customer, stored once: read by the ranking, the region sizes and the output.
+    totals = totals.checkpoint(eager=True)
     ranked = count_strictly_before(totals, ["region"], "total_profit", descending=True, out="before")
     sizes = totals.where(F.col("total_profit").isNotNull()).groupBy(F.col("region").alias("_region")).agg(
         F.count("*").alias("region_customers"))
