@@ -110,17 +110,31 @@ def dim_products(products: DataFrame) -> DataFrame:
     return dedup_by_key(valid, "product_id", PRODUCT_SURVIVOR_ORDER).select(*DIM_PRODUCT_COLUMNS)
 
 
-def type_order_lines(orders: DataFrame, truncate_discount: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
+def _strict_date(text: str) -> F.Column:
+    """``day_first_date`` that fails the job on a non-NULL text it cannot parse."""
+    parsed = day_first_date(text)
+    message = F.concat(F.lit(f"malformed {text}: '"), F.col(text), F.lit("'"))
+    return F.when(bad_date_text(text), F.raise_error(message)).otherwise(parsed)
+
+
+def type_order_lines(orders: DataFrame, truncate_discount: bool = False, carry: tuple[str, ...] = (),
+                     on_error: str = "null") -> DataFrame:
     """Landed orders -> typed lines: day-first dates, int quantity, profit
     rounded to cents; lines with a NULL customer or product key are dropped
-    (empty keys stay). ``truncate_discount`` casts discount to int instead
-    of keeping the fraction; ``carry`` names landed columns passed through."""
+    (empty keys stay). A date text that is not a valid day-first date gives
+    NULL, or fails the job naming the value with ``on_error="raise"``,
+    whatever the session's ANSI setting. ``truncate_discount`` casts
+    discount to int instead of keeping the fraction; ``carry`` names landed
+    columns passed through."""
+    if on_error not in ("null", "raise"):
+        raise ValueError(f"on_error must be 'null' or 'raise', not {on_error!r}")
+    parse = _strict_date if on_error == "raise" else day_first_date
     discount = F.col("discount").try_cast("int") if truncate_discount else F.col("discount").cast("double")
     typed = orders.select(
         F.col("row_id"),
         strip_spaces("order_id").alias("order_id"),
-        day_first_date("order_date").alias("order_date"),
-        day_first_date("ship_date").alias("ship_date"),
+        parse("order_date").alias("order_date"),
+        parse("ship_date").alias("ship_date"),
         strip_spaces("ship_mode").alias("ship_mode"),
         strip_spaces("customer_id").alias("customer_id"),
         strip_spaces("product_id").alias("product_id"),

@@ -87,3 +87,32 @@ def test_money_total_is_exact_and_partition_independent(spark):
     many = df.repartition(7).agg(money_total("x")).first()[0]
     assert one == many == 322.0
     assert spark.createDataFrame([(None,)], "x double").agg(money_total("x")).first()[0] is None
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_rules_do_not_depend_on_ansi_mode(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        assert _one(spark, day_first_date, "31/2/2016") is None
+        assert _one(spark, day_first_date, "3/4/2016") == dt.date(2016, 4, 3)
+        assert _one(spark, plain_number, "abc") is None
+        assert _one(spark, plain_number, "1e3") == 1000.0
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_strict_typing_fails_on_malformed_dates(spark):
+    from pyspark.errors import PySparkException
+
+    from ordermart.operators.model import type_order_lines
+
+    orders = spark.createDataFrame(
+        [(1, "O-1", "3/4/2016", "4/13/2016", "Standard", "C-1", "P-1", 1, 1.0, 0.0, 1.0)],
+        "row_id bigint, order_id string, order_date string, ship_date string, ship_mode string, "
+        "customer_id string, product_id string, quantity bigint, price double, discount double, profit double")
+    assert type_order_lines(orders).first().ship_date is None
+    with pytest.raises(PySparkException, match="4/13/2016"):
+        type_order_lines(orders, on_error="raise").collect()
+    with pytest.raises(ValueError):
+        type_order_lines(orders, on_error="ignore")

@@ -177,3 +177,17 @@ def test_summary_totals_equal_fact_total(mart):
 def test_rank_in_region_and_lifetime(mart):
     ranks = {r.customer_id: r.rank for r in cust_ops.customer_rank_in_region(mart.fact, mart.dim_customers).collect()}
     assert ranks == {"C-1": 1, "C-2": 2}
+
+
+def test_checks_pass_on_clean_feeds(spark, mart):
+    from ordermart.plans.frames import MartFrames
+
+    clean = MartFrames(
+        mart.order_lines.where("order_id IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL "
+                               "AND trim(customer_id) IN ('C-1', 'C-2')"),
+        mart.customer_sheet.where("customer_id IN ('C-1', 'C-2', 'C-3')"),
+        mart.product_catalog.where("product_id IS NOT NULL"),
+    )
+    assert quality.check_customer_id_unique(clean.landed_customers).first().passed
+    assert quality.check_order_id_not_null(clean.landed_orders).first().passed
+    assert quality.reconcile_customer_profit(clean.landed_orders, clean.fact).count() == 0
