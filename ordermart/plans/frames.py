@@ -68,3 +68,24 @@ class MartFrames:
     @cached_property
     def summary(self) -> DataFrame:
         return model.profit_summary(self.fact)
+
+
+class StoredFrames:
+    """The same frames as ``MartFrames``, read from the tables a refresh
+    stored (``plans.mart.refresh_mart``). Reports take either: after a
+    refresh, repeated reports scan the stored fact instead of re-deriving it
+    from the raw feeds."""
+
+    def __init__(self, mart):
+        self.landed_orders = mart.table("bronze_orders_landing")
+        self.landed_customers = mart.table("bronze_customers_landing")
+        self.landed_products = mart.table("bronze_products_landing")
+        self.dim_customers = mart.table("dim_customers")
+        self.dim_contacts = mart.table("dim_customers_contact")
+        self.dim_products = mart.table("dim_products_details")
+        self.fact = mart.table("fact_orders")
+        self.summary = mart.table("fact_profit_summary")
+
+    @cached_property
+    def typed_orders(self) -> DataFrame:
+        return model.type_order_lines(self.landed_orders)

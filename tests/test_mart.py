@@ -107,3 +107,17 @@ def test_parallel_stop_leaves_only_whole_tables(spark, small_dir, scratch):
     out = {r.table: r.rebuilt for r in refresh_mart(spark, feeds, mart, resume=True).collect()}
     assert not any(out[t] for t in ["bronze_orders_landing", "bronze_customers_landing", "bronze_products_landing"])
     assert out["fact_orders"] and out["fact_profit_summary"]
+
+
+def test_reports_over_stored_tables_equal_lazy_reports(spark, small_dir, scratch):
+    from ordermart.operators import customers, reports
+    from ordermart.plans.frames import MartFrames, StoredFrames
+
+    mart = Mart(spark, scratch, schema="mart_test_stored")
+    refresh_mart(spark, parquet_feeds(small_dir), mart)
+    stored, lazy = StoredFrames(mart), MartFrames.from_folder(spark, small_dir)
+    for build in (lambda m: reports.profit_by_year_category(m.fact, m.dim_products),
+                  lambda m: reports.profit_by_customer_year(m.fact, m.dim_customers),
+                  lambda m: customers.order_totals(m.fact),
+                  lambda m: reports.profit_by_year_from_summary(m.summary)):
+        assert _rows(build(stored)) == _rows(build(lazy))
