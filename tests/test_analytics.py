@@ -179,3 +179,16 @@ def test_basket_pairs_with_large_orders_match_brute_force(spark):
         got = {(r.product_a, r.product_b): r.orders_together
                for r in customers.basket_product_pairs(fact, 3, large_order=large).collect()}
         assert got == expected
+
+
+def test_kmeans_segments_reduce_within_cluster_spread(mart):
+    import numpy as np
+
+    out = modeling.customer_segments_kmeans(mart.fact, mart.dim_customers, k=4).toPandas()
+    feats = out[["orders", "sales", "profit", "mean_discount"]].to_numpy(dtype=float)
+    z = (feats - feats.mean(axis=0)) / feats.std(axis=0)
+    total = ((z - z.mean(axis=0)) ** 2).sum()
+    within = sum(((z[out.segment == s] - z[out.segment == s].mean(axis=0)) ** 2).sum()
+                 for s in out.segment.unique())
+    assert within < 0.6 * total
+    assert np.isfinite(within)
