@@ -1,9 +1,9 @@
 """Stored mart tables: versioned folders plus a durable commit log.
 
 Each table write goes to a new version folder under the mart location and
-becomes visible only when a row naming it is appended to the commit log
-(``_commits``), itself a Parquet folder written through Spark's output
-committer. A stopped job therefore never exposes a partly written table:
+becomes visible only when a record naming it is added to the commit log
+(``_commits``): one small JSON file per commit, written under a hidden
+temporary name and renamed into place. A stopped job therefore never exposes a partly written table:
 readers follow the log, and an uncommitted version folder is simply never
 referenced. Tables are also registered in the session catalog under the
 mart's schema so SQL users can query them by name.
@@ -15,20 +15,19 @@ a cluster gives every executor for durable intermediate data.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators import landing, model
 from ordermart.sources.tables import Feed, file_digest, require_feeds
 
-COMMIT_SCHEMA = "table string, path string, fingerprint string, n bigint, committed_at timestamp"
-
 # The eight mart tables in build order, each with the tables or feeds it reads.
 MART_TABLES = [
     ("bronze_orders_landing", ["feed:orders"]),
@@ -89,18 +88,50 @@ class Mart:
         self.create_schema()
         self.spark.catalog.setCurrentDatabase(self.schema)
 
+    def _fs(self, path: str):
+        jvm = self.spark._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark._jsc.hadoopConfiguration()), hpath
+
+    def _records(self) -> list[dict]:
+        """Every commit record, oldest first. Records are small metadata
+        files read on the driver, one per committed table version."""
+        fs, _ = self._fs(self.commit_log)
+        jvm = self.spark._jvm
+        statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.commit_log}/*.json"))
+        records = []
+        for status in sorted(statuses or [], key=lambda st: st.getPath().getName()):
+            stream = fs.open(status.getPath())
+            try:
+                records.append(json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
+            finally:
+                stream.close()
+        return records
+
+    def _append_record(self, record: dict) -> None:
+        """Write one commit record: to a hidden temporary name first, then
+        renamed into place, so a reader sees the whole record or none."""
+        name = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex}"
+        fs, tmp = self._fs(f"{self.commit_log}/_{name}.tmp")
+        out = fs.create(tmp, False)
+        try:
+            out.write(bytearray(json.dumps(record).encode("utf-8")))
+        finally:
+            out.close()
+        _, final = self._fs(f"{self.commit_log}/{name}.json")
+        if not fs.rename(tmp, final):
+            raise OSError(f"could not commit {record['table']} at {final}")
+
     def _log(self) -> DataFrame:
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.commit_log}/*")
+        rows = [(r["table"], r["path"], r["fingerprint"], r["n"]) for r in self._records()]
+        return self.spark.createDataFrame(rows, "table string, path string, fingerprint string, n bigint")
 
     def latest_commits(self) -> dict[str, Commit]:
-        """Latest committed version of each table (one small row per table)."""
-        try:
-            log = self._log()
-        except Exception:
-            return {}
-        w = Window.partitionBy("table").orderBy(F.desc("committed_at"), F.desc("path"))
-        latest = log.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
-        return {r["table"]: Commit(r["table"], r["path"], r["fingerprint"], r["n"]) for r in latest.collect()}
+        """Latest committed version of each table."""
+        latest: dict[str, Commit] = {}
+        for r in self._records():
+            latest[r["table"]] = Commit(r["table"], r["path"], r["fingerprint"], r["n"])
+        return latest
 
     def next_version_path(self, name: str) -> str:
         """A new, unused version folder for table ``name``."""
@@ -108,12 +139,8 @@ class Mart:
         return f"{self.location}/{name}/{version}"
 
     def commit_history(self, name: str) -> DataFrame:
-        """Every committed version of table ``name``."""
-        try:
-            log = self._log()
-        except Exception:
-            log = self.spark.createDataFrame([], COMMIT_SCHEMA)
-        return log.where(F.col("table") == name)
+        """Every committed version of table ``name`` (table, path, fingerprint, n)."""
+        return self._log().where(F.col("table") == name)
 
     def write(self, name: str, df: DataFrame, fingerprint: str = "",
               partition_by: list[str] | None = None, path: str | None = None) -> Commit:
@@ -126,12 +153,8 @@ class Mart:
         writer.save(path)
         n = self.spark.read.format(self.format).load(path).count()
         commit = Commit(name, path, fingerprint, n)
-        row = [(name, path, fingerprint, n, None)]
-        # One folder per commit: concurrent writers never share an output
-        # folder, and the single file of a commit appears with one rename.
-        (self.spark.createDataFrame(row, COMMIT_SCHEMA)
-         .withColumn("committed_at", F.current_timestamp())
-         .coalesce(1).write.mode("errorifexists").parquet(f"{self.commit_log}/{uuid.uuid4().hex}"))
+        self._append_record({"table": name, "path": path, "fingerprint": fingerprint, "n": n,
+                             "committed_at": time.time()})
         self.register(name, path)
         return commit
 
