@@ -121,3 +121,25 @@ def test_reports_over_stored_tables_equal_lazy_reports(spark, small_dir, scratch
                   lambda m: customers.order_totals(m.fact),
                   lambda m: reports.profit_by_year_from_summary(m.summary)):
         assert _rows(build(stored)) == _rows(build(lazy))
+
+
+def test_catalog_tables_answer_sql_reports(spark, small_dir, scratch):
+    from ordermart.operators import reports
+    from ordermart.plans.frames import StoredFrames
+
+    mart = Mart(spark, scratch, schema="mart_test_sql")
+    refresh_mart(spark, parquet_feeds(small_dir), mart)
+    by_year = spark.sql("""
+        SELECT year(order_date) AS year, round(sum(profit), 2) AS total_profit
+        FROM mart_test_sql.fact_orders GROUP BY year(order_date) ORDER BY year""").collect()
+    expected = reports.profit_by_year(StoredFrames(mart).fact).collect()
+    assert [r.year for r in by_year] == [r.year for r in expected]
+    assert all(abs(a.total_profit - b.total_profit) < 0.011 for a, b in zip(by_year, expected))
+    by_category = spark.sql("""
+        SELECT year(f.order_date) AS year, p.category, round(sum(f.profit), 2) AS total_profit
+        FROM mart_test_sql.fact_orders f JOIN mart_test_sql.dim_products_details p ON f.product_id = p.product_id
+        GROUP BY year(f.order_date), p.category ORDER BY year, p.category""").collect()
+    assert len(by_category) == reports.profit_by_year_category(
+        StoredFrames(mart).fact, StoredFrames(mart).dim_products).count()
+    counts = spark.sql("SELECT count(*) AS n FROM mart_test_sql.dim_customers_contact").first().n
+    assert counts == mart.table("dim_customers_contact").count()
