@@ -112,3 +112,29 @@ def update_profit_summary(spark: SparkSession, orders: DataFrame, dim_customers:
     files.select("feed_file", F.lit(version).alias("version")).write.mode("append").parquet(log_path)
     mart.write("fact_profit_summary", merged, path=version)
     return mart.table("fact_profit_summary")
+
+
+def unseen_files(spark: SparkSession, folder: str, location: str, pattern: str = "*") -> list[str]:
+    """Paths of files in ``folder`` (matching ``pattern``) whose names are not
+    yet in the load log at ``location``. Only the folder listing and the
+    log are read, never the rows of files already loaded."""
+    jvm = spark._jvm
+    glob = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{pattern}")
+    fs = glob.getFileSystem(spark._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(glob) or []
+    names = {s.getPath().getName(): s.getPath().toString() for s in statuses if s.isFile()}
+    seen = {r["feed_file"] for r in FileLoadLog(spark, location).entries().select("feed_file").distinct().collect()}
+    return [names[n] for n in sorted(names) if n not in seen]
+
+
+def append_new_json_files(spark: SparkSession, folder: str, location: str, schema=None) -> DataFrame | None:
+    """Land every orders JSON file in ``folder`` not loaded before, reading
+    only those files; each record's feed_file is its file name. Returns the
+    per-file row counts of this run, or None when nothing is new."""
+    from ordermart.sources.files import read_order_json
+
+    paths = unseen_files(spark, folder, location, "*.json")
+    if not paths:
+        return None
+    raw = read_order_json(spark, paths, schema).withColumn("feed_file", F.col("_metadata.file_name"))
+    return append_new_order_files(spark, raw, location)

@@ -143,3 +143,29 @@ def test_catalog_tables_answer_sql_reports(spark, small_dir, scratch):
         StoredFrames(mart).fact, StoredFrames(mart).dim_products).count()
     counts = spark.sql("SELECT count(*) AS n FROM mart_test_sql.dim_customers_contact").first().n
     assert counts == mart.table("dim_customers_contact").count()
+
+
+def test_incremental_json_loads_read_only_new_files(spark, scratch):
+    import json
+
+    from ordermart.plans.incremental import append_new_json_files, appended_landing, unseen_files
+
+    # made-up order records, two files now and one later
+    def write(name, rows):
+        with open(os.path.join(scratch, "in", name), "w") as f:
+            json.dump([{"Row ID": r, "Order ID": f" O-{r} ", "Profit": 1.5} for r in rows], f, indent=2)
+
+    os.makedirs(os.path.join(scratch, "in"))
+    location = os.path.join(scratch, "mart")
+    write("a.json", [1, 2])
+    write("b.json", [3])
+    first = {r.feed_file: r.rows for r in append_new_json_files(spark, os.path.join(scratch, "in"), location).collect()}
+    assert first == {"a.json": 2, "b.json": 1}
+    assert append_new_json_files(spark, os.path.join(scratch, "in"), location) is None
+    write("c.json", [4, 5, 6])
+    assert [os.path.basename(p) for p in unseen_files(spark, os.path.join(scratch, "in"), location)] == ["c.json"]
+    second = {r.feed_file: r.rows for r in append_new_json_files(spark, os.path.join(scratch, "in"), location).collect()}
+    assert second == {"c.json": 3}
+    landed = appended_landing(spark, location)
+    assert landed.count() == 6
+    assert {r.order_id for r in landed.collect()} == {f"O-{i}" for i in range(1, 7)}
