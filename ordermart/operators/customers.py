@@ -24,6 +24,8 @@ def _known_dated(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def order_totals(fact: DataFrame) -> DataFrame:
+    """One row per order id (the empty id is one order): lines, distinct products and customers,
+    smallest customer id, earliest order date, quantity, sales and profit."""
     lines = fact.where(F.col("order_id").isNotNull())
     return lines.groupBy("order_id").agg(
         F.min("customer_id").alias("customer_id"),
@@ -38,6 +40,8 @@ def order_totals(fact: DataFrame) -> DataFrame:
 
 
 def customer_lifetime_summary(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per known customer: first and last order date, distinct orders, lines, quantity, sales and
+    profit."""
     known = with_known_customers(fact, customers)
     return known.groupBy("customer_id").agg(
         F.min("order_date").alias("first_order"),
@@ -113,6 +117,7 @@ def rfm_scores(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def new_vs_returning_customers_by_month(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per order month: active known customers, those whose first month it is, and returning ones."""
     months = _known_dated(fact, customers).select(
         "customer_id", F.trunc("order_date", "month").alias("month")).distinct()
     first = months.groupBy("customer_id").agg(F.min("month").alias("first_month"))
@@ -144,6 +149,7 @@ def customer_rank_in_region(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def profit_by_country_state(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer country and (contact) state: distinct known customers and profit."""
     known = with_known_customers(fact, customers)
     return known.groupBy("country", "state").agg(
         F.count_distinct("customer_id").alias("customers"), money_total("profit").alias("total_profit"))

@@ -24,6 +24,7 @@ HISTORY_TRACKED = ["customer_name", "email", "phone", "city", "segment"]
 
 
 def export_date(workbook: str | F.Column) -> F.Column:
+    """The export date embedded in a workbook file name."""
     c = F.col(workbook) if isinstance(workbook, str) else workbook
     return F.to_date(F.regexp_extract(c, EXPORT_DATE_PATTERN, 1), "yyyy-MM-dd")
 

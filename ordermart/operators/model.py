@@ -87,6 +87,8 @@ def dim_customers(customers: DataFrame) -> DataFrame:
 
 
 def contacts_from_survivors(survivors: DataFrame) -> DataFrame:
+    """Contact columns of the surviving customer rows: email without ``#ERROR!``, phone digits only,
+    address, city, state and postal code trimmed."""
     return survivors.select(
         "customer_id",
         clean_email("email").alias("email"),

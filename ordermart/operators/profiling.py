@@ -80,6 +80,8 @@ def trimmed_key_collisions(order_lines: DataFrame, customer_sheet: DataFrame, pr
 
 
 def product_price_spread_by_state(landed_products: DataFrame) -> DataFrame:
+    """Per product of the price list: rows, price areas, lowest and highest list price and their
+    spread."""
     valid = landed_products.where(F.col("product_id").isNotNull() & (F.col("product_id") != ""))
     out = valid.groupBy("product_id").agg(
         F.count("*").alias("rows"),
@@ -106,6 +108,8 @@ def line_price_consistency(fact: DataFrame, landed_products: DataFrame) -> DataF
 
 
 def contact_completeness_by_region(dim_customers: DataFrame, dim_contacts: DataFrame) -> DataFrame:
+    """Per customer region: customers, and how many have a well-formed email, a phone of at least ten
+    digits and a postal code."""
     j = dim_customers.select("customer_id", "region").join(dim_contacts, "customer_id")
     return j.groupBy("region").agg(
         F.count("*").alias("customers"),
@@ -138,6 +142,8 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def late_arrivals_by_month(order_lines: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """Per order month: lines with a valid order date, how many landed more than ``late_after_days``
+    after it (by UTC date), and the largest lag."""
     dated = order_lines.select(day_first_date("order_date").alias("d"), utc_date("landed_at").alias("landed"))
     dated = dated.where(F.col("d").isNotNull()).withColumn("lag", F.datediff("landed", "d"))
     return dated.groupBy(F.trunc("d", "month").alias("month")).agg(
@@ -148,6 +154,8 @@ def late_arrivals_by_month(order_lines: DataFrame, late_after_days: int = 30) ->
 
 
 def feed_file_inventory(order_lines: DataFrame) -> DataFrame:
+    """Per received orders file: rows, distinct records, repeats, landing time span and the span of
+    valid order dates."""
     d = day_first_date("order_date")
     out = order_lines.groupBy("feed_file").agg(
         F.count("*").alias("rows"),
@@ -175,6 +183,7 @@ def orphan_order_keys(typed: DataFrame, dim_customers: DataFrame, dim_products:
 
 def referential_integrity_by_year(fact: DataFrame, dim_customers: DataFrame, dim_contacts: DataFrame,
                                   dim_products: DataFrame) -> DataFrame:
+    """Per order year: fact lines, and how many found no customer, product or contact row."""
     lines = (fact.select("order_date", "customer_id", "product_id")
              .join(dim_customers.select("customer_id", F.lit(True).alias("c")), "customer_id", "left")
              .join(dim_contacts.select("customer_id", F.lit(True).alias("k")), "customer_id", "left")
@@ -188,12 +197,15 @@ def referential_integrity_by_year(fact: DataFrame, dim_customers: DataFrame, dim
 
 
 def shipped_before_ordered(typed: DataFrame) -> DataFrame:
+    """Typed lines whose ship date precedes the order date, with the number of days early."""
     early = typed.where(F.col("ship_date") < F.col("order_date"))
     return early.select("row_id", "order_id", "order_date", "ship_date",
                         F.datediff("order_date", "ship_date").alias("days_early"))
 
 
 def ship_delay_by_mode(fact: DataFrame) -> DataFrame:
+    """Per ship mode: lines with both dates, mean, smallest and largest delay in days, and lines
+    shipped before ordered."""
     dated = fact.where(F.col("order_date").isNotNull() & F.col("ship_date").isNotNull())
     delay = F.datediff("ship_date", "order_date")
     return dated.groupBy("ship_mode").agg(

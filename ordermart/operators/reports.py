@@ -33,23 +33,30 @@ def with_known_customers(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def profit_by_year(fact: DataFrame) -> DataFrame:
+    """Total profit per order year over every fact line (unknown customers and products included); the
+    NULL year holds lines without a valid order date. Ordered by year, NULL first."""
     return (fact.groupBy(_year()).agg(money_total("profit").alias("total_profit"))
             .orderBy(F.asc_nulls_first("year")))
 
 
 def profit_by_year_category(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Total profit per order year and product category, over lines whose product is in the product
+    dimension (category taken from it). Ordered by year, then category, NULLs first."""
     known = fact.select("product_id", "order_date", "profit").join(products.select("product_id", "category"), "product_id")
     return (known.groupBy(_year(), "category").agg(money_total("profit").alias("total_profit"))
             .orderBy(F.asc_nulls_first("year"), F.asc_nulls_first("category")))
 
 
 def profit_by_customer(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customers ranked by total profit, highest first, over lines whose customer is in the customer
+    dimension; every customer is returned."""
     known = fact.select("customer_id", "profit").join(customers.select("customer_id", "customer_name"), "customer_id")
     return (known.groupBy("customer_id", "customer_name").agg(money_total("profit").alias("total_profit"))
             .orderBy(F.desc_nulls_last("total_profit")))
 
 
 def profit_by_customer_year(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Total profit per known customer and order year, ordered by customer id, name and year."""
     known = fact.select("customer_id", "order_date", "profit").join(
         customers.select("customer_id", "customer_name"), "customer_id")
     return (known.groupBy("customer_id", "customer_name", _year()).agg(money_total("profit").alias("total_profit"))
@@ -57,23 +64,30 @@ def profit_by_customer_year(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def order_years(fact: DataFrame) -> DataFrame:
+    """The distinct order years of the fact, NULL first; the same years as the yearly report."""
     return fact.select(_year()).distinct().orderBy(F.asc_nulls_first("year"))
 
 
 def profit_by_year_from_summary(summary: DataFrame) -> DataFrame:
+    """The yearly total re-aggregated from the stored summary: equals ``profit_by_year`` row for row."""
     return (summary.groupBy("year").agg(money_total("total_profit").alias("total_profit"))
             .orderBy(F.asc_nulls_first("year")))
 
 
 def orders_missing_phone(fact: DataFrame) -> DataFrame:
+    """Fact lines whose customer has no usable phone: NULL (no contact row, or none given) or empty (no
+    digits)."""
     return fact.where(F.col("phone").isNull() | (F.col("phone") == ""))
 
 
 def summary_for_customer(summary: DataFrame, customer_id: str) -> DataFrame:
+    """Summary rows of one customer id, compared exactly (the id is not trimmed)."""
     return summary.where(F.col("customer_id") == F.lit(customer_id))
 
 
 def profit_by_segment_region(fact: DataFrame) -> DataFrame:
+    """Lines, distinct orders, sales and profit per customer segment and region as copied into the
+    fact; unknown customers form the (NULL, NULL) group."""
     return fact.groupBy("segment", "region").agg(
         F.count("*").alias("lines"),
         F.count_distinct("order_id").alias("orders"),
@@ -83,11 +97,14 @@ def profit_by_segment_region(fact: DataFrame) -> DataFrame:
 
 
 def profit_by_ship_mode_year(fact: DataFrame) -> DataFrame:
+    """Lines and profit per ship mode (case kept) and order year."""
     return fact.groupBy("ship_mode", _year()).agg(
         F.count("*").alias("lines"), money_total("profit").alias("total_profit"))
 
 
 def profit_by_discount_band(fact: DataFrame) -> DataFrame:
+    """Lines, loss-making lines, sales and profit per exact discount value, to show how discount drives
+    losses."""
     return fact.groupBy("discount").agg(
         F.count("*").alias("lines"),
         F.count_if(F.col("profit") < 0).alias("loss_lines"),
@@ -97,6 +114,7 @@ def profit_by_discount_band(fact: DataFrame) -> DataFrame:
 
 
 def monthly_profit_by_category(fact: DataFrame) -> DataFrame:
+    """Lines and profit per order month (first day) and category, for trend charts."""
     dated = fact.where(F.col("order_date").isNotNull())
     return dated.groupBy(F.trunc("order_date", "month").alias("month"), "category").agg(
         F.count("*").alias("lines"), money_total("profit").alias("total_profit"))
@@ -139,6 +157,8 @@ def ranked_totals(totals: DataFrame, partition: list[str], limit: int) -> DataFr
 
 
 def top_customers_per_year(fact: DataFrame, customers: DataFrame, limit: int = 10) -> DataFrame:
+    """The ``limit`` most profitable known customers of each order year; ties share a rank, so more may
+    be returned."""
     known = fact.where(F.col("order_date").isNotNull()).select("customer_id", "order_date", "profit").join(
         customers.select("customer_id", "customer_name"), "customer_id")
     totals = known.groupBy(_year(), "customer_id", "customer_name").agg(money_total("profit").alias("total_profit"))
@@ -147,6 +167,7 @@ def top_customers_per_year(fact: DataFrame, customers: DataFrame, limit: int = 1
 
 
 def top_products_per_category(fact: DataFrame, products: DataFrame, limit: int = 5) -> DataFrame:
+    """The ``limit`` most profitable products of each dimension category; ties share a rank."""
     known = fact.select("product_id", "profit").join(
         products.select("product_id", "category", "product_name"), "product_id")
     totals = known.groupBy("category", "product_id", "product_name").agg(money_total("profit").alias("total_profit"))
@@ -155,6 +176,8 @@ def top_products_per_category(fact: DataFrame, products: DataFrame, limit: int =
 
 
 def loss_making_subcategories_by_year(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """(year, category, sub-category) groups of known products whose total profit is negative, with
+    their line and loss-line counts."""
     lines = _known_product_lines(fact, products)
     return lines.groupBy(_year(), "category", "sub_category").agg(
         F.count("*").alias("lines"),

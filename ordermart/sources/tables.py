@@ -55,6 +55,7 @@ class Feed:
 
 
 def table_path(folder: str, table: str) -> str:
+    """Path of table ``table`` in a folder of Parquet tables."""
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
