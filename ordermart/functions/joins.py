@@ -1,0 +1,20 @@
+"""Size-checked broadcast of derived tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound for broadcasting a derived lookup table (a few narrow columns,
+# so well under the memory a broadcast may take on each executor).
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Store a derived table (statistics per group, sizes per region) in the
+    checkpoint folder, count it, and mark it for broadcast only when it has
+    at most ``max_rows`` rows; a larger table is returned as is and joins by
+    shuffle. Storing it also keeps the count and the join from computing it
+    twice."""
+    stored = small.checkpoint(eager=True)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored

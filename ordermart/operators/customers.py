@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import money_total
+from ordermart.functions.joins import broadcast_if_small
 from ordermart.functions.ranking import attach_ranks, count_strictly_before, ranked_histogram
 from ordermart.operators import with_mart_tables
 from ordermart.operators.reports import with_known_customers
@@ -138,8 +139,8 @@ def customer_rank_in_region(fact: DataFrame, customers: DataFrame) -> DataFrame:
     # One row per customer, stored once: read by the ranking, the region sizes and the output.
     totals = totals.checkpoint(eager=True)
     ranked = count_strictly_before(totals, ["region"], "total_profit", descending=True, out="before")
-    sizes = totals.where(F.col("total_profit").isNotNull()).groupBy(F.col("region").alias("_region")).agg(
-        F.count("*").alias("region_customers"))
+    sizes = broadcast_if_small(totals.where(F.col("total_profit").isNotNull()).groupBy(
+        F.col("region").alias("_region")).agg(F.count("*").alias("region_customers")))
     out = ranked.join(sizes, F.col("region").eqNullSafe(F.col("_region")), "left")
     return out.select(
         "region", "customer_id", "customer_name", "total_profit",

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import money, money_total
+from ordermart.functions.joins import broadcast_if_small
 from ordermart.functions.ranking import count_strictly_before
 from ordermart.operators import with_mart_tables
 from ordermart.operators.reports import with_known_customers
@@ -49,11 +50,12 @@ def discount_profit_slope_by_category(fact: DataFrame, products: DataFrame) -> D
 def profit_outlier_lines(fact: DataFrame, products: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Lines whose profit lies more than ``threshold`` population standard
     deviations from their sub-category mean. The per-sub-category
-    statistics are one small aggregate joined back to the lines."""
+    statistics are one small aggregate, broadcast back to the lines after a
+    size check, so no sub-category's lines meet in one task."""
     lines = fact.select("order_id", "product_id", "profit").where(F.col("profit").isNotNull()).join(
         products.select("product_id", "sub_category"), "product_id")
-    stats = lines.groupBy(F.col("sub_category").alias("_sub")).agg(
-        F.avg("profit").alias("_mean"), F.stddev_pop("profit").alias("_sd"))
+    stats = broadcast_if_small(lines.groupBy(F.col("sub_category").alias("_sub")).agg(
+        F.avg("profit").alias("_mean"), F.stddev_pop("profit").alias("_sd")))
     j = lines.join(stats, F.col("sub_category").eqNullSafe(F.col("_sub"))).where(F.col("_sd") > 0)
     z = (F.col("profit") - F.col("_mean")) / F.col("_sd")
     return j.select("order_id", "product_id", "sub_category", "profit", z.alias("z")).where(F.abs("z") > threshold)

@@ -116,3 +116,15 @@ def test_strict_typing_fails_on_malformed_dates(spark):
         type_order_lines(orders, on_error="raise").collect()
     with pytest.raises(ValueError):
         type_order_lines(orders, on_error="ignore")
+
+
+def test_broadcast_only_small_derived_tables(spark):
+    from ordermart.functions.joins import broadcast_if_small
+
+    big = spark.range(50).withColumn("k", F.col("id") % 5)
+    small = broadcast_if_small(big.groupBy("k").count(), max_rows=10)
+    plan = big.join(small, "k")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    kept = broadcast_if_small(big.groupBy("id").count(), max_rows=10)
+    assert kept.count() == 50
+    assert sorted(r.id for r in big.join(kept, "id").select("id").collect()) == list(range(50))
