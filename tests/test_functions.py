@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,8 +125,10 @@ def test_broadcast_only_small_derived_tables(spark):
 
     big = spark.range(50).withColumn("k", F.col("id") % 5)
     small = broadcast_if_small(big.groupBy("k").count(), max_rows=10)
-    plan = big.join(small, "k")._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        big.join(small, "k").explain()
+    assert "BroadcastHashJoin" in out.getvalue()
     kept = broadcast_if_small(big.groupBy("id").count(), max_rows=10)
     assert kept.count() == 50
     assert sorted(r.id for r in big.join(kept, "id").select("id").collect()) == list(range(50))
