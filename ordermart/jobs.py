@@ -138,10 +138,13 @@ def land_customers(spark: SparkSession, folder: str, location: str | None = None
 
 
 def land_products(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Land the price list; price texts that are not numbers are stored in
+    bronze_products_rejected_prices and their count is logged."""
     m = _frames(spark, folder)
-    bad = landing.unconverted_prices(m.product_catalog).first()["n"]
-    log.info("land_products: %d price texts were not numbers", bad)
-    return _store(spark, "bronze_products_landing", m.landed_products, location)
+    mart = _mart(spark, location)
+    rejected = mart.write("bronze_products_rejected_prices", landing.rejected_prices(m.product_catalog))
+    log.info("land_products: %d price texts were not numbers", rejected.n)
+    return mart.read_path(mart.write("bronze_products_landing", m.landed_products).path)
 
 
 def build_dim_customers(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:

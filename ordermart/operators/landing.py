@@ -99,6 +99,15 @@ def land_products(raw: DataFrame) -> DataFrame:
     return _ordered(df.withColumn("unit_price", plain_number("unit_price")), PRODUCT_COLUMNS)
 
 
+def rejected_prices(raw: DataFrame) -> DataFrame:
+    """Price-list rows whose non-NULL price text is not a number, with the
+    text as given, for follow-up with the sender."""
+    df = rename_columns(raw, PRODUCT_HEADERS)
+    bad = F.col("unit_price").isNotNull() & plain_number("unit_price").isNull()
+    return df.where(bad).select(strip_spaces("product_id").alias("product_id"), "state",
+                                F.col("unit_price").cast("string").alias("price_text"))
+
+
 def unconverted_prices(raw: DataFrame) -> DataFrame:
     """Side output of ``land_products``: how many non-NULL price texts were
     not numbers (one row, column ``n``)."""

@@ -191,3 +191,16 @@ def test_checks_pass_on_clean_feeds(spark, mart):
     assert quality.check_customer_id_unique(clean.landed_customers).first().passed
     assert quality.check_order_id_not_null(clean.landed_orders).first().passed
     assert quality.reconcile_customer_profit(clean.landed_orders, clean.fact).count() == 0
+
+
+def test_rejected_price_texts(spark):
+    from ordermart.operators.landing import rejected_prices, unconverted_prices
+
+    # made-up price list rows
+    raw = spark.createDataFrame(
+        [(" P-1", "East", "abc"), ("P-2", "West", "12.5"), ("P-3", None, "$12.00"), ("P-4", "East", None),
+         ("P-5", "East", "")],
+        "product_id string, state string, unit_price string")
+    rows = sorted((r.product_id, r.price_text) for r in rejected_prices(raw).collect())
+    assert rows == [("P-1", "abc"), ("P-3", "$12.00"), ("P-5", "")]
+    assert unconverted_prices(raw).first().n == 3
