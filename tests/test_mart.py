@@ -169,3 +169,23 @@ def test_incremental_json_loads_read_only_new_files(spark, scratch):
     landed = appended_landing(spark, location)
     assert landed.count() == 6
     assert {r.order_id for r in landed.collect()} == {f"O-{i}" for i in range(1, 7)}
+
+
+def test_append_survives_stop_before_commit(spark, small_dir, scratch):
+    from ordermart.plans.incremental import append_new_order_files, appended_landing
+    from ordermart.sources.tables import read_table
+
+    orders = read_table(spark, small_dir, "order_lines")
+    files = sorted(r.feed_file for r in orders.select("feed_file").distinct().collect())
+    early = orders.where(orders.feed_file.isin(files[: len(files) // 2]))
+    location = os.path.join(scratch, "landing")
+    append_new_order_files(spark, early, location)
+    # a run that wrote its rows but stopped before recording its files
+    spark.range(5).write.parquet(os.path.join(location, "bronze_orders_landing", "run-stopped"))
+    second = append_new_order_files(spark, orders, location).collect()
+    assert {r.feed_file for r in second} == set(files[len(files) // 2:])
+    assert append_new_order_files(spark, orders, location).count() == 0
+    landed = appended_landing(spark, location)
+    assert landed.count() == orders.count()
+    assert sorted(map(tuple, landed.select("row_id", "feed_file").collect())) == \
+        sorted(map(tuple, orders.select("row_id", "feed_file").collect()))
