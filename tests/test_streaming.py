@@ -74,3 +74,24 @@ def test_daily_profit_with_cutoff(spark, arrivals, scratch):
     exp = typed.groupBy("order_date").agg(F.count_if(~late), F.count_if(late),
                                           F.sum(F.when(~late, money("profit"))).cast("double")).collect()
     assert got == {r[0]: (r[1], r[2], r[3]) for r in exp}
+
+
+def test_dedup_resumes_from_checkpoint(spark, arrivals, scratch):
+    source, orders = arrivals
+    table, ckpt = os.path.join(scratch, "t"), os.path.join(scratch, "c")
+    kept = streams.dedup_order_stream(streams.read_order_stream(spark, source, orders.schema, 1), 90)
+    q = (kept.writeStream.format("parquet").option("checkpointLocation", ckpt).outputMode("append")
+         .trigger(processingTime="0 seconds").start(table))
+    while q.lastProgress is None or q.lastProgress["batchId"] < 1:
+        q.awaitTermination(0.05)
+    q.stop()
+    out = streams.stream_dedup_order_records(spark, source, orders.schema, table, ckpt, window_days=90)
+    rows = sorted(orders.collect(), key=lambda r: (r.landed_at, r.feed_file))
+    last: dict = {}
+    expected = []
+    for r in rows:
+        prev = last.get(r.row_id)
+        if prev is None or r.landed_at - prev > dt.timedelta(days=90):
+            expected.append(tuple(r))
+            last[r.row_id] = r.landed_at
+    assert Counter(map(tuple, out.collect())) == Counter(expected)
