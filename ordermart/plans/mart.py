@@ -165,6 +165,14 @@ class Mart:
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         self.spark.catalog.createTable(f"{self.schema}.{name}", path=path, source=self.format)
 
+    def inspect(self, name: str, count_only: bool = False) -> DataFrame:
+        """A stored table through SQL on the catalog: all rows, or one row
+        with its count (``n``)."""
+        qualified = f"`{self.schema}`.`{name}`"
+        if count_only:
+            return self.spark.sql(f"SELECT count(*) AS n FROM {qualified}")
+        return self.spark.sql(f"SELECT * FROM {qualified}")
+
     def read_path(self, path: str) -> DataFrame:
         return self.spark.read.format(self.format).load(path)
 

@@ -189,3 +189,10 @@ def test_append_survives_stop_before_commit(spark, small_dir, scratch):
     assert landed.count() == orders.count()
     assert sorted(map(tuple, landed.select("row_id", "feed_file").collect())) == \
         sorted(map(tuple, orders.select("row_id", "feed_file").collect()))
+
+
+def test_inspect_through_catalog(spark, scratch):
+    mart = Mart(spark, scratch, schema="mart_test_inspect")
+    mart.write("t", spark.range(4))
+    assert mart.inspect("t", count_only=True).first().n == 4
+    assert sorted(r.id for r in mart.inspect("t").collect()) == [0, 1, 2, 3]
