@@ -68,8 +68,8 @@ def append_new_order_files(spark: SparkSession, orders: DataFrame, location: str
     return spark.read.schema(LOAD_LOG_SCHEMA).parquet(log.path).where(F.col("run") == run).select("feed_file", "rows")
 
 
-def appended_landing(spark: SparkSession, location: str) -> DataFrame:
-    """The landing table: rows of every committed run."""
+def appended_landing(spark: SparkSession, location: str) -> DataFrame | None:
+    """The landing table: rows of every committed run (None before the first)."""
     runs = [r["run"] for r in FileLoadLog(spark, location).entries().select("run").distinct().collect()]
     if not runs:
         return None
