@@ -196,3 +196,27 @@ def test_inspect_through_catalog(spark, scratch):
     mart.write("t", spark.range(4))
     assert mart.inspect("t", count_only=True).first().n == 4
     assert sorted(r.id for r in mart.inspect("t").collect()) == [0, 1, 2, 3]
+
+
+def test_exported_reports_keep_order_and_nulls(spark, small_dir, scratch):
+    import csv
+    import glob
+
+    from ordermart.operators import reports
+    from ordermart.plans.exports import export_reports
+    from ordermart.plans.frames import MartFrames
+
+    m = MartFrames.from_folder(spark, small_dir)
+    wanted = {"profit_by_customer": reports.profit_by_customer(m.fact, m.dim_customers),
+              "order_years": reports.order_years(m.fact)}
+    counts = {r.report: r.rows for r in export_reports(spark, wanted, os.path.join(scratch, "out")).collect()}
+    for name, df in wanted.items():
+        rows = []
+        for part in sorted(glob.glob(os.path.join(scratch, "out", name, "part-*.csv"))):
+            with open(part, newline="") as f:
+                reader = csv.reader(f)
+                assert next(reader) == df.columns
+                rows.extend(reader)
+        expected = [["" if v is None else str(v) for v in r] for r in df.collect()]
+        assert rows == expected
+        assert counts[name] == len(expected)
