@@ -457,3 +457,7 @@ def weekly_profit_by_ship_mode(spark: SparkSession, folder: str) -> DataFrame:
 def customer_churn_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     m = _frames(spark, folder)
     return customers.customer_churn_by_cohort(m.fact, m.dim_customers)
+
+
+def basket_pair_lift(spark: SparkSession, folder: str, min_support: int = 3) -> DataFrame:
+    return customers.basket_pair_lift(_frames(spark, folder).fact, min_support)

@@ -345,3 +345,42 @@ SELECT CAST(year(first) AS INTEGER) AS cohort_year, count(*) AS customers,
        count(*) FILTER (WHERE (SELECT latest FROM mx) - last > 365) / count(*) AS churn_rate
 FROM per GROUP BY 1
 """)
+
+
+def basket_pair_lift(fact: DataFrame, min_support: int = 3) -> DataFrame:
+    """Frequent product pairs with association measures: orders holding each
+    product, confidence both ways (share of orders with one product that
+    also hold the other) and lift (how much more often the pair occurs than
+    if the products were bought independently)."""
+    items = fact.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull() & (F.col("product_id") != ""))
+    items = items.select("order_id", "product_id").distinct()
+    total_orders = items.select("order_id").distinct().count()
+    per_product = items.groupBy("product_id").agg(F.count("*").alias("n"))
+    pairs = basket_product_pairs(fact, min_support)
+    a = per_product.select(F.col("product_id").alias("product_a"), F.col("n").alias("orders_a"))
+    b = per_product.select(F.col("product_id").alias("product_b"), F.col("n").alias("orders_b"))
+    out = pairs.join(a, "product_a").join(b, "product_b")
+    together = F.col("orders_together")
+    return out.select(
+        "product_a", "product_b", "orders_together", "orders_a", "orders_b",
+        (together / F.col("orders_a")).alias("confidence_a_to_b"),
+        (together / F.col("orders_b")).alias("confidence_b_to_a"),
+        (together * F.lit(total_orders) / (F.col("orders_a") * F.col("orders_b"))).alias("lift"),
+    )
+
+
+BASKET_PAIR_LIFT_SQL = with_mart_tables("""
+, i AS (SELECT DISTINCT order_id, product_id FROM fact_orders
+        WHERE order_id IS NOT NULL AND product_id IS NOT NULL AND product_id <> ''),
+p AS (SELECT product_id, count(*) AS n FROM i GROUP BY 1),
+t AS (SELECT count(DISTINCT order_id) AS total FROM i),
+pairs AS (
+    SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together
+    FROM i a JOIN i b ON a.order_id = b.order_id AND a.product_id < b.product_id
+    GROUP BY 1, 2 HAVING count(*) >= 3
+)
+SELECT pairs.product_a, pairs.product_b, orders_together, pa.n AS orders_a, pb.n AS orders_b,
+       orders_together / pa.n AS confidence_a_to_b, orders_together / pb.n AS confidence_b_to_a,
+       orders_together * (SELECT total FROM t) / (pa.n * pb.n) AS lift
+FROM pairs JOIN p pa ON pairs.product_a = pa.product_id JOIN p pb ON pairs.product_b = pb.product_id
+""")
