@@ -220,3 +220,14 @@ def test_exported_reports_keep_order_and_nulls(spark, small_dir, scratch):
         expected = [["" if v is None else str(v) for v in r] for r in df.collect()]
         assert rows == expected
         assert counts[name] == len(expected)
+
+
+def test_command_line_runs_a_job(spark, small_dir, scratch, capsys):
+    from ordermart.__main__ import job_names, main
+
+    assert {"profit_by_year", "refresh_sales_mart", "run_quality_suite"} <= set(job_names())
+    out = os.path.join(scratch, "result")
+    assert main(["profit_by_year", small_dir, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 5
+    assert main(["order_years", small_dir, "--show", "3"]) == 0
+    assert "year" in capsys.readouterr().out
