@@ -77,14 +77,21 @@ class StoredFrames:
     from the raw feeds."""
 
     def __init__(self, mart):
-        self.landed_orders = mart.table("bronze_orders_landing")
-        self.landed_customers = mart.table("bronze_customers_landing")
-        self.landed_products = mart.table("bronze_products_landing")
-        self.dim_customers = mart.table("dim_customers")
-        self.dim_contacts = mart.table("dim_customers_contact")
-        self.dim_products = mart.table("dim_products_details")
-        self.fact = mart.table("fact_orders")
-        self.summary = mart.table("fact_profit_summary")
+        commits = mart.latest_commits()
+
+        def table(name: str) -> DataFrame:
+            if name not in commits:
+                raise KeyError(f"table {name} has no committed version in {mart.location}")
+            return mart.read_path(commits[name].path)
+
+        self.landed_orders = table("bronze_orders_landing")
+        self.landed_customers = table("bronze_customers_landing")
+        self.landed_products = table("bronze_products_landing")
+        self.dim_customers = table("dim_customers")
+        self.dim_contacts = table("dim_customers_contact")
+        self.dim_products = table("dim_products_details")
+        self.fact = table("fact_orders")
+        self.summary = table("fact_profit_summary")
 
     @cached_property
     def typed_orders(self) -> DataFrame:
