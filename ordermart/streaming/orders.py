@@ -71,26 +71,31 @@ def _keep_first_within(window: timedelta, slack: timedelta):
     The bucket's state holds the last kept time of each id that can still
     block a later row; rows arrive in landing order up to ``slack``, so an
     id whose last kept time is older than (latest time seen - slack -
-    window) can never block again and is dropped. One Python call handles
-    all of a bucket's rows in a micro-batch."""
+    window) can never block again and is dropped. Ids seen once in a
+    micro-batch are decided with vectorised pandas operations; only ids
+    with several rows in the batch are walked in landing order."""
 
     def fn(key, batches: Iterator[pd.DataFrame], state):
         ids, times, seen = state.get if state.exists else ([], [], None)
-        last = dict(zip(ids, (pd.Timestamp(t) for t in times)))
+        prior = pd.Series(pd.to_datetime(list(times)), index=pd.Index(list(ids), dtype="object"), dtype="datetime64[ns]")
         rows = pd.concat(list(batches), ignore_index=True)
         rows = rows.sort_values(["landed_at", "feed_file"], kind="stable").reset_index(drop=True)
-        keep = [False] * len(rows)
-        for i, (rid, ts) in enumerate(zip(rows["row_id"].tolist(), rows["landed_at"])):
-            ts = pd.Timestamp(ts)
-            prev = last.get(rid)
-            if prev is None or ts - prev > window:
-                keep[i] = True
-                last[rid] = ts
-        latest = rows["landed_at"].max()
-        latest = pd.Timestamp(latest if seen is None else max(pd.Timestamp(seen), pd.Timestamp(latest)))
-        horizon = latest - slack - window
-        live = {rid: ts for rid, ts in last.items() if ts >= horizon}
-        state.update((list(live), [ts.to_pydatetime() for ts in live.values()], latest.to_pydatetime()))
+        rid = rows["row_id"].astype("object")
+        ts = pd.to_datetime(rows["landed_at"])
+        prev = rid.map(prior)
+        repeated = rid.duplicated(keep=False).to_numpy()
+        keep = (prev.isna() | (ts - prev > window)).to_numpy() & ~repeated
+        for _, idx in rows.index[repeated].groupby(rid[repeated]).items():
+            last = prev.iloc[idx[0]]
+            for i in idx:
+                if pd.isna(last) or ts.iloc[i] - last > window:
+                    keep[i] = True
+                    last = ts.iloc[i]
+        kept_last = ts[keep].groupby(rid[keep]).max()
+        merged = pd.concat([prior[~prior.index.isin(kept_last.index)], kept_last])
+        latest = ts.max() if seen is None else max(pd.Timestamp(seen), ts.max())
+        live = merged[merged >= latest - slack - window]
+        state.update((list(live.index), [t.to_pydatetime() for t in live], pd.Timestamp(latest).to_pydatetime()))
         kept = rows[keep]
         if len(kept):
             yield kept
