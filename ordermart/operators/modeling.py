@@ -123,19 +123,32 @@ def _dense_ids(df: DataFrame, col: str, out: str) -> DataFrame:
 def product_recommendations(fact: DataFrame, customers: DataFrame, top_n: int = 10, rank: int = 16,
                             seed: int = 11) -> DataFrame:
     """Implicit-feedback ALS on (customer, product, lines bought); each
-    customer gets up to ``top_n`` products it has not bought, best first.
-    Candidates are the model's top ``4 x top_n`` items per customer minus
-    those already bought."""
+    customer gets its ``top_n`` best-scored products it has not bought
+    (fewer only when fewer remain unbought).
+
+    Customers are grouped by how many products they bought, rounded up to a
+    power of two; each group asks the model for ``top_n`` plus that many
+    candidates, so after removing bought products at least ``top_n`` remain.
+    That is a handful of grouped requests, never a customer x product grid."""
     lines = with_known_customers(fact, customers).where(
         F.col("product_id").isNotNull() & (F.col("product_id") != ""))
     bought = lines.groupBy("customer_id", "product_id").agg(F.count("*").cast("float").alias("n"))
     users = _dense_ids(bought, "customer_id", "user")
     items = _dense_ids(bought, "product_id", "item")
-    ratings = bought.join(users, "customer_id").join(items, "product_id")
+    ratings = bought.join(users, "customer_id").join(items, "product_id").select("user", "item", "n")
+    ratings = ratings.checkpoint(eager=True)
     als = ALS(userCol="user", itemCol="item", ratingCol="n", implicitPrefs=True, rank=rank, maxIter=10,
               regParam=0.05, seed=seed, coldStartStrategy="drop")
     model = als.fit(ratings)
-    recs = model.recommendForAllUsers(4 * top_n).select("user", F.explode("recommendations").alias("r"))
+    per_user = ratings.groupBy("user").agg(F.count("*").alias("bought")).withColumn(
+        "bucket", F.ceil(F.log2(F.col("bought") + 1)).cast("int"))
+    buckets = [r.bucket for r in per_user.select("bucket").distinct().orderBy("bucket").collect()]
+    recs = None
+    for bucket in buckets:
+        subset = per_user.where(F.col("bucket") == bucket).select("user")
+        part = model.recommendForUserSubset(subset, top_n + 2 ** bucket)
+        recs = part if recs is None else recs.unionByName(part)
+    recs = recs.select("user", F.explode("recommendations").alias("r"))
     recs = recs.select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
     recs = recs.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
     w = Window.partitionBy("user").orderBy(F.desc("score"), "item")

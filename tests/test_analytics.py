@@ -112,9 +112,14 @@ def test_kmeans_assigns_every_customer(mart):
 
 def test_recommendations_exclude_bought_products(mart):
     recs = modeling.product_recommendations(mart.fact, mart.dim_customers, top_n=5)
-    bought = mart.fact.select("customer_id", "product_id").distinct()
+    known = mart.fact.join(mart.dim_customers.select("customer_id"), "customer_id", "left_semi").where(
+        "product_id IS NOT NULL AND product_id <> ''")
+    bought = known.select("customer_id", "product_id").distinct()
     assert recs.join(bought, ["customer_id", "product_id"], "left_semi").count() == 0
-    assert recs.groupBy("customer_id").count().where("count > 5").count() == 0
+    n_items = bought.select("product_id").distinct().count()
+    per_customer = {r.customer_id: r.n for r in bought.groupBy("customer_id").agg(F.count("*").alias("n")).collect()}
+    got = {r.customer_id: r["count"] for r in recs.groupBy("customer_id").count().collect()}
+    assert got == {c: min(5, n_items - n) for c, n in per_customer.items() if n_items - n > 0}
 
 
 def test_forecast_covers_next_months(mart):
