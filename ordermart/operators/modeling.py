@@ -157,10 +157,13 @@ def product_recommendations(fact: DataFrame, customers: DataFrame, top_n: int =
         "customer_id", "product_id", F.col("score").cast("double"), F.col("rank").cast("int"))
 
 
-def monthly_profit_forecast(fact: DataFrame, products: DataFrame, horizon: int = 3) -> DataFrame:
+def monthly_profit_forecast(fact: DataFrame, products: DataFrame, horizon: int = 3,
+                            season_prior: float = 4.0) -> DataFrame:
     """Next ``horizon`` months of profit per category: a least-squares trend
-    over the month index plus the mean residual of the calendar month,
-    fitted from the monthly totals."""
+    over the month index plus a calendar-month effect, fitted from the
+    monthly totals. A calendar month's effect is its mean residual shrunk
+    toward zero by n / (n + ``season_prior``), n being the years observed
+    for it, so a short history does not chase noise."""
     lines = _known_product_lines(fact.where(F.col("order_date").isNotNull()), products, ["order_date", "profit"])
     monthly = lines.groupBy("category", F.trunc("order_date", "month").alias("month")).agg(
         F.sum(money("profit")).cast("double").alias("profit"))
@@ -171,7 +174,8 @@ def monthly_profit_forecast(fact: DataFrame, products: DataFrame, horizon: int =
         F.max("t").alias("last_t"))
     resid = monthly.join(trend, "category").withColumn(
         "resid", F.col("profit") - (F.col("intercept") + F.col("slope") * F.col("t")))
-    season = resid.groupBy("category", (F.col("t") % 12).alias("moy")).agg(F.avg("resid").alias("season"))
+    season = resid.groupBy("category", (F.col("t") % 12).alias("moy")).agg(
+        (F.sum("resid") / (F.count("*") + F.lit(season_prior))).alias("season"))
     future = trend.select("category", "slope", "intercept",
                           F.explode(F.sequence(F.col("last_t") + 1, F.col("last_t") + horizon)).alias("t"))
     future = future.withColumn("moy", F.col("t") % 12).join(season, ["category", "moy"], "left")

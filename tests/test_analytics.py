@@ -197,3 +197,24 @@ def test_kmeans_segments_reduce_within_cluster_spread(mart):
                  for s in out.segment.unique())
     assert within < 0.6 * total
     assert np.isfinite(within)
+
+
+def test_forecast_beats_flat_history_on_held_out_months(spark, data_root):
+    import os
+    import statistics
+
+    m = MartFrames.from_folder(spark, os.path.join(data_root, "sf0.1"))
+    cut = F.lit("2017-07-01").cast("date")
+    train = m.fact.where(F.col("order_date") < cut)
+    forecast = {(r.category, r.month): r.forecast_profit
+                for r in modeling.monthly_profit_forecast(train, m.dim_products, 6).collect()}
+    known = m.fact.join(m.dim_products.select("product_id"), "product_id", "left_semi")
+    month = F.trunc("order_date", "month")
+    actual = {(r.category, r.month): r.p for r in known.where(F.col("order_date") >= cut).groupBy(
+        "category", month.alias("month")).agg(F.sum("profit").alias("p")).collect()}
+    flat = {r.category: r.p for r in known.where(F.col("order_date") < cut).groupBy("category").agg(
+        (F.sum("profit") / F.count_distinct(month)).alias("p")).collect()}
+    assert set(actual) <= set(forecast)
+    model_error = statistics.mean(abs(forecast[k] - v) for k, v in actual.items())
+    flat_error = statistics.mean(abs(flat[k[0]] - v) for k, v in actual.items())
+    assert model_error < 0.75 * flat_error
