@@ -204,3 +204,38 @@ def test_rejected_price_texts(spark):
     rows = sorted((r.product_id, r.price_text) for r in rejected_prices(raw).collect())
     assert rows == [("P-1", "abc"), ("P-3", "$12.00"), ("P-5", "")]
     assert unconverted_prices(raw).first().n == 3
+
+
+def test_history_versions_and_upsert(spark):
+    from ordermart.operators import history
+    from ordermart.operators.landing import land_customers
+
+    # made-up customer exports: C-1 changes email and changes back, C-2 stops appearing
+    def row(cid, email, book, n, name="Acme"):
+        return (cid, name, email, "555 0100", "1 Main St", "Freedonia", "Town", "State", "Consumer", "East",
+                "01234", book, n)
+
+    b1, b2, b3 = ("customer_export_2016-12-31_r00.xlsx", "customer_export_2017-06-30_r00.xlsx",
+                  "customer_export_2017-12-31_r00.xlsx")
+    raw = spark.createDataFrame([
+        row("C-1", "a@example.com", b1, 2), row("C-2", "c@example.com", b1, 3),
+        row("C-1", "b@example.com", b2, 2), row("C-2", "c@example.com", b2, 3),
+        row("C-1", "a@example.com", b3, 2),
+    ], CUSTOMER_SCHEMA)
+    landed = land_customers(raw)
+    versions = sorted((r.customer_id, str(r.valid_from), str(r.valid_to), r.is_current, r.email)
+                      for r in history.scd2_history(landed).collect())
+    assert versions == [
+        ("C-1", "2016-12-31", "2017-06-30", False, "a@example.com"),
+        ("C-1", "2017-06-30", "2017-12-31", False, "b@example.com"),
+        ("C-1", "2017-12-31", "None", True, "a@example.com"),
+        ("C-2", "2016-12-31", "None", True, "c@example.com"),
+    ]
+    survivors = history.export_survivors(landed)
+    dim = None
+    for book in history.export_order(landed):
+        dim = history.merge_export(dim, survivors.where(survivors.workbook == book))
+    again = history.merge_export(dim, survivors.where(survivors.workbook == b2))
+    final = {r.customer_id: (r.email, r.source_workbook) for r in dim.collect()}
+    assert final == {"C-1": ("a@example.com", b3), "C-2": ("c@example.com", b2)}
+    assert {r.customer_id: (r.email, r.source_workbook) for r in again.collect()} == final

@@ -66,3 +66,25 @@ def test_survivor_is_first_by_code_point_with_nulls_last(spark, rows):
     for row in sorted(rows, key=order):
         expected.setdefault(row[0], row[1:])
     assert got == {k: tuple(None if v is None else v for v in vals) for k, vals in expected.items()}
+
+
+@settings(max_examples=1, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]),
+                          st.one_of(st.none(), st.integers(min_value=-10**8, max_value=10**8))),
+                min_size=50, max_size=300))
+def test_money_total_equals_exact_decimal_sum(spark, rows):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from ordermart.functions import money_total
+
+    # amounts with up to three decimals, so per-line rounding matters
+    data = [(g, None if m is None else m / 1000) for g, m in rows]
+    df = spark.createDataFrame(data, "g string, x double").repartition(5)
+    got = {r.g: r.t for r in df.groupBy("g").agg(money_total("x").alias("t")).collect()}
+    expected = {}
+    for g, x in data:
+        expected.setdefault(g, None)
+        if x is not None:
+            cents = Decimal(repr(x)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+            expected[g] = cents if expected[g] is None else expected[g] + cents
+    assert got == {g: None if v is None else float(v) for g, v in expected.items()}
