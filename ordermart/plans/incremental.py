@@ -36,13 +36,15 @@ class FileLoadLog:
 
     def entries(self) -> DataFrame:
         try:
-            return self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(self.path)
+            return self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(f"{self.path}/*")
         except Exception:
             return self.spark.createDataFrame([], LOAD_LOG_SCHEMA)
 
     def commit(self, loaded: DataFrame, run: str) -> None:
+        """Record a run's files in the run's own log folder, so concurrent
+        runs never share an output folder."""
         (loaded.select("feed_file", "rows", F.lit(run).alias("run"), F.current_timestamp().alias("committed_at"))
-         .coalesce(1).write.mode("append").parquet(self.path))
+         .coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/{run}"))
 
     def new_files(self, orders: DataFrame) -> DataFrame:
         """Rows of ``orders`` whose feed_file is not yet in the log."""
@@ -65,7 +67,7 @@ def append_new_order_files(spark: SparkSession, orders: DataFrame, location: str
     fresh.write.mode("errorifexists").parquet(folder)
     loaded = spark.read.parquet(folder).groupBy("feed_file").agg(F.count("*").alias("rows"))
     log.commit(loaded, run)
-    return spark.read.schema(LOAD_LOG_SCHEMA).parquet(log.path).where(F.col("run") == run).select("feed_file", "rows")
+    return spark.read.schema(LOAD_LOG_SCHEMA).parquet(f"{log.path}/{run}").select("feed_file", "rows")
 
 
 def appended_landing(spark: SparkSession, location: str) -> DataFrame | None:
@@ -97,7 +99,7 @@ def update_profit_summary(spark: SparkSession, orders: DataFrame, dim_customers:
     versions = commits.select(F.col("path").alias("version"))
     log_path = f"{mart.location}/_summary_files"
     try:
-        logged = spark.read.schema("feed_file string, version string").parquet(log_path)
+        logged = spark.read.schema("feed_file string, version string").parquet(f"{log_path}/*")
         done = logged.join(versions, "version", "left_semi").select("feed_file")
     except Exception:
         done = spark.createDataFrame([], "feed_file string")
@@ -109,7 +111,8 @@ def update_profit_summary(spark: SparkSession, orders: DataFrame, dim_customers:
     stored = mart.read_path(latest.path) if latest else None
     merged = merge_summaries(stored, delta)
     version = mart.next_version_path("fact_profit_summary")
-    files.select("feed_file", F.lit(version).alias("version")).write.mode("append").parquet(log_path)
+    files.select("feed_file", F.lit(version).alias("version")).write.mode("errorifexists").parquet(
+        f"{log_path}/{version.rstrip('/').rsplit('/', 1)[-1]}")
     mart.write("fact_profit_summary", merged, path=version)
     return mart.table("fact_profit_summary")
 
