@@ -16,18 +16,21 @@ a cluster gives every executor for durable intermediate data.
 from __future__ import annotations
 
 import json
+import logging
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators import landing, model
 from ordermart.sources.tables import Feed, file_digest, require_feeds
 
+log = logging.getLogger(__name__)
+
 # The eight mart tables in build order, each with the tables or feeds it reads.
 MART_TABLES = [
     ("bronze_orders_landing", ["feed:orders"]),
@@ -184,8 +187,9 @@ class Mart:
         return self.spark.read.format(self.format).load(commit.path)
 
 
-def build_table(name: str, inputs: dict[str, DataFrame]) -> DataFrame:
-    """The job that builds one mart table from its stored inputs."""
+def build_table(name: str, inputs: dict[str, DataFrame], observation: Observation | None = None) -> DataFrame:
+    """The job that builds one mart table from its stored inputs. For the
+    fact, ``observation`` gathers the unparsed date counts of the typing."""
     if name == "bronze_orders_landing":
         return landing.land_orders(inputs["feed:orders"])
     if name == "bronze_customers_landing":
@@ -199,7 +203,7 @@ def build_table(name: str, inputs: dict[str, DataFrame]) -> DataFrame:
     if name == "dim_products_details":
         return model.dim_products(inputs["bronze_products_landing"])
     if name == "fact_orders":
-        typed = model.type_order_lines(inputs["bronze_orders_landing"])
+        typed = model.type_order_lines(inputs["bronze_orders_landing"], observation=observation)
         return model.fact_orders(typed, inputs["dim_customers"], inputs["dim_customers_contact"],
                                  inputs["dim_products_details"])
     if name == "fact_profit_summary":
@@ -258,7 +262,10 @@ def refresh_mart(
             mart.register(table, prior.path)
         else:
             inputs = {d: raw[d] if d.startswith("feed:") else mart.read_path(paths[d]) for d in deps}
-            commit, rebuilt = mart.write(table, build_table(table, inputs), fingerprint), True
+            observation = Observation(f"{table}_typing") if table == "fact_orders" else None
+            commit, rebuilt = mart.write(table, build_table(table, inputs, observation), fingerprint), True
+            if observation is not None:
+                log.info("%s: unparsed date texts %s", table, observation.get)
             if on_written is not None:
                 on_written(commit)
         fingerprints[table] = f"{table}@{commit.path}"
