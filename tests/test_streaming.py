@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 from collections import Counter
 
 import pytest
@@ -15,6 +16,13 @@ from ordermart.sources.tables import read_table
 from ordermart.streaming import orders as streams
 
 
+def _wait_for_batch(query, batch_id: int, timeout: float = 120.0) -> None:
+    deadline = time.time() + timeout
+    while query.lastProgress is None or query.lastProgress["batchId"] < batch_id:
+        assert time.time() < deadline, "stream made no progress"
+        query.awaitTermination(0.05)
+
+
 @pytest.fixture(scope="module")
 def arrivals(spark, small_dir, tmp_path_factory):
     """sf0.001 orders written as files in landing order, one per half year."""
@@ -38,8 +46,7 @@ def test_restart_from_checkpoint_lands_each_record_once(spark, arrivals, scratch
     source, orders = arrivals
     table, ckpt = os.path.join(scratch, "t"), os.path.join(scratch, "c")
     q = streams.start_landing(streams.read_order_stream(spark, source, orders.schema, 1), table, ckpt, drain=False)
-    while q.lastProgress is None or q.lastProgress["batchId"] < 1:
-        q.awaitTermination(0.05)
+    _wait_for_batch(q, 1)
     q.stop()
     out = streams.stream_land_orders(spark, source, orders.schema, table, ckpt)
     assert Counter(map(tuple, out.collect())) == Counter(map(tuple, land_orders(orders).collect()))
@@ -82,8 +89,7 @@ def test_dedup_resumes_from_checkpoint(spark, arrivals, scratch):
     kept = streams.dedup_order_stream(streams.read_order_stream(spark, source, orders.schema, 1), 90)
     q = (kept.writeStream.format("parquet").option("checkpointLocation", ckpt).outputMode("append")
          .trigger(processingTime="0 seconds").start(table))
-    while q.lastProgress is None or q.lastProgress["batchId"] < 1:
-        q.awaitTermination(0.05)
+    _wait_for_batch(q, 1)
     q.stop()
     out = streams.stream_dedup_order_records(spark, source, orders.schema, table, ckpt, window_days=90)
     rows = sorted(orders.collect(), key=lambda r: (r.landed_at, r.feed_file))
