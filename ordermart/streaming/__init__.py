@@ -1,0 +1 @@
+"""Structured Streaming jobs over orders files arriving in a folder."""
