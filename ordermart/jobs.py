@@ -347,7 +347,8 @@ def land_order_json(spark: SparkSession, folder: str, location: str | None = Non
     quarantine table bronze_order_json_quarantine."""
     mart = _mart(spark, location)
     landed, quarantined = json_orders.land_order_json(read_table(spark, folder, "order_json"))
-    mart.write("bronze_order_json_quarantine", quarantined)
+    held = mart.write("bronze_order_json_quarantine", quarantined)
+    log.info("land_order_json: %d unreadable records quarantined", held.n)
     return mart.read_path(mart.write("bronze_order_json_landing", landed).path)
 
 
