@@ -109,9 +109,9 @@ def dedup_order_stream(stream: DataFrame, window_days: int = 90, slack_days: int
     with the same row_id landed at most ``window_days`` before it. Ids are
     remembered only while they can still block a later record, so state is
     bounded by the records of one window. State is kept per hash bucket of
-    row_id (``buckets``, default four per shuffle partition)."""
+    row_id (``buckets``, default one per shuffle partition)."""
     spark = stream.sparkSession
-    buckets = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = stream.withColumn("_bucket", F.pmod(F.xxhash64("row_id"), F.lit(buckets)))
     fn = _keep_first_within(timedelta(days=window_days), timedelta(days=slack_days))
     out = keyed.groupBy("_bucket").applyInPandasWithState(
