@@ -9,7 +9,7 @@ task, and the result does not depend on input order or partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions import (
@@ -120,26 +120,17 @@ def _strict_date(text: str) -> F.Column:
 
 
 def type_order_lines(orders: DataFrame, truncate_discount: bool = False, carry: tuple[str, ...] = (),
-                     on_error: str = "null", observation: Observation | None = None) -> DataFrame:
+                     on_error: str = "null") -> DataFrame:
     """Landed orders -> typed lines: day-first dates, int quantity, profit
     rounded to cents; lines with a NULL customer or product key are dropped
     (empty keys stay). A date text that is not a valid day-first date gives
     NULL, or fails the job naming the value with ``on_error="raise"``,
     whatever the session's ANSI setting. ``truncate_discount`` casts
     discount to int instead of keeping the fraction; ``carry`` names landed
-    columns passed through. With an ``observation``, the numbers of kept
-    lines whose order_date / ship_date text did not parse are gathered while
-    the lines are computed (``order_date_unparsed``, ``ship_date_unparsed``),
-    without a separate pass."""
+    columns passed through. ``unparsed_date_counts`` reports how many date
+    texts gave NULL."""
     if on_error not in ("null", "raise"):
         raise ValueError(f"on_error must be 'null' or 'raise', not {on_error!r}")
-    if observation is not None:
-        kept = F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
-        orders = orders.observe(
-            observation,
-            F.count_if(kept & bad_date_text("order_date")).alias("order_date_unparsed"),
-            F.count_if(kept & bad_date_text("ship_date")).alias("ship_date_unparsed"),
-        )
     parse = _strict_date if on_error == "raise" else day_first_date
     discount = F.col("discount").try_cast("int") if truncate_discount else F.col("discount").cast("double")
     typed = orders.select(

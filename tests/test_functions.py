@@ -132,19 +132,3 @@ def test_broadcast_only_small_derived_tables(spark):
     kept = broadcast_if_small(big.groupBy("id").count(), max_rows=10)
     assert kept.count() == 50
     assert sorted(r.id for r in big.join(kept, "id").select("id").collect()) == list(range(50))
-
-
-def test_unparsed_dates_are_observed_without_a_second_pass(spark):
-    from pyspark.sql import Observation
-
-    from ordermart.operators.model import type_order_lines
-
-    orders = spark.createDataFrame(
-        [(1, "O-1", "3/4/2016", "4/13/2016", "C-1", "P-1"), (2, "O-2", "31/2/2016", "1/1/2017", "C-1", "P-1"),
-         (3, "O-3", "bad", "bad", None, "P-1")],
-        "row_id bigint, order_id string, order_date string, ship_date string, customer_id string, product_id string")
-    orders = orders.withColumns({"ship_mode": F.lit("Standard"), "quantity": F.lit(1).cast("bigint"),
-                                 "price": F.lit(1.0), "discount": F.lit(0.0), "profit": F.lit(1.0)})
-    obs = Observation("typing")
-    assert type_order_lines(orders, observation=obs).count() == 2
-    assert obs.get == {"order_date_unparsed": 1, "ship_date_unparsed": 1}
