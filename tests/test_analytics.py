@@ -218,3 +218,15 @@ def test_forecast_beats_flat_history_on_held_out_months(spark, data_root):
     model_error = statistics.mean(abs(forecast[k] - v) for k, v in actual.items())
     flat_error = statistics.mean(abs(flat[k[0]] - v) for k, v in actual.items())
     assert model_error < 0.75 * flat_error
+
+
+def test_models_run_after_a_refresh_in_the_same_session(spark, small_dir, tmp_path):
+    from ordermart.plans.frames import StoredFrames
+    from ordermart.plans.mart import Mart, refresh_mart
+    from ordermart.sources.tables import parquet_feeds
+
+    mart = Mart(spark, str(tmp_path), schema="models_after_refresh")
+    refresh_mart(spark, parquet_feeds(small_dir), mart)
+    stored = StoredFrames(mart)
+    assert modeling.loss_line_classifier(stored.fact).count() >= 0
+    assert modeling.customer_segments_kmeans(stored.fact, stored.dim_customers, k=2).count() > 0
