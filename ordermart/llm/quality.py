@@ -23,7 +23,6 @@ from collections.abc import Iterator
 from statistics import NormalDist
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -118,17 +117,20 @@ def _estimates(share: float, floor: float):
     """Per group: mean and covariance of the closest ``share`` of its documents, from its distance bins."""
     n = len(FEATURES)
 
-    def estimate(bins: pd.DataFrame) -> pd.DataFrame:
-        bins = bins.sort_values("bin")
-        upto = bins["n"].cumsum().to_numpy()
+    def estimate(bins: pa.Table) -> pa.Table:
+        group = bins["grp"][0]
+        order = np.argsort(bins["bin"].to_numpy())
+        values = {c: bins[c].to_numpy()[order] for c in bins.column_names if c not in ("grp", "bin")}
+        upto = values["n"].cumsum()
         last = int(np.searchsorted(upto, share * upto[-1]))
-        near, held = bins.iloc[:last + 1], upto[last]
-        mean = np.array([near[f"s{i}"].sum() for i in range(n)]) / held
-        square = np.array([[near[f"s{min(i, j)}_{max(i, j)}"].sum() for j in range(n)] for i in range(n)]) / held
+        held = {c: v[:last + 1].sum() / upto[last] for c, v in values.items()}
+        mean = np.array([held[f"s{i}"] for i in range(n)])
+        square = np.array([[held[f"s{min(i, j)}_{max(i, j)}"] for j in range(n)] for i in range(n)])
         covariance = square - np.outer(mean, mean) + np.eye(n) * floor ** 2
-        return pd.DataFrame({"grp": [bins["grp"].iloc[0]], "members": [int(upto[-1])], "mean": [mean.tolist()],
-                             "inverse": [np.linalg.inv(covariance).ravel().tolist()],
-                             "spread": [float(np.linalg.slogdet(covariance)[1])]})
+        return pa.table({
+            "grp": pa.array([group.as_py()]), "members": pa.array([int(upto[-1])]), "mean": pa.array([mean.tolist()]),
+            "inverse": pa.array([np.linalg.inv(covariance).ravel().tolist()]),
+            "spread": pa.array([float(np.linalg.slogdet(covariance)[1])])})
 
     return estimate
 
@@ -154,7 +156,7 @@ def robust_estimates(features: DataFrame, share: float = 0.75, floor: float = 0.
         bins = near.groupBy(F.struct("grp", level.alias("bin")).alias("cell")).agg(
             F.count("*").alias("n"), *[F.sum(v).alias(f"s{i}") for i, v in enumerate(x)],
             *[F.sum(x[i] * x[j]).alias(f"s{i}_{j}") for i in range(n) for j in range(i, n)])
-        found = stored(bins.select("cell.*", *bins.columns[1:]).groupBy("grp").applyInPandas(
+        found = stored(bins.select("cell.*", *bins.columns[1:]).groupBy("grp").applyInArrow(
             _estimates(share, floor), "grp string, members bigint, mean array<double>, inverse array<double>, spread double"))
         before = now.select("grp", F.col("spread").alias("old"))
         falls = found.join(before, "grp").where(F.col("spread") < F.col("old") - 0.05).limit(1).count()
