@@ -121,11 +121,15 @@ def _build_part(bits_per_entry: int, max_bytes: int):
 class CountFilter:
     """Rounded n-gram counts of one order, asked for by membership probes."""
 
-    def __init__(self, parts: int, blocks: dict[int, bytes]):
-        sizes = np.array([len(blocks.get(p, b"")) for p in range(parts)], np.uint64)
-        self.sizes = sizes * np.uint64(8)
+    def __init__(self, sizes: np.ndarray):
+        """``sizes``: bytes of each hash range's own filter."""
+        self.sizes = sizes.astype(np.uint64) * np.uint64(8)
         self.starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.uint64)[:-1]
-        self.data = np.frombuffer(b"".join(blocks.get(p, b"") for p in range(parts)), np.uint8)
+        self.data = np.zeros(int(sizes.sum()), np.uint8)
+
+    def put(self, part: int, block: bytes) -> None:
+        start = int(self.starts[part])
+        self.data[start:start + len(block)] = np.frombuffer(block, np.uint8)
 
     def level(self, grams: np.ndarray) -> np.ndarray:
         """Level of each n-gram, 0 for those the filter does not hold."""
@@ -233,8 +237,13 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     common = word_counts.where(F.col("count") >= max(1.0, COMMON_SHARE * total)).toPandas()
     hashes = common["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    filters = [CountFilter(parts, {r["part"]: bytes(r["bits"]) for r in built.where(F.col("order") == k).select("part", "bits").collect()})
-               for k in (1, 2)]
+    sizes = np.zeros((2, parts), np.int64)
+    for row in built.select("order", "part", F.octet_length("bits").alias("size")).collect():
+        sizes[row["order"] - 1, row["part"]] = row["size"]
+    filters = [CountFilter(x) for x in sizes]
+    # One stored partition at a time, so the driver holds the filter once.
+    for row in built.select("order", "part", "bits").toLocalIterator():
+        filters[row["order"] - 1].put(row["part"], row["bits"])
     model = docs.sparkSession.sparkContext.broadcast(
         (*filters, hashes[order], common["count"].to_numpy(np.int64)[order], total, different))
 
