@@ -49,6 +49,11 @@ def _fingerprints(size: int):
     return fingerprint
 
 
+def _differing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Differing bits. Counted on unsigned values: numpy counts a negative number's bits without its sign."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def _connect(prints: np.ndarray, distance: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Links that connect what is connected among ``prints``: each entry is
     reached once, and leaves the comparison then."""
@@ -57,7 +62,7 @@ def _connect(prints: np.ndarray, distance: int) -> list[tuple[np.ndarray, np.nda
         frontier, rest = [rest[0]], rest[1:]
         while frontier and len(rest):
             now = frontier.pop()
-            near = np.bitwise_count(rest ^ now) <= distance
+            near = _differing(rest, now) <= distance
             found, rest = rest[near], rest[~near]
             links.append((np.full(len(found), now), found))
             frontier.extend(found)
@@ -77,7 +82,7 @@ def _linker(distance: int):
             sizes = np.diff(starts)
             pairs = starts[:-1][sizes == 2]
             a, b = prints[pairs], prints[pairs + 1]
-            near = np.bitwise_count(a ^ b) <= distance
+            near = _differing(a, b) <= distance
             links = [(a[near], b[near])]
             for start, size in zip(starts[:-1][sizes > 2].tolist(), sizes[sizes > 2].tolist()):
                 links += _connect(prints[start:start + size], distance)
