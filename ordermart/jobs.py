@@ -19,6 +19,7 @@ from ordermart.operators import (
     profiling,
     quality,
     reports,
+    returns,
     sketches,
 )
 from ordermart.plans import exports
@@ -159,10 +160,11 @@ def build_dim_products(spark: SparkSession, folder: str, location: str | None =
     return _store(spark, "dim_products_details", _frames(spark, folder).dim_products, location)
 
 
-def type_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+def type_order_lines(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Typed order lines. How many texts of each date column did not parse
+    is stored as table bronze_orders_unparsed_dates."""
     m = _frames(spark, folder)
-    for r in model.unparsed_date_counts(m.landed_orders).collect():
-        log.info("type_order_lines: %d %s texts did not parse", r["unparsed"], r["column"])
+    _mart(spark, location).write("bronze_orders_unparsed_dates", model.unparsed_date_counts(m.landed_orders))
     return m.typed_orders
 
 
@@ -190,12 +192,12 @@ def landed_row_counts(spark: SparkSession, folder: str, location: str | None = N
     return spark.createDataFrame(rows, "table string, n bigint")
 
 
+def _landing_tables(m: MartFrames) -> dict[str, DataFrame]:
+    return {"products_columns": m.landed_products, "customers_columns": m.landed_customers, "orders_columns": m.landed_orders}
+
+
 def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
-    m = _frames(spark, folder)
-    return quality.check_required_columns(spark, {
-        "products_columns": m.landed_products, "customers_columns": m.landed_customers,
-        "orders_columns": m.landed_orders,
-    })
+    return quality.check_required_columns(spark, _landing_tables(_frames(spark, folder)))
 
 
 def check_customer_id_unique(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,9 +218,10 @@ def check_year_rows_and_loss(spark: SparkSession, folder: str, year: int = 2016)
 
 
 def run_quality_suite(spark: SparkSession, folder: str, year: int = 2016) -> DataFrame:
-    m = _frames(spark, folder)
+    received = _frames(spark, folder)
+    m = received.with_missing_columns()
     return quality.run_quality_suite(spark, m.landed_orders, m.landed_customers, m.landed_products,
-                                     m.fact, m.summary, year)
+                                     m.fact, m.summary, year, _landing_tables(received))
 
 
 def bad_order_values_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -370,7 +373,17 @@ def frequent_products_sketch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stratified_order_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    return sketches.stratified_order_sample(_frames(spark, folder).fact, fraction, seed)
+    m = _frames(spark, folder)
+    return MartFrames(sketches.sample_lines(m.order_lines, fraction, seed), m.customer_sheet, m.product_catalog).fact
+
+
+def net_sales_after_returns(spark: SparkSession, folder: str) -> DataFrame:
+    m = _frames(spark, folder)
+    return returns.net_sales_after_returns(m.order_lines, m.dim_products, read_table(spark, folder, "order_returns"))
+
+
+def reconcile_refunds(spark: SparkSession, folder: str) -> DataFrame:
+    return returns.reconcile_refunds(_frames(spark, folder).order_lines, read_table(spark, folder, "order_returns"))
 
 
 def discount_profit_slope_by_category(spark: SparkSession, folder: str) -> DataFrame:

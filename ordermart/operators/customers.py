@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import money_total
-from ordermart.functions.joins import broadcast_if_small
+from ordermart.functions.graph import connected_components
 from ordermart.functions.ranking import attach_ranks, count_strictly_before, ranked_histogram
+from ordermart.functions.storage import stored
 from ordermart.operators import with_mart_tables
 from ordermart.operators.reports import with_known_customers
 
@@ -139,7 +140,7 @@ def customer_rank_in_region(fact: DataFrame, customers: DataFrame) -> DataFrame:
     # One row per customer, stored once: read by the ranking, the region sizes and the output.
     totals = totals.checkpoint(eager=True)
     ranked = count_strictly_before(totals, ["region"], "total_profit", descending=True, out="before")
-    sizes = broadcast_if_small(totals.where(F.col("total_profit").isNotNull()).groupBy(
+    sizes = stored(totals.where(F.col("total_profit").isNotNull()).groupBy(
         F.col("region").alias("_region")).agg(F.count("*").alias("region_customers")))
     out = ranked.join(sizes, F.col("region").eqNullSafe(F.col("_region")), "left")
     return out.select(
@@ -165,78 +166,48 @@ def _pairs_within_orders(items: DataFrame) -> DataFrame:
     return pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("n"))
 
 
-def basket_product_pairs(fact: DataFrame, min_support: int = 3, large_order: int = 64) -> DataFrame:
+def basket_product_pairs(fact: DataFrame, min_support: int = 3) -> DataFrame:
     """Unordered product pairs bought in the same order, with the number of
     orders holding both, kept at ``min_support`` or more.
 
     Products in fewer than ``min_support`` orders cannot be in a frequent
-    pair and are dropped first (a-priori pruning). Pairs are enumerated
-    only inside orders of at most ``large_order`` distinct products. A
-    larger order (a shared or blank order id can collect a large share of
-    all lines) is never expanded into its pairs: its contribution to each
-    candidate pair is counted by joining the candidates with its
-    membership rows. Pairs that occur only in large orders need at least
-    ``min_support`` of them and are enumerated only among products found in
-    that many large orders. The pruned (order, product) rows are
-    checkpointed to the session's checkpoint folder once."""
+    pair and are dropped first. A frequent pair must also occur outside the
+    ``min_support - 1`` largest orders, so pairs are enumerated only in all
+    other orders. What the few largest orders add (a blank or shared order
+    id can collect a large share of all lines) is found by looking up the
+    pairs among their products."""
     items = fact.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull() & (F.col("product_id") != ""))
     items = items.select("order_id", "product_id").distinct()
     frequent = items.groupBy("product_id").agg(F.count("*").alias("n")).where(F.col("n") >= min_support)
-    # Materialised once: every branch below reads these compact rows instead
-    # of re-deriving them from the fact.
-    items = items.join(frequent.select("product_id"), "product_id", "left_semi").checkpoint(eager=True)
+    items = stored(items.join(frequent.select("product_id"), "product_id", "left_semi"))
     sizes = items.groupBy("order_id").agg(F.count("*").alias("size"))
-    large = sizes.where(F.col("size") > large_order).select("order_id")
-    small_items = items.join(large, "order_id", "left_anti")
-    large_items = items.join(large, "order_id", "left_semi")
-
-    small = _pairs_within_orders(small_items)
-    member_a = large_items.select("order_id", F.col("product_id").alias("product_a"))
-    member_b = large_items.select("order_id", F.col("product_id").alias("product_b"))
-    in_large = (small.select("product_a", "product_b").join(member_a, "product_a")
-                .join(member_b, ["order_id", "product_b"]).groupBy("product_a", "product_b")
-                .agg(F.count("*").alias("n_large")))
-    totals = small.join(in_large, ["product_a", "product_b"], "left").select(
-        "product_a", "product_b", (F.col("n") + F.coalesce("n_large", F.lit(0))).alias("orders_together"))
-    out = totals.where(F.col("orders_together") >= min_support)
-
-    # Empty unless at least min_support large orders share a product.
-    recurring = large_items.groupBy("product_id").agg(F.count("*").alias("k")).where(F.col("k") >= min_support)
-    only_large = _pairs_within_orders(large_items.join(recurring.select("product_id"), "product_id", "left_semi"))
-    only_large = only_large.join(small.select("product_a", "product_b"), ["product_a", "product_b"], "left_anti")
-    return out.unionByName(only_large.where(F.col("n") >= min_support).select(
-        "product_a", "product_b", F.col("n").alias("orders_together")))
+    largest = [r["order_id"] for r in sizes.orderBy(F.desc("size"), "order_id").limit(max(min_support - 1, 0)).collect()]
+    in_largest = F.col("order_id").isin(largest)
+    pairs = _pairs_within_orders(items.where(~in_largest))
+    members = items.where(in_largest)
+    both = (pairs.select("product_a", "product_b").join(members.withColumnRenamed("product_id", "product_a"), "product_a")
+            .join(members.withColumnRenamed("product_id", "product_b"), ["order_id", "product_b"]))
+    more = both.groupBy("product_a", "product_b").agg(F.count("*").alias("n"))
+    return pairs.unionByName(more).groupBy("product_a", "product_b").agg(F.sum("n").alias("orders_together")).where(
+        F.col("orders_together") >= min_support)
 
 
 def customer_identity_groups(contacts: DataFrame) -> DataFrame:
     """Connected components of customers sharing a lower-cased non-empty
     email or a cleaned phone of at least 10 digits.
 
-    Customers are linked through the shared value, not pairwise: each
-    round takes the smallest label per value, then the smallest label per
-    customer, until no label changes. Links are never expanded into all
-    pairs of a value's holders, and each round is checkpointed to keep the
-    lineage short."""
+    Each customer is linked to the smallest customer id with the same
+    value, never to all of them."""
     email = F.lower("email")
     members = (contacts.where(F.col("email").isNotNull() & (email != ""))
                .select("customer_id", F.concat(F.lit("e:"), email).alias("link"))
                .unionByName(contacts.where(F.length("phone") >= 10)
-                            .select("customer_id", F.concat(F.lit("p:"), F.col("phone")).alias("link")))
-               .distinct())
-    members = members.checkpoint(eager=True)
-    labels = members.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
-    while True:
-        by_link = members.join(labels, "customer_id").groupBy("link").agg(F.min("label").alias("label"))
-        new = members.join(by_link, "link").groupBy("customer_id").agg(F.min("label").alias("label"))
-        new = new.checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "customer_id") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
-    out = labels.join(sizes, "label").where(F.col("group_size") >= 2)
-    return out.select("customer_id", F.col("label").alias("group_id"), "group_size")
+                            .select("customer_id", F.concat(F.lit("p:"), F.col("phone")).alias("link"))))
+    members = stored(members.distinct())
+    first = members.groupBy("link").agg(F.min("customer_id").alias("first_id"))
+    groups = stored(connected_components(members.join(first, "link"), "customer_id", "first_id"))
+    sizes = groups.groupBy("component").agg(F.count("*").alias("group_size"))
+    return groups.join(sizes, "component").select(F.col("node").alias("customer_id"), F.col("component").alias("group_id"), "group_size")
 
 
 # Independent DuckDB statements of the customer analytics over the raw feeds.

@@ -37,7 +37,7 @@ def export_survivors(landed_customers: DataFrame) -> DataFrame:
     return rows.select(
         "workbook", "customer_id", "customer_name", "country", "segment", "region",
         clean_email("email").alias("email"), clean_phone("phone").alias("phone"),
-        strip_spaces("city").alias("city"), export_date("workbook").alias("export_date"),
+        "city", export_date("workbook").alias("export_date"),
     )
 
 
@@ -86,7 +86,7 @@ _EXPORT_SURVIVORS_CTE = """
 , export_rows AS (
     SELECT workbook, customer_id, customer_name, country, segment, region,
            replace(trim(email, ' '), '#ERROR!', '') AS email, regexp_replace(phone, '[^0-9]', '', 'g') AS phone,
-           trim(city, ' ') AS city, CAST(regexp_extract(workbook, '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE) AS export_date
+           city, CAST(regexp_extract(workbook, '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE) AS export_date
     FROM (
         SELECT *, row_number() OVER (PARTITION BY workbook, customer_id ORDER BY
             customer_name ASC NULLS LAST, email ASC NULLS LAST, phone ASC NULLS LAST,

@@ -96,7 +96,9 @@ def land_customers(raw: DataFrame) -> DataFrame:
 def land_products(raw: DataFrame) -> DataFrame:
     """Price list rows -> bronze_products_landing rows, price as double."""
     df = trim_columns(rename_columns(raw, PRODUCT_HEADERS), PRODUCT_TRIMMED)
-    return _ordered(df.withColumn("unit_price", plain_number("unit_price")), PRODUCT_COLUMNS)
+    if "unit_price" in df.columns:
+        df = df.withColumn("unit_price", plain_number("unit_price"))
+    return _ordered(df, PRODUCT_COLUMNS)
 
 
 def rejected_prices(raw: DataFrame) -> DataFrame:

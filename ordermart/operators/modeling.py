@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import money, money_total
-from ordermart.functions.joins import broadcast_if_small
+from ordermart.functions.storage import stored
 from ordermart.functions.ranking import count_strictly_before
 from ordermart.operators import with_mart_tables
 from ordermart.operators.reports import with_known_customers
@@ -54,7 +54,7 @@ def profit_outlier_lines(fact: DataFrame, products: DataFrame, threshold: float
     size check, so no sub-category's lines meet in one task."""
     lines = fact.select("order_id", "product_id", "profit").where(F.col("profit").isNotNull()).join(
         products.select("product_id", "sub_category"), "product_id")
-    stats = broadcast_if_small(lines.groupBy(F.col("sub_category").alias("_sub")).agg(
+    stats = stored(lines.groupBy(F.col("sub_category").alias("_sub")).agg(
         F.avg("profit").alias("_mean"), F.stddev_pop("profit").alias("_sd")))
     j = lines.join(stats, F.col("sub_category").eqNullSafe(F.col("_sub"))).where(F.col("_sd") > 0)
     z = (F.col("profit") - F.col("_mean")) / F.col("_sd")

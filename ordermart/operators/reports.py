@@ -22,9 +22,17 @@ def _year():
     return F.year("order_date").alias("year")
 
 
-def with_known_products(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Fact lines whose product_id is a key of the product dimension."""
-    return fact.join(products.select("product_id"), "product_id", "left_semi")
+def _key_totals(fact: DataFrame, *keys) -> DataFrame:
+    """Lines, loss-making lines and exact profit per key. Reports sum the
+    lines of each product or customer before they join a dimension, so one
+    with a large share of all lines reaches the join as a single row."""
+    return fact.groupBy(*keys).agg(
+        F.count("*").alias("lines"), F.count_if(F.col("profit") < 0).alias("loss_lines"), F.sum(money("profit")).alias("profit"))
+
+
+def _total() -> F.Column:
+    """Aggregate: ``money_total`` over sums of ``_key_totals``."""
+    return F.round(F.sum("profit"), 2).cast("double").alias("total_profit")
 
 
 def with_known_customers(fact: DataFrame, customers: DataFrame) -> DataFrame:
@@ -42,25 +50,23 @@ def profit_by_year(fact: DataFrame) -> DataFrame:
 def profit_by_year_category(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Total profit per order year and product category, over lines whose product is in the product
     dimension (category taken from it). Ordered by year, then category, NULLs first."""
-    known = fact.select("product_id", "order_date", "profit").join(products.select("product_id", "category"), "product_id")
-    return (known.groupBy(_year(), "category").agg(money_total("profit").alias("total_profit"))
+    return (_known_product_totals(fact, products).groupBy("year", "category").agg(_total())
             .orderBy(F.asc_nulls_first("year"), F.asc_nulls_first("category")))
 
 
 def profit_by_customer(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Customers ranked by total profit, highest first, over lines whose customer is in the customer
     dimension; every customer is returned."""
-    known = fact.select("customer_id", "profit").join(customers.select("customer_id", "customer_name"), "customer_id")
-    return (known.groupBy("customer_id", "customer_name").agg(money_total("profit").alias("total_profit"))
-            .orderBy(F.desc_nulls_last("total_profit")))
+    known = _key_totals(fact, "customer_id").join(customers.select("customer_id", "customer_name"), "customer_id")
+    return known.select("customer_id", "customer_name", F.round("profit", 2).cast("double").alias("total_profit")).orderBy(
+        F.desc_nulls_last("total_profit"))
 
 
 def profit_by_customer_year(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Total profit per known customer and order year, ordered by customer id, name and year."""
-    known = fact.select("customer_id", "order_date", "profit").join(
-        customers.select("customer_id", "customer_name"), "customer_id")
-    return (known.groupBy("customer_id", "customer_name", _year()).agg(money_total("profit").alias("total_profit"))
-            .orderBy(F.asc_nulls_first("customer_id"), F.asc_nulls_first("customer_name"), F.asc_nulls_first("year")))
+    known = _key_totals(fact, "customer_id", _year()).join(customers.select("customer_id", "customer_name"), "customer_id")
+    return known.select("customer_id", "customer_name", "year", F.round("profit", 2).cast("double").alias("total_profit")).orderBy(
+        F.asc_nulls_first("customer_id"), F.asc_nulls_first("customer_name"), F.asc_nulls_first("year"))
 
 
 def order_years(fact: DataFrame) -> DataFrame:
@@ -120,9 +126,9 @@ def monthly_profit_by_category(fact: DataFrame) -> DataFrame:
         F.count("*").alias("lines"), money_total("profit").alias("total_profit"))
 
 
-def _known_product_lines(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Fact lines of known products with the dimension's category columns."""
-    return fact.select("product_id", "order_date", "profit").join(
+def _known_product_totals(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Yearly totals of known products with the dimension's category columns."""
+    return _key_totals(fact, "product_id", _year()).join(
         products.select("product_id", "category", "sub_category"), "product_id")
 
 
@@ -130,11 +136,8 @@ def profit_rollup_year_category_subcategory(fact: DataFrame, products: DataFrame
     """Detail rows plus (year, category), (year) and grand-total subtotals in
     one ``rollup`` aggregation; ``level`` separates subtotal rows from NULL
     data groups."""
-    lines = _known_product_lines(fact, products)
-    return lines.rollup(_year(), "category", "sub_category").agg(
-        (F.lit(3) - F.bit_count(F.grouping_id())).cast("int").alias("level"),
-        money_total("profit").alias("total_profit"),
-    ).select("level", "year", "category", "sub_category", "total_profit")
+    return _known_product_totals(fact, products).rollup("year", "category", "sub_category").agg(
+        (F.lit(3) - F.bit_count(F.grouping_id())).cast("int").alias("level"), _total()).select("level", "year", "category", "sub_category", "total_profit")
 
 
 def profit_pivot_category_by_year(fact: DataFrame, products: DataFrame,
@@ -142,8 +145,7 @@ def profit_pivot_category_by_year(fact: DataFrame, products: DataFrame,
     """One row per year, one column per listed category. With the values
     given, the pivot is a single aggregation and needs no distinct pass."""
     categories = list(categories or DEFAULT_PIVOT_CATEGORIES)
-    lines = _known_product_lines(fact, products)
-    return lines.groupBy(_year()).pivot("category", categories).agg(money_total("profit"))
+    return _known_product_totals(fact, products).groupBy("year").pivot("category", categories).agg(_total())
 
 
 def ranked_totals(totals: DataFrame, partition: list[str], limit: int) -> DataFrame:
@@ -159,18 +161,17 @@ def ranked_totals(totals: DataFrame, partition: list[str], limit: int) -> DataFr
 def top_customers_per_year(fact: DataFrame, customers: DataFrame, limit: int = 10) -> DataFrame:
     """The ``limit`` most profitable known customers of each order year; ties share a rank, so more may
     be returned."""
-    known = fact.where(F.col("order_date").isNotNull()).select("customer_id", "order_date", "profit").join(
+    known = _key_totals(fact.where(F.col("order_date").isNotNull()), "customer_id", _year()).join(
         customers.select("customer_id", "customer_name"), "customer_id")
-    totals = known.groupBy(_year(), "customer_id", "customer_name").agg(money_total("profit").alias("total_profit"))
+    totals = known.withColumn("total_profit", F.round("profit", 2).cast("double"))
     return ranked_totals(totals, ["year"], limit).select(
         "year", "customer_id", "customer_name", "total_profit", F.col("rank").cast("int"))
 
 
 def top_products_per_category(fact: DataFrame, products: DataFrame, limit: int = 5) -> DataFrame:
     """The ``limit`` most profitable products of each dimension category; ties share a rank."""
-    known = fact.select("product_id", "profit").join(
-        products.select("product_id", "category", "product_name"), "product_id")
-    totals = known.groupBy("category", "product_id", "product_name").agg(money_total("profit").alias("total_profit"))
+    known = _key_totals(fact, "product_id").join(products.select("product_id", "category", "product_name"), "product_id")
+    totals = known.withColumn("total_profit", F.round("profit", 2).cast("double"))
     return ranked_totals(totals, ["category"], limit).select(
         "category", "product_id", "product_name", "total_profit", F.col("rank").cast("int"))
 
@@ -178,19 +179,15 @@ def top_products_per_category(fact: DataFrame, products: DataFrame, limit: int =
 def loss_making_subcategories_by_year(fact: DataFrame, products: DataFrame) -> DataFrame:
     """(year, category, sub-category) groups of known products whose total profit is negative, with
     their line and loss-line counts."""
-    lines = _known_product_lines(fact, products)
-    return lines.groupBy(_year(), "category", "sub_category").agg(
-        F.count("*").alias("lines"),
-        F.count_if(F.col("profit") < 0).alias("loss_lines"),
-        money_total("profit").alias("total_profit"),
-    ).where(F.col("total_profit") < 0)
+    return _known_product_totals(fact, products).groupBy("year", "category", "sub_category").agg(
+        F.sum("lines").alias("lines"), F.sum("loss_lines").alias("loss_lines"), _total()).where(F.col("total_profit") < 0)
 
 
 def year_over_year_category_profit(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Each category's yearly total beside the total of the year before,
     joined on year - 1 so a missing year gives NULL, not the last present."""
-    lines = _known_product_lines(fact.where(F.col("order_date").isNotNull()), products)
-    totals = lines.groupBy("category", _year()).agg(money_total("profit").alias("total_profit"))
+    dated = _known_product_totals(fact.where(F.col("order_date").isNotNull()), products)
+    totals = dated.groupBy("category", "year").agg(_total())
     prev = totals.select(
         F.col("category").alias("p_category"),
         (F.col("year") + 1).alias("p_year"),
@@ -207,8 +204,8 @@ def running_profit_by_customer(fact: DataFrame, customers: DataFrame) -> DataFra
     """Daily profit per known customer and its running total. The window is
     over one row per (customer, day), so a customer's partition is bounded
     by the number of calendar days, not by its line count."""
-    known = with_known_customers(fact.where(F.col("order_date").isNotNull()), customers)
-    days = known.groupBy("customer_id", "order_date").agg(F.sum(money("profit")).alias("day"))
+    days = fact.where(F.col("order_date").isNotNull()).groupBy("customer_id", "order_date").agg(F.sum(money("profit")).alias("day"))
+    days = days.join(customers.select("customer_id"), "customer_id", "left_semi")
     w = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(Window.unboundedPreceding, 0)
     return days.select(
         "customer_id", "order_date",

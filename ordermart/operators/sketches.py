@@ -1,16 +1,14 @@
 """Approximate and sampled reports with stated error bounds.
 
 These answer at a fixed memory cost per task: HyperLogLog++ for distinct
-counts, Greenwald-Khanna summaries for percentiles, Misra-Gries counters
-for frequent items, Bernoulli sampling for exploration.
+counts, Greenwald-Khanna summaries for percentiles, a frequent-items sketch
+for common products, Bernoulli sampling for exploration.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,51 +35,25 @@ def approx_profit_percentiles_by_subcategory(fact: DataFrame, products: DataFram
                       F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary with at most ``counters`` keys.
-    Batches are pre-counted with pandas, then merged into the summary by
-    the mergeable-summary rule (add, subtract the (k+1)-th count, drop
-    non-positive), so the error stays at most n / (k + 1)."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["product_id"].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"product_id": summary.index.astype(str), "n": summary.values.astype("int64")})
-
-    return run
-
-
-def frequent_products_sketch(fact: DataFrame, support: float = 0.01, error: float = 0.001) -> DataFrame:
-    """Products in more than ``support`` of all lines, with exact counts.
-
-    Pass 1 keeps ceil(1/error) Misra-Gries counters per partition; merged,
-    they undercount any product by at most error x N, so every product over
-    support x N has an estimate above (support - error) x N. Those few
-    candidates (at most 1 / (support - error)) are broadcast and counted
-    exactly in pass 2."""
+def frequent_products_sketch(fact: DataFrame, support: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Products in more than ``support`` of all lines with their estimated
+    line counts, from one frequent-items sketch of ``tracked`` entries. An
+    estimate is never too low and too high by at most 3.5 / ``tracked`` of
+    all lines, so no frequent product is missed."""
     items = fact.select("product_id").where(F.col("product_id").isNotNull() & (F.col("product_id") != ""))
-    n_lines = items.count()
-    if n_lines == 0:
-        return items.select("product_id", F.lit(0).cast("bigint").alias("est_lines")).limit(0)
-    counters = math.ceil(1 / error)
-    summaries = items.mapInPandas(_misra_gries(counters), "product_id string, n bigint")
-    merged = summaries.groupBy("product_id").agg(F.sum("n").alias("n"))
-    candidates = merged.where(F.col("n") > (support - error) * n_lines).select("product_id")
-    exact = items.join(F.broadcast(candidates), "product_id", "left_semi").groupBy("product_id").agg(
-        F.count("*").alias("est_lines"))
-    return exact.where(F.col("est_lines") > support * n_lines)
-
-
-def stratified_order_sample(fact: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each fact line kept independently with probability ``fraction``, so
-    every category (NULL included) is sampled at the same rate. The same
-    seed over the same input gives the same sample."""
-    return fact.sample(withReplacement=False, fraction=fraction, seed=seed)
+    top = F.call_function("approx_top_k", F.col("product_id"), F.lit(math.ceil(1 / support)), F.lit(tracked))
+    found = items.agg(F.count("*").alias("n"), top.alias("top")).select("n", F.explode("top").alias("t"))
+    return found.where(F.col("t.count") > support * F.col("n")).select(
+        F.col("t.item").alias("product_id"), F.col("t.count").alias("est_lines"))
+
+
+def sample_lines(order_lines: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Each order record kept independently with probability ``fraction``,
+    so every category is sampled at the same rate. The choice hashes the
+    seed with the record's file and place in it: one seed gives one sample,
+    whatever the partitioning, and the rest is dropped before any join."""
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return order_lines.where(F.pmod(place, F.lit(1 << 40)) < int(fraction * (1 << 40)))
 
 
 FREQUENT_PRODUCTS_SKETCH_SQL = with_mart_tables("""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermart.operators import landing, model
 from ordermart.sources.tables import FEED_TABLES, read_table
@@ -29,6 +30,18 @@ class MartFrames:
         """Feeds stored as Parquet tables named after them in ``folder``."""
         return cls(*(read_table(spark, folder, FEED_TABLES[f]) for f in ("orders", "customers", "products")))
 
+    def with_missing_columns(self) -> "MartFrames":
+        """The same frames with absent feed columns filled with NULL, so that
+        checks can go on after reporting them."""
+
+        def filled(df: DataFrame, headers: dict[str, str], columns: list[str]) -> DataFrame:
+            df = landing.rename_columns(df, headers)
+            return df.withColumns({c: F.lit(None).cast("string") for c in columns if c not in df.columns})
+
+        return MartFrames(filled(self.order_lines, landing.ORDER_HEADERS, landing.ORDER_COLUMNS),
+                          filled(self.customer_sheet, landing.CUSTOMER_HEADERS, landing.CUSTOMER_COLUMNS),
+                          filled(self.product_catalog, landing.PRODUCT_HEADERS, landing.PRODUCT_COLUMNS))
+
     @cached_property
     def landed_orders(self) -> DataFrame:
         return landing.land_orders(self.order_lines)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,17 @@ from ordermart.operators.model import SUMMARY_COLUMNS, profit_summary, type_orde
 LOAD_LOG_SCHEMA = "feed_file string, rows bigint, run string, committed_at timestamp"
 
 
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of a log folder, none if nothing was ever logged. Any other
+    failure is raised: taking it for an empty log would load files twice."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class FileLoadLog:
     """Durable record of which orders files a table has taken in."""
 
@@ -35,10 +47,7 @@ class FileLoadLog:
         return f"{self.location}/_loaded_files"
 
     def entries(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(f"{self.path}/*")
-        except Exception:
-            return self.spark.createDataFrame([], LOAD_LOG_SCHEMA)
+        return read_log(self.spark, f"{self.path}/*", LOAD_LOG_SCHEMA)
 
     def commit(self, loaded: DataFrame, run: str) -> None:
         """Record a run's files in the run's own log folder, so concurrent
@@ -98,11 +107,8 @@ def update_profit_summary(spark: SparkSession, orders: DataFrame, dim_customers:
     commits = mart.commit_history("fact_profit_summary")
     versions = commits.select(F.col("path").alias("version"))
     log_path = f"{mart.location}/_summary_files"
-    try:
-        logged = spark.read.schema("feed_file string, version string").parquet(f"{log_path}/*")
-        done = logged.join(versions, "version", "left_semi").select("feed_file")
-    except Exception:
-        done = spark.createDataFrame([], "feed_file string")
+    logged = read_log(spark, f"{log_path}/*", "feed_file string, version string")
+    done = logged.join(versions, "version", "left_semi").select("feed_file")
     new = orders.join(done, "feed_file", "left_anti")
     files = new.select("feed_file").distinct()
     typed = type_order_lines(land_orders(new))

@@ -10,7 +10,6 @@ restart from the same checkpoint lands every record exactly once.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import timedelta
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +24,13 @@ from ordermart.operators.model import type_order_lines
 from ordermart.operators.profiling import utc_date
 
 
-def read_order_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Orders files arriving in ``source`` as a stream, oldest file first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false").parquet(source))
+def read_order_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Orders files arriving in ``source`` as a stream, oldest file first;
+    a micro-batch takes all waiting files unless ``files_per_batch`` is set."""
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
 def start_landing(stream: DataFrame, table_path: str, checkpoint: str, drain: bool = True) -> StreamingQuery:
@@ -40,7 +42,7 @@ def start_landing(stream: DataFrame, table_path: str, checkpoint: str, drain: bo
 
 
 def stream_land_orders(spark: SparkSession, source: str, schema: StructType, table_path: str,
-                       checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                       checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Land all files available in ``source`` (resuming from ``checkpoint``)
     and return the landing table. Readers of ``table_path`` see only
     committed batches."""
@@ -64,9 +66,9 @@ def daily_profit_with_cutoff(stream: DataFrame, late_after_days: int = 30) -> Da
     )
 
 
-def _keep_first_within(window: timedelta, slack: timedelta):
+def _keep_first_within(window: int, slack: int):
     """State function over one hash bucket of row ids: keep a row iff no
-    kept row of the same id landed at most ``window`` before it.
+    kept row of the same id landed at most ``window`` microseconds before.
 
     The bucket's state holds the last kept time of each id that can still
     block a later row; rows arrive in landing order up to ``slack``, so an
@@ -77,25 +79,24 @@ def _keep_first_within(window: timedelta, slack: timedelta):
 
     def fn(key, batches: Iterator[pd.DataFrame], state):
         ids, times, seen = state.get if state.exists else ([], [], None)
-        prior = pd.Series(pd.to_datetime(list(times)), index=pd.Index(list(ids), dtype="object"), dtype="datetime64[ns]")
+        prior = pd.Series(list(times), index=pd.Index(list(ids), dtype="object"), dtype="int64")
         rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["landed_at", "feed_file"], kind="stable").reset_index(drop=True)
-        rid = rows["row_id"].astype("object")
-        ts = pd.to_datetime(rows["landed_at"])
+        rows = rows.sort_values(["_landed_us", "feed_file"], kind="stable").reset_index(drop=True)
+        rid, at = rows["row_id"].astype("object"), rows["_landed_us"]
         prev = rid.map(prior)
         repeated = rid.duplicated(keep=False).to_numpy()
-        keep = (prev.isna() | (ts - prev > window)).to_numpy() & ~repeated
+        keep = (prev.isna() | (at - prev > window)).to_numpy() & ~repeated
         for _, idx in rows.index[repeated].groupby(rid[repeated]).items():
             last = prev.iloc[idx[0]]
             for i in idx:
-                if pd.isna(last) or ts.iloc[i] - last > window:
+                if pd.isna(last) or at.iloc[i] - last > window:
                     keep[i] = True
-                    last = ts.iloc[i]
-        kept_last = ts[keep].groupby(rid[keep]).max()
+                    last = at.iloc[i]
+        kept_last = at[keep].groupby(rid[keep]).max()
         merged = pd.concat([prior[~prior.index.isin(kept_last.index)], kept_last])
-        latest = ts.max() if seen is None else max(pd.Timestamp(seen), ts.max())
+        latest = int(at.max()) if seen is None else max(seen, int(at.max()))
         live = merged[merged >= latest - slack - window]
-        state.update((list(live.index), [t.to_pydatetime() for t in live], pd.Timestamp(latest).to_pydatetime()))
+        state.update((list(live.index), [int(t) for t in live], latest))
         kept = rows[keep]
         if len(kept):
             yield kept
@@ -103,25 +104,24 @@ def _keep_first_within(window: timedelta, slack: timedelta):
     return fn
 
 
-def dedup_order_stream(stream: DataFrame, window_days: int = 90, slack_days: int = 1,
-                       buckets: int | None = None) -> DataFrame:
+def dedup_order_stream(stream: DataFrame, window_days: int = 90, slack_days: int = 1, buckets: int = 32) -> DataFrame:
     """Drop repeated and re-sent records: a record is kept iff no kept record
     with the same row_id landed at most ``window_days`` before it. Ids are
     remembered only while they can still block a later record, so state is
     bounded by the records of one window. State is kept per hash bucket of
-    row_id (``buckets``, default one per shuffle partition)."""
-    spark = stream.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = stream.withColumn("_bucket", F.pmod(F.xxhash64("row_id"), F.lit(buckets)))
-    fn = _keep_first_within(timedelta(days=window_days), timedelta(days=slack_days))
+    row_id; ``buckets`` must stay the same for the life of a checkpoint.
+    Landing times pass as microseconds, so no time zone touches them."""
+    day = 86_400_000_000
+    keyed = stream.withColumns({"_bucket": F.pmod(F.xxhash64("row_id"), F.lit(buckets)), "_landed_us": F.unix_micros("landed_at")})
+    keyed = keyed.drop("landed_at")
     out = keyed.groupBy("_bucket").applyInPandasWithState(
-        fn,
+        _keep_first_within(window_days * day, slack_days * day),
         outputStructType=keyed.schema,
-        stateStructType="row_ids array<bigint>, kept_at array<timestamp>, latest timestamp",
+        stateStructType="row_ids array<bigint>, kept_at array<bigint>, latest bigint",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    return out.drop("_bucket")
+    return out.withColumn("landed_at", F.timestamp_micros("_landed_us")).select(*stream.columns)
 
 
 def run_to_completion(query_df: DataFrame, checkpoint: str, on_batch) -> None:
@@ -133,7 +133,7 @@ def run_to_completion(query_df: DataFrame, checkpoint: str, on_batch) -> None:
 
 
 def stream_daily_profit(spark: SparkSession, source: str, schema: StructType, mart, checkpoint: str,
-                        late_after_days: int = 30, files_per_batch: int = 1) -> DataFrame:
+                        late_after_days: int = 30, files_per_batch: int | None = None) -> DataFrame:
     """Maintain table daily_profit_with_cutoff from the orders stream. Each
     micro-batch's complete aggregate replaces the stored version, keyed by
     batch, so a replayed batch writes the same table again."""
@@ -148,7 +148,7 @@ def stream_daily_profit(spark: SparkSession, source: str, schema: StructType, ma
 
 
 def stream_dedup_order_records(spark: SparkSession, source: str, schema: StructType, table_path: str,
-                               checkpoint: str, window_days: int = 90, files_per_batch: int = 1) -> DataFrame:
+                               checkpoint: str, window_days: int = 90, files_per_batch: int | None = None) -> DataFrame:
     """Write the de-duplicated orders stream to ``table_path`` and return it."""
     kept = dedup_order_stream(read_order_stream(spark, source, schema, files_per_batch), window_days)
     q = (kept.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")

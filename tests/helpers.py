@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-FEED_TABLES = ["order_lines", "order_json", "customer_sheet", "product_catalog"]
+FEED_TABLES = ["order_lines", "order_json", "customer_sheet", "product_catalog", "order_returns"]
 
 
 def _norm(v):

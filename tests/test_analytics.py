@@ -12,6 +12,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from ordermart.functions.ranking import count_strictly_before
+from ordermart import jobs
 from ordermart.operators import customers, modeling, sketches
 from ordermart.plans.frames import MartFrames
 
@@ -73,24 +74,19 @@ def test_frequent_products_exact_on_candidates(mart):
     assert all(c >= 0.009 * n and abs(c - exact[p]) <= 0.001 * n for p, c in got.items())
 
 
-def test_misra_gries_bounds_small_summary(spark):
-    # one hot value and many rare ones, with a tiny counter budget per partition
-    rows = [("hot",)] * 300 + [(f"p{i}",) for i in range(700)]
-    df = spark.createDataFrame(rows, "product_id string").repartition(4)
-    out = df.mapInPandas(sketches._misra_gries(9), "product_id string, n bigint").groupBy("product_id").agg(
-        F.sum("n").alias("n")).collect()
-    est = {r.product_id: r.n for r in out}
-    assert 300 - 1000 / 10 <= est["hot"] <= 300
-
-
-def test_stratified_sample_size_and_repeatability(mart):
-    a = sketches.stratified_order_sample(mart.fact, 0.05, seed=5)
-    b = sketches.stratified_order_sample(mart.fact, 0.05, seed=5)
-    assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
-    sizes = {r.category: r.n for r in mart.fact.groupBy("category").agg(F.count("*").alias("n")).collect()}
-    got = {r.category: r.n for r in a.groupBy("category").agg(F.count("*").alias("n")).collect()}
-    for cat, n in sizes.items():
-        assert abs(got.get(cat, 0) - n * 0.05) <= 4 * math.sqrt(n * 0.05) + 2
+def test_sample_size_and_repeatability(spark, small_dir):
+    lines = spark.read.parquet(f"{small_dir}/order_lines.parquet")
+    shuffles = spark.conf.get("spark.sql.shuffle.partitions")
+    a = sorted(map(tuple, jobs.stratified_order_sample(spark, small_dir, 0.05, seed=5).collect()), key=repr)
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        b = sorted(map(tuple, jobs.stratified_order_sample(spark, small_dir, 0.05, seed=5).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffles)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert a == b and a
+    assert abs(sketches.sample_lines(lines, 0.05, 5).count() - 0.05 * lines.count()) <= 4 * math.sqrt(0.05 * lines.count()) + 2
 
 
 def test_loss_classifier_auc(mart):
@@ -180,10 +176,8 @@ def test_basket_pairs_with_large_orders_match_brute_force(spark):
         for a, b in combinations(sorted(prods), 2):
             counts[(a, b)] += 1
     expected = {k: v for k, v in counts.items() if v >= 3}
-    for large in (5, 10_000):
-        got = {(r.product_a, r.product_b): r.orders_together
-               for r in customers.basket_product_pairs(fact, 3, large_order=large).collect()}
-        assert got == expected
+    got = {(r.product_a, r.product_b): r.orders_together for r in customers.basket_product_pairs(fact, 3).collect()}
+    assert got == expected
 
 
 def test_kmeans_segments_reduce_within_cluster_spread(mart):

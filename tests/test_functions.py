@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import contextlib
 import datetime as dt
-import io
 
 import pytest
 from pyspark.sql import functions as F
@@ -120,15 +118,7 @@ def test_strict_typing_fails_on_malformed_dates(spark):
         type_order_lines(orders, on_error="ignore")
 
 
-def test_broadcast_only_small_derived_tables(spark):
-    from ordermart.functions.joins import broadcast_if_small
-
-    big = spark.range(50).withColumn("k", F.col("id") % 5)
-    small = broadcast_if_small(big.groupBy("k").count(), max_rows=10)
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        big.join(small, "k").explain()
-    assert "BroadcastHashJoin" in out.getvalue()
-    kept = broadcast_if_small(big.groupBy("id").count(), max_rows=10)
-    assert kept.count() == 50
-    assert sorted(r.id for r in big.join(kept, "id").select("id").collect()) == list(range(50))
+def test_number_text_must_end_with_the_number(spark):
+    df = spark.createDataFrame([("12.5\n",), ("12.5",), ("3/4/2016\n",)], "t string")
+    assert [r[0] for r in df.select(plain_number("t")).collect()] == [None, 12.5, None]
+    assert df.where(day_first_date("t").isNotNull()).count() == 0

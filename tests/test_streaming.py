@@ -101,3 +101,29 @@ def test_dedup_resumes_from_checkpoint(spark, arrivals, scratch):
             expected.append(tuple(r))
             last[r.row_id] = r.landed_at
     assert Counter(map(tuple, out.collect())) == Counter(expected)
+
+
+def test_dedup_restarts_under_other_settings(spark, arrivals, scratch):
+    """Another partition count and a session time zone with clock changes alter nothing."""
+    source, orders = arrivals
+    table, ckpt = os.path.join(scratch, "t"), os.path.join(scratch, "c")
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone")}
+    kept = streams.dedup_order_stream(streams.read_order_stream(spark, source, orders.schema, 1), 90)
+    q = (kept.writeStream.format("parquet").option("checkpointLocation", ckpt).outputMode("append")
+         .trigger(processingTime="0 seconds").start(table))
+    _wait_for_batch(q, 1)
+    q.stop()
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        out = streams.stream_dedup_order_records(spark, source, orders.schema, table, ckpt, window_days=90)
+        got = Counter(map(tuple, out.select("row_id", F.unix_micros("landed_at")).collect()))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    last, expected = {}, Counter()
+    for r in orders.select("row_id", F.unix_micros("landed_at").alias("at")).orderBy("at", "feed_file").collect():
+        if r.row_id not in last or r.at - last[r.row_id] > 90 * 86_400_000_000:
+            expected[r.row_id, r.at] += 1
+            last[r.row_id] = r.at
+    assert got == expected
