@@ -68,3 +68,14 @@ def test_returns_of_a_resent_notice_count_once(spark):
     df = spark.createDataFrame(rows, "return_id long, row_id long, refund double, feed_file string, landed_at long")
     got = {r.row_id: (r.notices, float(r.refunds)) for r in refunds_per_line(df.select("*", F.lit("Return").alias("kind"))).collect()}
     assert got == {10: (2, 5.0), None: (1, 1.01)}
+
+
+def test_only_whole_json_objects_land(spark):
+    from ordermart.sources.json_orders import land_order_json
+
+    # Damaged on purpose, but for the first.
+    bodies = ['{"Row ID": 1}', '{"Row ID": 2} junk', '{"Row ID": 3}{"Row ID": 4}', '{"Row ID": 5}}', '{"Row ID": 6}, {"Row ID": 7}', "[1]", "{"]
+    records = spark.createDataFrame([("f.json", i, b) for i, b in enumerate(bodies)], "feed_file string, record_no long, body string")
+    landed, quarantined = land_order_json(records)
+    assert [r.row_id for r in landed.collect()] == [1]
+    assert quarantined.count() == len(bodies) - 1
