@@ -6,6 +6,7 @@ location from the session (see ``ordermart.plans.mart``)."""
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +24,12 @@ from ordermart.operators import (
     sketches,
 )
 from ordermart.plans import exports
-from ordermart.plans.frames import MartFrames
-from ordermart.plans.mart import Mart, refresh_mart
+from ordermart.functions.storage import stored
+from ordermart.plans.frames import MartFrames, StoredFrames
+from ordermart.plans.incremental import add_json_delivery
+from ordermart.plans.mart import Mart, audit_mart, refresh_mart
 from ordermart.sources import json_orders
-from ordermart.sources.tables import parquet_feeds, read_table
+from ordermart.sources.tables import file_feeds, parquet_feeds, read_table
 
 log = logging.getLogger(__name__)
 
@@ -182,6 +185,37 @@ def refresh_sales_mart(spark: SparkSession, folder: str, location: str | None =
     return refresh_mart(spark, parquet_feeds(folder), mart).select("table", "n")
 
 
+def refresh_mart_from_files(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Rebuild all eight tables from the raw files in the folders ``orders``
+    (JSON), ``customers`` (workbooks) and ``products`` (CSV) of ``folder``."""
+    feeds = file_feeds(f"{folder}/orders", f"{folder}/customers", f"{folder}/products")
+    return refresh_mart(spark, feeds, _mart(spark, location)).select("table", "n")
+
+
+def add_json_delivery_to_mart(spark: SparkSession, folder: str, location: str) -> DataFrame:
+    """Load the raw records of table ``order_json`` into the mart at
+    ``location``; returns its profit summary afterwards."""
+    return add_json_delivery(read_table(spark, folder, "order_json"), Mart(spark, location))
+
+
+def audit_stored_mart(spark: SparkSession, folder: str, location: str) -> DataFrame:
+    """Find tables of the mart at ``location`` that differ from what the feeds in ``folder`` give now."""
+    return audit_mart(parquet_feeds(folder), Mart(spark, location))
+
+
+def quarantine_order_lines(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Split the landed orders into tables silver_orders_clean and
+    silver_orders_rejected; returns the rejected lines with their problems."""
+    m = _frames(spark, folder)
+    mart = _mart(spark, location)
+    # As stored tables the keys don't stop Spark from splitting a frequent one.
+    keys = [stored(m.dim_customers.select("customer_id")), stored(m.dim_products.select("product_id"))]
+    judged = stored(quality.order_line_problems(m.landed_orders, *keys))
+    mart.write("silver_orders_clean", judged.where("problems = ''").drop("problems"))
+    rejected = mart.write("silver_orders_rejected", judged.where("problems <> ''"))
+    return mart.read(rejected).select("feed_file", "row_id", "problems")
+
+
 def landed_row_counts(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Land the three feeds and count each stored landing table."""
     mart = _mart(spark, location)
@@ -433,6 +467,11 @@ def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     return history.scd2_history(_frames(spark, folder).landed_customers)
 
 
+def profit_by_segment_at_order_time(spark: SparkSession, folder: str) -> DataFrame:
+    m = _frames(spark, folder)
+    return history.profit_by_segment_at_order_time(m.fact, history.scd2_history(m.landed_customers))
+
+
 def write_fact_partitioned_by_month(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     return exports.write_fact_partitioned_by_month(_frames(spark, folder).fact, _mart(spark, location))
 
@@ -441,7 +480,7 @@ STANDARD_REPORTS = ["profit_by_year", "profit_by_year_category", "profit_by_cust
                     "order_years"]
 
 
-def standard_reports(m: MartFrames) -> dict[str, DataFrame]:
+def standard_reports(m: MartFrames | StoredFrames) -> dict[str, DataFrame]:
     return {
         "profit_by_year": reports.profit_by_year(m.fact),
         "profit_by_year_category": reports.profit_by_year_category(m.fact, m.dim_products),
@@ -451,6 +490,16 @@ def standard_reports(m: MartFrames) -> dict[str, DataFrame]:
     }
 
 
+def reports_from_stored_mart(spark: SparkSession, location: str) -> DataFrame:
+    """The five standard reports over the mart at ``location``, one below the
+    other; columns that a report lacks are NULL. No feed is read."""
+    found = standard_reports(StoredFrames(Mart(spark, location)))
+    columns = {"year": "int", "category": "string", "customer_id": "string", "customer_name": "string", "total_profit": "double"}
+    rows = [df.select(F.lit(name).alias("report"), *[
+        F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c) for c, t in columns.items()]) for name, df in found.items()]
+    return reduce(DataFrame.union, rows)
+
+
 def export_report_files(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Export the five standard reports as CSV into a new export folder of
     the mart (``report_exports/<version>/<report>``)."""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.functions import clean_email, clean_phone, strip_spaces
+from ordermart.functions import clean_email, clean_phone, money, strip_spaces
 from ordermart.operators import with_mart_tables
 from ordermart.operators.model import CUSTOMER_SURVIVOR_ORDER, dedup_by_key, filter_key_present
 
@@ -81,6 +81,31 @@ def scd2_history(landed_customers: DataFrame) -> DataFrame:
              *HISTORY_TRACKED)
 
 
+def profit_by_segment_at_order_time(fact: DataFrame, history: DataFrame) -> DataFrame:
+    """Lines and profit per order year and the segment the customer had when ordering.
+
+    ``history`` holds the versions of ``scd2_history``. A line takes the
+    version valid on its order date, or the first one if it is older than
+    that. ``moved_lines`` counts lines whose customer is in another segment
+    today. Lines are summed per customer and day before they meet the
+    versions, so a customer with a large share of them is no hot key."""
+    days = fact.where(F.col("order_date").isNotNull()).groupBy("customer_id", "order_date").agg(
+        F.count("*").alias("lines"), F.sum(money("profit")).alias("profit"))
+    # A customer has at most one version for each export. Of versions that
+    # start on one day, all but the last end on it and sort before it.
+    end = F.coalesce("valid_to", F.lit("9999-12-31").cast("date"))
+    versions = history.groupBy("customer_id").agg(
+        F.sort_array(F.collect_list(F.struct("valid_from", end.alias("end"), "segment"))).alias("versions"))
+    begun = F.filter("versions", lambda v: v["valid_from"] <= F.col("order_date"))
+    then = F.coalesce(F.try_element_at(begun, F.lit(-1)), F.element_at("versions", 1))["segment"]
+    now = F.element_at("versions", -1)["segment"]
+    placed = days.join(versions, "customer_id").select(
+        F.year("order_date").alias("year"), then.alias("segment"), "lines", "profit", F.when(~then.eqNullSafe(now), F.col("lines")).alias("moved"))
+    return placed.groupBy("year", "segment").agg(
+        F.sum("lines").alias("lines"), F.coalesce(F.sum("moved"), F.lit(0)).alias("moved_lines"),
+        F.round(F.sum("profit"), 2).cast("double").alias("total_profit"))
+
+
 # Independent DuckDB statements over the raw customer_sheet table.
 _EXPORT_SURVIVORS_CTE = """
 , export_rows AS (
@@ -105,7 +130,7 @@ SELECT customer_id, customer_name, country, segment, region, email, phone, workb
 ) WHERE r = 1
 """)
 
-CUSTOMER_HISTORY_SCD2_SQL = with_mart_tables(_EXPORT_SURVIVORS_CTE + """
+_HISTORY_CTE = _EXPORT_SURVIVORS_CTE + """
 , flagged AS (
     SELECT *, row_number() OVER w = 1
               OR (lag(customer_name) OVER w IS DISTINCT FROM customer_name)
@@ -114,10 +139,27 @@ CUSTOMER_HISTORY_SCD2_SQL = with_mart_tables(_EXPORT_SURVIVORS_CTE + """
               OR (lag(city) OVER w IS DISTINCT FROM city)
               OR (lag(segment) OVER w IS DISTINCT FROM segment) AS is_new
     FROM export_rows WINDOW w AS (PARTITION BY customer_id ORDER BY export_date, workbook)
+),
+history AS (
+    SELECT customer_id, export_date AS valid_from,
+           lead(export_date) OVER (PARTITION BY customer_id ORDER BY export_date) AS valid_to,
+           lead(export_date) OVER (PARTITION BY customer_id ORDER BY export_date) IS NULL AS is_current,
+           customer_name, email, phone, city, segment
+    FROM flagged WHERE is_new
 )
-SELECT customer_id, export_date AS valid_from,
-       lead(export_date) OVER (PARTITION BY customer_id ORDER BY export_date) AS valid_to,
-       lead(export_date) OVER (PARTITION BY customer_id ORDER BY export_date) IS NULL AS is_current,
-       customer_name, email, phone, city, segment
-FROM flagged WHERE is_new
+"""
+
+CUSTOMER_HISTORY_SCD2_SQL = with_mart_tables(_HISTORY_CTE + "SELECT * FROM history")
+
+PROFIT_BY_SEGMENT_AT_ORDER_TIME_SQL = with_mart_tables(_HISTORY_CTE + """
+SELECT CAST(year(order_date) AS INTEGER) AS year, h.segment, count(*) AS lines,
+       count(*) FILTER (h.segment IS DISTINCT FROM c.segment) AS moved_lines,
+       round(sum(profit::DECIMAL(28,2)), 2)::DOUBLE AS total_profit
+FROM fact_orders f
+JOIN (SELECT *, valid_from = min(valid_from) OVER (PARTITION BY customer_id) AS is_first FROM history) h
+  ON f.customer_id = h.customer_id AND (f.order_date >= h.valid_from OR h.is_first)
+     AND (f.order_date < h.valid_to OR h.valid_to IS NULL)
+JOIN (SELECT * FROM history WHERE is_current) c ON f.customer_id = c.customer_id
+WHERE order_date IS NOT NULL
+GROUP BY ALL
 """)

@@ -95,7 +95,7 @@ class StoredFrames:
         def table(name: str) -> DataFrame:
             if name not in commits:
                 raise KeyError(f"table {name} has no committed version in {mart.location}")
-            return mart.read_path(commits[name].path)
+            return mart.read(commits[name])
 
         self.landed_orders = table("bronze_orders_landing")
         self.landed_customers = table("bronze_customers_landing")

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from ordermart.functions import money
 from ordermart.operators.landing import land_orders
 from ordermart.operators.model import SUMMARY_COLUMNS, profit_summary, type_order_lines, fact_orders
+from ordermart.plans.mart import Commit, Mart
+from ordermart.sources.json_orders import land_order_json
 
 LOAD_LOG_SCHEMA = "feed_file string, rows bigint, run string, committed_at timestamp"
 
@@ -123,6 +125,59 @@ def update_profit_summary(spark: SparkSession, orders: DataFrame, dim_customers:
     return mart.table("fact_profit_summary")
 
 
+def _parts_after(upstream: Commit, derived: Commit) -> list[str]:
+    """Folders of ``upstream`` that came after ``derived`` was last built
+    from it. Fingerprints name the folder that was the newest by then."""
+    sources = {source.partition("@")[2] for source in derived.fingerprint.split("|")}
+    used = [i for i, part in enumerate(upstream.parts) if part in sources]
+    if not used:
+        raise ValueError(f"{derived.table} was not built from the stored {upstream.table}; run a full refresh")
+    return upstream.parts[used[-1] + 1:]
+
+
+def add_json_delivery(records: DataFrame, mart: Mart) -> DataFrame:
+    """Load raw JSON order records (feed_file, record_no, body) into a
+    refreshed mart; returns the profit summary afterwards.
+
+    Files loaded before are left out. Readable records are added to
+    bronze_orders_landing, others to bronze_order_json_quarantine. Then the
+    fact takes in the landed lines it lacks, and the summary the fact lines
+    it lacks; nothing older is read or written again but the summary itself.
+    Each step sees from the commits what is still to do, so a load that
+    stopped anywhere is finished by the next one. Run one load at a time."""
+    spark = mart.spark
+    landing = mart.current("bronze_orders_landing")
+    log_path = f"{mart.location}/_delivered_files"
+    logged = read_log(spark, f"{log_path}/*", "feed_file string, version string")
+    new = records.join(logged.where(F.col("version").isin(landing.parts)), "feed_file", "left_anti")
+    if not new.isEmpty():
+        landed, unreadable = land_order_json(new)
+        held = mart.latest_commits().get("bronze_order_json_quarantine")
+        if held:
+            unreadable = unreadable.join(mart.read(held), ["feed_file", "record_no"], "left_anti")
+        mart.write("bronze_order_json_quarantine", unreadable, add_to=held)
+        version = mart.next_version_path("bronze_orders_landing")
+        new.select("feed_file").distinct().select("feed_file", F.lit(version).alias("version")).write.mode("errorifexists").parquet(
+            f"{log_path}/{version.rsplit('/', 1)[-1]}")
+        landed = landed.withColumn("landed_at", F.current_timestamp())
+        columns = [F.col(f.name).cast(f.dataType) for f in mart.read(landing).schema]
+        landing = mart.write("bronze_orders_landing", landed.select(*columns), "delivery", path=version, add_to=landing)
+
+    fact = mart.current("fact_orders")
+    lines = _parts_after(landing, fact)
+    if lines:
+        dimensions = [mart.table(t) for t in ("dim_customers", "dim_customers_contact", "dim_products_details")]
+        added = fact_orders(type_order_lines(spark.read.format(mart.format).load(lines)), *dimensions)
+        fact = mart.write("fact_orders", added, f"fact_orders|bronze_orders_landing@{landing.path}", add_to=fact)
+
+    summary = mart.current("fact_profit_summary")
+    lines = _parts_after(fact, summary)
+    if lines:
+        delta = profit_summary(spark.read.format(mart.format).load(lines))
+        mart.write("fact_profit_summary", merge_summaries(mart.read(summary), delta), f"fact_profit_summary|fact_orders@{fact.path}")
+    return mart.table("fact_profit_summary")
+
+
 def unseen_files(spark: SparkSession, folder: str, location: str, pattern: str = "*") -> list[str]:
     """Paths of files in ``folder`` (matching ``pattern``) whose names are not
     yet in the load log at ``location``. Only the folder listing and the

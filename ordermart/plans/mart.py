@@ -5,7 +5,7 @@ becomes visible only when a record naming it is added to the commit log
 (``_commits``): one small JSON file per commit, written under a hidden
 temporary name and renamed into place. A stopped job therefore never exposes a partly written table:
 readers follow the log, and an uncommitted version folder is simply never
-referenced. Tables are also registered in the session catalog under the
+referenced. Tables are also registered as views in the session catalog under the
 mart's schema so SQL users can query them by name.
 
 The default location is the shared folder the session names in
@@ -20,12 +20,15 @@ import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.functions.storage import stored
 from ordermart.operators import landing, model
+from ordermart.operators.quality import compare_tables
 from ordermart.sources.tables import Feed, file_digest, require_feeds
 
 # The eight mart tables in build order, each with the tables or feeds it reads.
@@ -52,10 +55,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 @dataclass
 class Commit:
+    """A table version: the rows in ``path`` and in the ``earlier`` folders it adds to."""
+
     table: str
     path: str
     fingerprint: str
     n: int
+    earlier: tuple[str, ...] = ()
+
+    @property
+    def parts(self) -> list[str]:
+        return [*self.earlier, self.path]
 
 
 class Mart:
@@ -130,7 +140,7 @@ class Mart:
         """Latest committed version of each table."""
         latest: dict[str, Commit] = {}
         for r in self._records():
-            latest[r["table"]] = Commit(r["table"], r["path"], r["fingerprint"], r["n"])
+            latest[r["table"]] = Commit(r["table"], r["path"], r["fingerprint"], r["n"], tuple(r.get("earlier", ())))
         return latest
 
     def next_version_path(self, name: str) -> str:
@@ -142,28 +152,28 @@ class Mart:
         """Every committed version of table ``name`` (table, path, fingerprint, n)."""
         return self._log().where(F.col("table") == name)
 
-    def write(self, name: str, df: DataFrame, fingerprint: str = "",
-              partition_by: list[str] | None = None, path: str | None = None) -> Commit:
+    def write(self, name: str, df: DataFrame, fingerprint: str = "", partition_by: list[str] | None = None,
+              path: str | None = None, add_to: Commit | None = None) -> Commit:
         """Store ``df`` as a new version of table ``name`` and commit it,
-        replacing the earlier version for every reader."""
+        replacing the earlier version for every reader. With ``add_to`` the
+        new version also keeps that version's rows, where they are."""
         path = path or self.next_version_path(name)
         writer = df.write.format(self.format).mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        n = self.spark.read.format(self.format).load(path).count()
-        commit = Commit(name, path, fingerprint, n)
-        self._append_record({"table": name, "path": path, "fingerprint": fingerprint, "n": n,
-                             "committed_at": time.time()})
-        self.register(name, path)
+        n = self.read_path(path).count() + (add_to.n if add_to else 0)
+        commit = Commit(name, path, fingerprint, n, tuple(add_to.parts) if add_to else ())
+        self._append_record({**asdict(commit), "committed_at": time.time()})
+        self.register(commit)
         return commit
 
-    def register(self, name: str, path: str) -> None:
-        """Point the catalog table ``schema.name`` at a committed version."""
+    def register(self, commit: Commit) -> None:
+        """Point the catalog view ``schema.table`` at a committed version.
+        Replacing the view leaves no moment without it."""
         self.create_schema()
-        qualified = f"`{self.schema}`.`{name}`"
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.catalog.createTable(f"{self.schema}.{name}", path=path, source=self.format)
+        parts = " UNION ALL ".join(f"SELECT * FROM {self.format}.`{p}`" for p in commit.parts)
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{self.schema}`.`{commit.table}` AS {parts}")
 
     def inspect(self, name: str, count_only: bool = False) -> DataFrame:
         """A stored table through SQL on the catalog: all rows, or one row
@@ -176,12 +186,20 @@ class Mart:
     def read_path(self, path: str) -> DataFrame:
         return self.spark.read.format(self.format).load(path)
 
-    def table(self, name: str) -> DataFrame:
-        """Read the latest committed version of a table."""
+    def current(self, name: str) -> Commit:
+        """The latest committed version of a table; fails naming a table that has none."""
         commit = self.latest_commits().get(name)
         if commit is None:
             raise KeyError(f"table {name} has no committed version in {self.location}")
-        return self.spark.read.format(self.format).load(commit.path)
+        return commit
+
+    def read(self, commit: Commit) -> DataFrame:
+        """All rows of a committed version."""
+        return self.spark.read.format(self.format).load(commit.parts)
+
+    def table(self, name: str) -> DataFrame:
+        """Read the latest committed version of a table."""
+        return self.read(self.current(name))
 
 
 def build_table(name: str, inputs: dict[str, DataFrame]) -> DataFrame:
@@ -246,8 +264,8 @@ def refresh_mart(
     paths: dict[str, str] = {}
     results: dict[str, tuple[int, bool]] = {}
 
-    def digest(key: str) -> None:
-        fingerprints[key] = f"{key}={file_digest(spark, raw[key])}"
+    def digest(name: str) -> None:
+        fingerprints[f"feed:{name}"] = f"feed:{name}={file_digest(spark, feeds[name].path)}"
 
     def build(table: str) -> None:
         deps = deps_of[table]
@@ -255,7 +273,7 @@ def refresh_mart(
         prior = committed.get(table)
         if prior is not None and prior.fingerprint == fingerprint:
             commit, rebuilt = prior, False
-            mart.register(table, prior.path)
+            mart.register(prior)
         else:
             inputs = {d: raw[d] if d.startswith("feed:") else mart.read_path(paths[d]) for d in deps}
             commit, rebuilt = mart.write(table, build_table(table, inputs), fingerprint), True
@@ -267,14 +285,28 @@ def refresh_mart(
 
     if parallel:
         with ThreadPoolExecutor(max_workers=4) as pool:
-            list(pool.map(digest, sorted(raw)))
+            list(pool.map(digest, sorted(feeds)))
             for level in build_levels(MART_TABLES):
                 # list() re-raises the first failure of the level
                 list(pool.map(build, level))
     else:
-        for key in sorted(raw):
-            digest(key)
+        for name in sorted(feeds):
+            digest(name)
         for table, _ in MART_TABLES:
             build(table)
     rows = [(table, *results[table]) for table, _ in MART_TABLES]
     return spark.createDataFrame(rows, "table string, n bigint, rebuilt boolean")
+
+
+def audit_mart(feeds: dict[str, Feed], mart: Mart) -> DataFrame:
+    """Compare each stored table with what a refresh from ``feeds`` would
+    store now; one row per table (see ``quality.compare_tables``). The mart
+    is only read; dimensions and fact are built once, in the checkpoint folder."""
+    require_feeds(mart.spark, feeds)
+    tables = {f"feed:{name}": feed.read(mart.spark) for name, feed in feeds.items()}
+    found = []
+    for name, inputs in MART_TABLES:
+        fresh = build_table(name, {i: tables[i] for i in inputs})
+        tables[name] = fresh if name in LANDING_TABLES else stored(fresh)
+        found.append(compare_tables(name, mart.table(name), tables[name]))
+    return reduce(DataFrame.unionByName, found)

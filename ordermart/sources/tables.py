@@ -46,7 +46,7 @@ class Feed:
             if self.format == "price_list_csv":
                 return files.read_price_lists(spark, self.path)
             if self.format == "json":
-                return files.read_order_json(spark, self.path)
+                return files.read_order_json(spark, self.path, files.ORDER_FILE_SCHEMA)
             return spark.read.format(self.format).options(**self.options).load(self.path)
         except AnalysisException as e:
             if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
@@ -69,6 +69,13 @@ def parquet_feeds(folder: str) -> dict[str, Feed]:
     return {name: Feed(name, table_path(folder, t)) for name, t in FEED_TABLES.items()}
 
 
+def file_feeds(orders: str, customers: str, products: str) -> dict[str, Feed]:
+    """The three feeds as raw files: orders as JSON, customers as workbooks,
+    products as CSV price lists. Each path is a file, a folder or a glob."""
+    return {ORDERS: Feed(ORDERS, orders, "json"), CUSTOMERS: Feed(CUSTOMERS, customers, "workbook"),
+            PRODUCTS: Feed(PRODUCTS, products, "price_list_csv")}
+
+
 def path_has_files(spark: SparkSession, path: str) -> bool:
     """True iff ``path`` is an existing file, or a folder or glob matching at
     least one file. Lists files only; reads no data."""
@@ -100,13 +107,10 @@ def require_feeds(spark: SparkSession, feeds: dict[str, Feed]) -> None:
             raise FeedMissingError(feed.name, feed.path)
 
 
-def file_digest(spark: SparkSession, df: DataFrame) -> str:
-    """Order-independent fingerprint of the files behind ``df`` (path, size,
-    modification time), computed by a listing job on the executors."""
-    files = df.inputFiles()
-    if not files:
-        return f"plan:{df.semanticHash()}"
-    listing = spark.read.format("binaryFile").load(files).select("path", "length", "modificationTime")
+def file_digest(spark: SparkSession, path: str) -> str:
+    """Order-independent fingerprint of the files at ``path`` (name, size,
+    modification time), from a listing on the executors; no content is read."""
+    listing = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
     row = listing.agg(
         F.count("*").alias("n"),
         F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h"),
