@@ -18,11 +18,15 @@ from ordermart.functions.graph import connected_components
 from ordermart.functions.ranking import attach_ranks, count_strictly_before, ranked_histogram
 from ordermart.functions.storage import stored
 from ordermart.operators import with_mart_tables
-from ordermart.operators.reports import with_known_customers
+from ordermart.operators.reports import key_totals, total_of_keys, with_known_customers
 
 
-def _known_dated(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    return with_known_customers(fact.where(F.col("order_date").isNotNull()), customers)
+def _known_periods(fact: DataFrame, customers: DataFrame, period: F.Column) -> DataFrame:
+    """(customer_id, period) once for each period in which a known customer
+    ordered. Repeats go before the join, so a customer with a large share of
+    all lines reaches it with a row per period."""
+    dated = fact.where(F.col("order_date").isNotNull())
+    return with_known_customers(dated.select("customer_id", period).distinct(), customers)
 
 
 def order_totals(fact: DataFrame) -> DataFrame:
@@ -44,8 +48,7 @@ def order_totals(fact: DataFrame) -> DataFrame:
 def customer_lifetime_summary(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Per known customer: first and last order date, distinct orders, lines, quantity, sales and
     profit."""
-    known = with_known_customers(fact, customers)
-    return known.groupBy("customer_id").agg(
+    per = fact.groupBy("customer_id").agg(
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("last_order"),
         F.count_distinct("order_id").alias("orders"),
@@ -54,12 +57,13 @@ def customer_lifetime_summary(fact: DataFrame, customers: DataFrame) -> DataFram
         money_total("price").alias("total_price"),
         money_total("profit").alias("total_profit"),
     )
+    return with_known_customers(per, customers)
 
 
 def repeat_purchase_gaps(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Purchase days and the gaps between consecutive ones per customer; the
     window runs over distinct (customer, day) rows."""
-    days = _known_dated(fact, customers).select("customer_id", "order_date").distinct()
+    days = _known_periods(fact, customers, F.col("order_date"))
     w = Window.partitionBy("customer_id").orderBy("order_date")
     gaps = days.withColumn("gap", F.datediff("order_date", F.lag("order_date").over(w)))
     return gaps.groupBy("customer_id").agg(
@@ -73,7 +77,8 @@ def first_year_cohort_retention(fact: DataFrame, customers: DataFrame) -> DataFr
     """Cohorts by year of first order and the share active in each later
     year up to the last year present. The year grid is generated per cohort
     (a handful of rows), never by pairing customers."""
-    active = _known_dated(fact, customers).select("customer_id", F.year("order_date").alias("year")).distinct()
+    # A row per customer and year, stored once and read three times.
+    active = stored(_known_periods(fact, customers, F.year("order_date").alias("year")))
     first = active.groupBy("customer_id").agg(F.min("year").alias("cohort_year"))
     cohorts = first.groupBy("cohort_year").agg(F.count("*").alias("cohort_size"))
     last_year = active.agg(F.max("year")).first()[0]
@@ -91,19 +96,19 @@ def first_year_cohort_retention(fact: DataFrame, customers: DataFrame) -> DataFr
 def rfm_scores(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Recency, frequency and monetary scores 1-5 by the share of customers
     strictly better placed; ties share a score."""
-    known = _known_dated(fact, customers)
-    per = known.groupBy("customer_id").agg(
+    per = fact.where(F.col("order_date").isNotNull()).groupBy("customer_id").agg(
         F.max("order_date").alias("last"),
         F.count_distinct("order_id").alias("frequency"),
         F.coalesce(money_total("price"), F.lit(0.0)).alias("monetary"),
     )
+    # One row per customer, stored once and read by all three rankings.
+    per = stored(with_known_customers(per, customers))
     stats = per.agg(F.max("last").alias("latest"), F.count("*").alias("n")).first()
     if stats["n"] == 0:
         return per.select("customer_id", F.lit(None).cast("int").alias("recency_days"), "frequency", "monetary",
                           *[F.lit(None).cast("int").alias(c) for c in ("r_score", "f_score", "m_score")])
     n = stats["n"]
-    # One row per customer, stored once and read by all three rankings.
-    per = per.withColumn("recency_days", F.datediff(F.lit(stats["latest"]), "last")).checkpoint(eager=True)
+    per = per.withColumn("recency_days", F.datediff(F.lit(stats["latest"]), "last"))
     specs = [("recency_days", True, "r_before"), ("frequency", False, "f_before"), ("monetary", False, "m_before")]
     with ThreadPoolExecutor(max_workers=len(specs)) as pool:
         hists = list(pool.map(lambda s: ranked_histogram(per, [], *s), specs))
@@ -120,8 +125,7 @@ def rfm_scores(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 def new_vs_returning_customers_by_month(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Per order month: active known customers, those whose first month it is, and returning ones."""
-    months = _known_dated(fact, customers).select(
-        "customer_id", F.trunc("order_date", "month").alias("month")).distinct()
+    months = _known_periods(fact, customers, F.trunc("order_date", "month").alias("month"))
     first = months.groupBy("customer_id").agg(F.min("month").alias("first_month"))
     j = months.join(first, "customer_id")
     out = j.groupBy("month").agg(
@@ -134,11 +138,9 @@ def new_vs_returning_customers_by_month(fact: DataFrame, customers: DataFrame) -
 def customer_rank_in_region(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Every known customer's profit rank within its region (1 + customers
     of the region with a strictly greater total; NULL totals unranked)."""
-    known = fact.select("customer_id", "profit").join(
-        customers.select("customer_id", "customer_name", "region"), "customer_id")
-    totals = known.groupBy("region", "customer_id", "customer_name").agg(money_total("profit").alias("total_profit"))
+    totals = fact.groupBy("customer_id").agg(money_total("profit").alias("total_profit"))
     # One row per customer, stored once: read by the ranking, the region sizes and the output.
-    totals = totals.checkpoint(eager=True)
+    totals = stored(totals.join(customers.select("customer_id", "customer_name", "region"), "customer_id"))
     ranked = count_strictly_before(totals, ["region"], "total_profit", descending=True, out="before")
     sizes = stored(totals.where(F.col("total_profit").isNotNull()).groupBy(
         F.col("region").alias("_region")).agg(F.count("*").alias("region_customers")))
@@ -152,9 +154,8 @@ def customer_rank_in_region(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 def profit_by_country_state(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer country and (contact) state: distinct known customers and profit."""
-    known = with_known_customers(fact, customers)
-    return known.groupBy("country", "state").agg(
-        F.count_distinct("customer_id").alias("customers"), money_total("profit").alias("total_profit"))
+    known = with_known_customers(key_totals(fact, "customer_id", "country", "state"), customers)
+    return known.groupBy("country", "state").agg(F.count_distinct("customer_id").alias("customers"), total_of_keys())
 
 
 def _pairs_within_orders(items: DataFrame) -> DataFrame:
@@ -298,9 +299,10 @@ def customer_churn_by_cohort(fact: DataFrame, customers: DataFrame, quiet_days:
     """Per cohort (year of first order): customers, and those whose last
     order lies more than ``quiet_days`` before the latest order date of the
     data (churned), with the churn rate."""
-    dated = _known_dated(fact, customers)
+    dated = fact.where(F.col("order_date").isNotNull())
     per = dated.groupBy("customer_id").agg(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
-    latest = dated.agg(F.max("order_date")).first()[0]
+    per = stored(with_known_customers(per, customers))
+    latest = per.agg(F.max("last")).first()[0]
     churned = F.datediff(F.lit(latest), F.col("last")) > quiet_days
     out = per.groupBy(F.year("first").alias("cohort_year")).agg(
         F.count("*").alias("customers"), F.count_if(churned).alias("churned"))

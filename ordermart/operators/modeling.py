@@ -89,13 +89,13 @@ def loss_line_classifier(fact: DataFrame, train_until: str = "2016-12-31", score
 
 def customer_features(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Per known customer: orders, sales, profit and mean discount."""
-    known = with_known_customers(fact, customers)
-    return known.groupBy("customer_id").agg(
+    per = fact.groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("orders"),
         F.coalesce(money_total("price"), F.lit(0.0)).alias("sales"),
         F.coalesce(money_total("profit"), F.lit(0.0)).alias("profit"),
         F.coalesce(F.avg("discount"), F.lit(0.0)).alias("mean_discount"),
     )
+    return with_known_customers(per, customers)
 
 
 def customer_segments_kmeans(fact: DataFrame, customers: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:

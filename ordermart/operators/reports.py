@@ -22,7 +22,7 @@ def _year():
     return F.year("order_date").alias("year")
 
 
-def _key_totals(fact: DataFrame, *keys) -> DataFrame:
+def key_totals(fact: DataFrame, *keys) -> DataFrame:
     """Lines, loss-making lines and exact profit per key. Reports sum the
     lines of each product or customer before they join a dimension, so one
     with a large share of all lines reaches the join as a single row."""
@@ -30,8 +30,8 @@ def _key_totals(fact: DataFrame, *keys) -> DataFrame:
         F.count("*").alias("lines"), F.count_if(F.col("profit") < 0).alias("loss_lines"), F.sum(money("profit")).alias("profit"))
 
 
-def _total() -> F.Column:
-    """Aggregate: ``money_total`` over sums of ``_key_totals``."""
+def total_of_keys() -> F.Column:
+    """Aggregate: ``money_total`` over sums of ``key_totals``."""
     return F.round(F.sum("profit"), 2).cast("double").alias("total_profit")
 
 
@@ -50,21 +50,21 @@ def profit_by_year(fact: DataFrame) -> DataFrame:
 def profit_by_year_category(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Total profit per order year and product category, over lines whose product is in the product
     dimension (category taken from it). Ordered by year, then category, NULLs first."""
-    return (_known_product_totals(fact, products).groupBy("year", "category").agg(_total())
+    return (_known_product_totals(fact, products).groupBy("year", "category").agg(total_of_keys())
             .orderBy(F.asc_nulls_first("year"), F.asc_nulls_first("category")))
 
 
 def profit_by_customer(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Customers ranked by total profit, highest first, over lines whose customer is in the customer
     dimension; every customer is returned."""
-    known = _key_totals(fact, "customer_id").join(customers.select("customer_id", "customer_name"), "customer_id")
+    known = key_totals(fact, "customer_id").join(customers.select("customer_id", "customer_name"), "customer_id")
     return known.select("customer_id", "customer_name", F.round("profit", 2).cast("double").alias("total_profit")).orderBy(
         F.desc_nulls_last("total_profit"))
 
 
 def profit_by_customer_year(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Total profit per known customer and order year, ordered by customer id, name and year."""
-    known = _key_totals(fact, "customer_id", _year()).join(customers.select("customer_id", "customer_name"), "customer_id")
+    known = key_totals(fact, "customer_id", _year()).join(customers.select("customer_id", "customer_name"), "customer_id")
     return known.select("customer_id", "customer_name", "year", F.round("profit", 2).cast("double").alias("total_profit")).orderBy(
         F.asc_nulls_first("customer_id"), F.asc_nulls_first("customer_name"), F.asc_nulls_first("year"))
 
@@ -128,7 +128,7 @@ def monthly_profit_by_category(fact: DataFrame) -> DataFrame:
 
 def _known_product_totals(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Yearly totals of known products with the dimension's category columns."""
-    return _key_totals(fact, "product_id", _year()).join(
+    return key_totals(fact, "product_id", _year()).join(
         products.select("product_id", "category", "sub_category"), "product_id")
 
 
@@ -137,7 +137,7 @@ def profit_rollup_year_category_subcategory(fact: DataFrame, products: DataFrame
     one ``rollup`` aggregation; ``level`` separates subtotal rows from NULL
     data groups."""
     return _known_product_totals(fact, products).rollup("year", "category", "sub_category").agg(
-        (F.lit(3) - F.bit_count(F.grouping_id())).cast("int").alias("level"), _total()).select("level", "year", "category", "sub_category", "total_profit")
+        (F.lit(3) - F.bit_count(F.grouping_id())).cast("int").alias("level"), total_of_keys()).select("level", "year", "category", "sub_category", "total_profit")
 
 
 def profit_pivot_category_by_year(fact: DataFrame, products: DataFrame,
@@ -145,7 +145,7 @@ def profit_pivot_category_by_year(fact: DataFrame, products: DataFrame,
     """One row per year, one column per listed category. With the values
     given, the pivot is a single aggregation and needs no distinct pass."""
     categories = list(categories or DEFAULT_PIVOT_CATEGORIES)
-    return _known_product_totals(fact, products).groupBy("year").pivot("category", categories).agg(_total())
+    return _known_product_totals(fact, products).groupBy("year").pivot("category", categories).agg(total_of_keys())
 
 
 def ranked_totals(totals: DataFrame, partition: list[str], limit: int) -> DataFrame:
@@ -161,7 +161,7 @@ def ranked_totals(totals: DataFrame, partition: list[str], limit: int) -> DataFr
 def top_customers_per_year(fact: DataFrame, customers: DataFrame, limit: int = 10) -> DataFrame:
     """The ``limit`` most profitable known customers of each order year; ties share a rank, so more may
     be returned."""
-    known = _key_totals(fact.where(F.col("order_date").isNotNull()), "customer_id", _year()).join(
+    known = key_totals(fact.where(F.col("order_date").isNotNull()), "customer_id", _year()).join(
         customers.select("customer_id", "customer_name"), "customer_id")
     totals = known.withColumn("total_profit", F.round("profit", 2).cast("double"))
     return ranked_totals(totals, ["year"], limit).select(
@@ -170,7 +170,7 @@ def top_customers_per_year(fact: DataFrame, customers: DataFrame, limit: int = 1
 
 def top_products_per_category(fact: DataFrame, products: DataFrame, limit: int = 5) -> DataFrame:
     """The ``limit`` most profitable products of each dimension category; ties share a rank."""
-    known = _key_totals(fact, "product_id").join(products.select("product_id", "category", "product_name"), "product_id")
+    known = key_totals(fact, "product_id").join(products.select("product_id", "category", "product_name"), "product_id")
     totals = known.withColumn("total_profit", F.round("profit", 2).cast("double"))
     return ranked_totals(totals, ["category"], limit).select(
         "category", "product_id", "product_name", "total_profit", F.col("rank").cast("int"))
@@ -180,14 +180,14 @@ def loss_making_subcategories_by_year(fact: DataFrame, products: DataFrame) -> D
     """(year, category, sub-category) groups of known products whose total profit is negative, with
     their line and loss-line counts."""
     return _known_product_totals(fact, products).groupBy("year", "category", "sub_category").agg(
-        F.sum("lines").alias("lines"), F.sum("loss_lines").alias("loss_lines"), _total()).where(F.col("total_profit") < 0)
+        F.sum("lines").alias("lines"), F.sum("loss_lines").alias("loss_lines"), total_of_keys()).where(F.col("total_profit") < 0)
 
 
 def year_over_year_category_profit(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Each category's yearly total beside the total of the year before,
     joined on year - 1 so a missing year gives NULL, not the last present."""
     dated = _known_product_totals(fact.where(F.col("order_date").isNotNull()), products)
-    totals = dated.groupBy("category", "year").agg(_total())
+    totals = dated.groupBy("category", "year").agg(total_of_keys())
     prev = totals.select(
         F.col("category").alias("p_category"),
         (F.col("year") + 1).alias("p_year"),
