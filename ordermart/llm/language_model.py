@@ -4,7 +4,10 @@ Training counts of words and word pairs are rounded down to powers of two.
 An n-gram counted at level q (2^(q-1) or more) is put into a Bloom filter
 q times, once for each level up to its own. A worker asks for level 1, 2
 and so on until the filter says no, and has the rounded count. The filter
-keeps no n-gram, only about twelve bits for each entry, and is broadcast.
+keeps no n-gram, only about twelve bits for each entry, whatever the size of
+the corpus. A filter too large for a worker is broadcast one group of hash
+ranges at a time: each pass over the texts scores the tokens whose pair lies
+in its group, and a text's score is the sum of its passes.
 
 Counting: each task sums the n-grams it sees and ships them as sorted
 blocks of 64-bit hashes, one block per range of hashes, so neither a common
@@ -18,10 +21,10 @@ most, are broadcast with exact counts. The others' exact counts are joined.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +35,8 @@ END = np.uint64(0x5BD1E995)  # stands before the first word and after the last
 PROBES = 7
 TASK_TOKENS = 2_000_000
 COMMON_SHARE = 1e-6
+#: Bytes of training text for each hash range.
+RANGE_BYTES = 24 << 20
 
 
 def _token_stream(hasher: SpanHasher, data: np.ndarray, offsets: np.ndarray):
@@ -89,7 +94,7 @@ def _positions(grams: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
     return start, (start << np.uint64(32) | start >> np.uint64(32)) | np.uint64(1)
 
 
-def _build_part(bits_per_entry: int, max_bytes: int):
+def _build_part(bits_per_entry: int):
     """Merge one hash range: exact counts of single words, and the range's filter."""
 
     def build(table: pa.Table) -> pa.Table:
@@ -100,7 +105,7 @@ def _build_part(bits_per_entry: int, max_bytes: int):
         first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
         grams, counts = grams[first], np.add.reduceat(counts, first)
         levels = np.floor(np.log2(counts)).astype(np.int64) + 1
-        size = min(-(-int(levels.sum()) * bits_per_entry // 8), max_bytes) * 8
+        size = -(-int(levels.sum()) * bits_per_entry // 8) * 8
         bits = np.zeros(size, bool)
         for level in range(1, int(levels.max()) + 1):
             at, step = _positions(grams[levels >= level], level)
@@ -118,11 +123,26 @@ def _build_part(bits_per_entry: int, max_bytes: int):
     return build
 
 
+def _groups(sizes: np.ndarray, limit: int) -> list[tuple[int, int]]:
+    """First and last (exclusive) of consecutive hash ranges whose filters
+    take at most ``limit`` bytes together. A larger range is a group of its own."""
+    groups, first, held = [], 0, 0
+    for part, size in enumerate(sizes.tolist()):
+        if part > first and held + size > limit:
+            groups.append((first, part))
+            first, held = part, 0
+        held += size
+    return [*groups, (first, len(sizes))]
+
+
 class CountFilter:
-    """Rounded n-gram counts of one order, asked for by membership probes."""
+    """Rounded counts of the n-grams of one order in one group of hash
+    ranges, asked for by membership probes."""
 
-    def __init__(self, sizes: np.ndarray):
-        """``sizes``: bytes of each hash range's own filter."""
+    def __init__(self, sizes: np.ndarray, first: int, last: int):
+        """``sizes``: bytes of every hash range's own filter."""
+        self.first, self.last = first, last
+        sizes = np.where((np.arange(len(sizes)) >= first) & (np.arange(len(sizes)) < last), sizes, 0)
         self.sizes = sizes.astype(np.uint64) * np.uint64(8)
         self.starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.uint64)[:-1]
         self.data = np.zeros(int(sizes.sum()), np.uint8)
@@ -131,6 +151,11 @@ class CountFilter:
         start = int(self.starts[part])
         self.data[start:start + len(block)] = np.frombuffer(block, np.uint8)
 
+    def covers(self, grams: np.ndarray) -> np.ndarray:
+        """Mask of the n-grams whose hash lies in the group."""
+        part = _part_of(grams, len(self.sizes))
+        return (part >= self.first) & (part < self.last)
+
     def level(self, grams: np.ndarray) -> np.ndarray:
         """Level of each n-gram, 0 for those the filter does not hold."""
         found = np.zeros(len(grams), np.int64)
@@ -158,11 +183,41 @@ def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.array(np.frombuffer(grams, "<i8")), pa.array(np.frombuffer(counts, "<i8"))], ["word", "count"])
 
 
+def _gathered(built: DataFrame, order: int, sizes: np.ndarray, group: tuple[int, int]) -> CountFilter:
+    first, last = group
+    found = CountFilter(sizes, first, last)
+    own = built.where((F.col("order") == order) & F.col("part").between(first, last - 1))
+    # One stored partition at a time, so the driver holds the filter once.
+    for row in own.select("part", "bits").toLocalIterator():
+        found.put(row["part"], row["bits"])
+    return found
+
+
+def _known_levels(rows: pa.RecordBatch, n_tokens: int) -> np.ndarray:
+    """Word levels that earlier passes found, 0 for all other tokens."""
+    if "levels" not in rows.schema.names:
+        return np.zeros(n_tokens, np.int64)
+    return np.frombuffer(b"".join(rows.column("levels").to_pylist()), np.uint8).astype(np.int64)
+
+
+def _leveler(model):
+    """Add the levels of the words in one group of hash ranges to ``levels``, a byte for each token."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, hasher = model.value, SpanHasher(fold_case=True)
+        for rows, data, offsets in slices(batches):
+            tokens, _, bounds = _token_stream(hasher, data, offsets)
+            levels = (_known_levels(rows, len(tokens)) + words.level(tokens)).astype(np.uint8)
+            levels = pa.array([levels[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in ("row", "id", "text")), levels], ["row", "id", "text", "levels"])
+
+    return add
+
+
 def _scorer(model, weight: float):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, pairs, common, common_counts, total, different = model.value
         hasher = SpanHasher(fold_case=True)
-        row = TaskContext.get().partitionId() << 40
         scale = total + 0.1 * (different + 1)
 
         def counts(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -177,28 +232,31 @@ def _scorer(model, weight: float):
             tokens, before, bounds = _token_stream(hasher, data, offsets)
             exact, known = counts(tokens)
             rare = ~known
-            level = words.level(tokens[rare])
+            pair = _pairs(before, tokens)
+            own = pairs.covers(pair)
+            # A token's count also divides the probability of the next one.
+            asked = rare & (own | np.append(own[1:], False))
+            level = _known_levels(rows, len(tokens))[asked] + words.level(tokens[asked])
             # Rounded down where it adds to a probability and up where it divides
             # one, so that the probabilities after a word never exceed 1 in sum.
             low, high = exact.astype(float), exact.astype(float)
-            low[rare] = np.where(level > 0, 2.0 ** (level - 1), 0)
-            high[rare] = np.where(level > 0, 2.0 ** level - 1, 0)
+            low[asked] = np.where(level > 0, 2.0 ** (level - 1), 0)
+            high[asked] = np.where(level > 0, 2.0 ** level - 1, 0)
             end_count = counts(np.array([END]))[0][0]
             past = np.concatenate([[end_count], high[:-1]])
             past[bounds[:-1]] = end_count
-            together = pairs.level(_pairs(before, tokens))
+            together = pairs.level(pair)
             seen = np.minimum(np.where(together > 0, 2.0 ** (together - 1), 0), np.minimum(low, past))
             alone = (low + 0.1) / scale
-            logs = np.log10((seen + weight * alone) / (past + weight))
+            logs = np.where(own, np.log10((seen + weight * alone) / (past + weight)), 0)
             base = np.where(known, np.log10((exact + 0.1) / scale), 0)
             sums = [np.add.reduceat(x, bounds[:-1]) for x in (base, logs)]
             rare_bounds = np.concatenate([[0], np.cumsum(rare)])[bounds]
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.arange(row, row + len(rows))), rows.column(0), pa.array(np.diff(bounds)),
+                rows.column("row"), rows.column("id"), pa.array(np.diff(bounds)),
                 pa.array(per_row(known, bounds)), pa.array(sums[0]), pa.array(sums[1]),
                 pa.ListArray.from_arrays(pa.array(rare_bounds.astype(np.int32)), pa.array(tokens[rare].view(np.int64))),
             ], ["row", "id", "n_tokens", "n_common", "common_score", "score", "rare"])
-            row += len(rows)
 
     return score
 
@@ -217,17 +275,17 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     single word's probability, over the count of the word before plus
     ``weight``.
 
-    The filter takes ``bits_per_entry`` for each entry up to
-    ``max_filter_bytes`` in all; beyond that the same n-grams share fewer
-    bits and more probes answer yes by accident."""
+    The filters take ``bits_per_entry`` for each entry at every size. A
+    worker holds at most ``max_filter_bytes`` of them at a time, half for
+    words and half for pairs; larger ones take more passes over ``docs``."""
     fold = hash_fold(id_column, folds)
-    source = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
+    source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.col(text).alias("text"))
     training = docs.where(fold.isNull() | (fold != held_out_fold)).select(F.col(text).alias("text"))
     size = training.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 1 + size // (24 << 20)
+    parts = 1 + size // RANGE_BYTES
     blocks = training.mapInArrow(_counter(parts), "order int, part int, grams binary, counts binary")
     built = stored(blocks.groupBy("order", "part").applyInArrow(
-        _build_part(bits_per_entry, max(1, max_filter_bytes // (2 * parts))),
+        _build_part(bits_per_entry),
         "order int, part int, grams binary, counts binary, tokens bigint, different bigint, bits binary"))
     singles = built.where("order = 1")
     counted = singles.agg(F.sum("tokens"), F.sum("different")).first()
@@ -240,16 +298,29 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     sizes = np.zeros((2, parts), np.int64)
     for row in built.select("order", "part", F.octet_length("bits").alias("size")).collect():
         sizes[row["order"] - 1, row["part"]] = row["size"]
-    filters = [CountFilter(x) for x in sizes]
-    # One stored partition at a time, so the driver holds the filter once.
-    for row in built.select("order", "part", "bits").toLocalIterator():
-        filters[row["order"] - 1].put(row["part"], row["bits"])
-    model = docs.sparkSession.sparkContext.broadcast(
-        (*filters, hashes[order], common["count"].to_numpy(np.int64)[order], total, different))
-
+    word_groups, pair_groups = (_groups(x, max_filter_bytes // 2) for x in sizes)
     id_type = source.schema["id"].dataType.simpleString()
-    scored = stored(source.mapInArrow(_scorer(model, weight), (
-        f"row bigint, id {id_type}, n_tokens bigint, n_common bigint, common_score double, score double, rare array<bigint>")))
+    context = docs.sparkSession.sparkContext
+    if len(word_groups) + len(pair_groups) > 2:
+        source = stored(source)  # every pass must see the same row numbers
+    for group in word_groups[:-1]:
+        model = context.broadcast(_gathered(built, 1, sizes[0], group))
+        source = stored(source.mapInArrow(_leveler(model), f"row bigint, id {id_type}, text string, levels binary"))
+        model.destroy()
+    words = _gathered(built, 1, sizes[0], word_groups[-1])
+    passes = []
+    for group in pair_groups:
+        model = context.broadcast((words, _gathered(built, 2, sizes[1], group), hashes[order],
+                                   common["count"].to_numpy(np.int64)[order], total, different))
+        found = source.mapInArrow(_scorer(model, weight), (
+            f"row bigint, id {id_type}, n_tokens bigint, n_common bigint, common_score double, score double, rare array<bigint>"))
+        passes.append(stored(found.select("row", "score") if passes else found))
+        model.destroy()
+    scored = passes[0]
+    if len(passes) > 1:
+        sums = reduce(DataFrame.union, [x.select("row", "score") for x in passes]).groupBy("row").agg(F.sum("score").alias("score"))
+        scored = scored.drop("score").join(sums, "row")
+
     scale = total + 0.1 * (different + 1)
     count = F.coalesce("count", F.lit(0))
     rare = scored.select("row", F.explode("rare").alias("word")).join(word_counts, "word", "left").groupBy("row").agg(
