@@ -28,7 +28,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take out lines that a source repeats on a tenth or more of its documents."""
+    """Take out lines that a source repeats on many of its documents."""
     return _measured(drop_site_boilerplate(docs))
 
 

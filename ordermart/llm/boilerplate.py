@@ -1,8 +1,11 @@
 """Removal of lines that a site repeats on many of its pages.
 
-A line is boilerplate for its site when the pages that hold it are at least
-a given share of the site's pages. The same line stays on other sites where
-it is rare. Counting works on line hashes with partial sums, so a line that
+A line is boilerplate for its site when one page in a hundred holds it, or a
+thousand pages of a site of any size. Footers of one section or language fill
+only a few per cent of a site; sentences that writers repeat by chance stay
+far below that. Exact copies of a page count as one page, so a copied page
+does not make its own lines boilerplate. The same line stays on other sites
+where it is rare. Counting works on line hashes with partial sums, so a line that
 a large site repeats on every page costs one row per task. Only pages that
 lose a line are joined with what they lose.
 """
@@ -24,25 +27,26 @@ def _key(line: Column) -> Column:
 
 
 def _page_lines(pages: DataFrame) -> DataFrame:
-    """(page, site, line) once for each distinct line of a page that holds more than blanks."""
+    """(page, site, print, line) once for each distinct line of a page that
+    holds more than blanks; ``print`` is the hash of the page's text."""
     filled = F.filter(_lines(F.col("text")), lambda x: F.btrim(x) != "")
     return pages.where(F.col("site").isNotNull()).select(
-        "page", "site", F.explode(F.array_distinct(F.transform(filled, _key))).alias("line"))
+        "page", "site", F.xxhash64("text").alias("print"), F.explode(F.array_distinct(F.transform(filled, _key))).alias("line"))
 
 
-def site_boilerplate(pages: DataFrame, max_share: float, min_pages: int) -> DataFrame:
+def site_boilerplate(pages: DataFrame, max_share: float, min_pages: int, many_pages: int) -> DataFrame:
     """(site, line, n_pages, share) of lines that fill at least ``min_pages``
-    pages and ``max_share`` of all pages of their site."""
-    per_line = _page_lines(pages).groupBy("site", "line").agg(F.count("*").alias("n_pages"))
-    totals = pages.where(F.col("site").isNotNull()).groupBy("site").agg(F.count("*").alias("site_pages"))
+    pages and either ``max_share`` of all pages of their site or ``many_pages``."""
+    per_line = _page_lines(pages).select("site", "line", "print").distinct().groupBy("site", "line").agg(F.count("*").alias("n_pages"))
+    totals = pages.where(F.col("site").isNotNull()).select("site", F.xxhash64("text").alias("print")).distinct().groupBy("site").agg(F.count("*").alias("site_pages"))
     # The count decides before the join, which leaves few rows of a large site.
     held = per_line.where(F.col("n_pages") >= min_pages).join(totals, "site")
     return held.select("site", "line", "n_pages", (F.col("n_pages") / F.col("site_pages")).alias("share")).where(
-        F.col("share") >= max_share)
+        (F.col("share") >= max_share) | (F.col("n_pages") >= many_pages))
 
 
 def drop_site_boilerplate(docs: DataFrame, id_column: str = "doc_id", site: str = "source", text: str = "text",
-                          max_share: float = 0.1, min_pages: int = 3) -> DataFrame:
+                          max_share: float = 0.01, min_pages: int = 3, many_pages: int = 1000) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``; all other
     columns and all rows stay.
 
@@ -51,7 +55,7 @@ def drop_site_boilerplate(docs: DataFrame, id_column: str = "doc_id", site: str
     without a site is left as it is, and a text made of boilerplate alone
     becomes empty."""
     pages = docs.select(F.col(id_column).alias("page"), F.col(site).alias("site"), F.col(text).alias("text"))
-    boilerplate = stored(site_boilerplate(pages, max_share, min_pages).select("site", "line"))
+    boilerplate = stored(site_boilerplate(pages, max_share, min_pages, many_pages).select("site", "line"))
     losses = _page_lines(pages).join(boilerplate, ["site", "line"], "left_semi").groupBy("page").agg(
         F.collect_list("line").alias("_lost_lines"))
     losses = losses.withColumnRenamed("page", "_page_with_losses")

@@ -28,7 +28,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_site_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without the lines that a tenth or more of their source's documents share."""
+    """All documents without the lines that their source repeats on many documents."""
     return drop_site_boilerplate(_table(spark, folder, "documents"))
 
 
