@@ -6,7 +6,8 @@ group (one language of one source) the minimum covariance determinant
 estimate is the centre and covariance of the three quarters of the
 documents that lie closest together, so junk in a group cannot pull the
 estimate towards itself. Documents far from the centre in Mahalanobis
-distance are rejected.
+distance are rejected. A group too small for an estimate is judged by that
+of its whole language, and by that of all documents if the language is small.
 
 The estimate is found by concentration steps over all documents: measure
 every document's distance under the present estimate, keep the closest
@@ -89,14 +90,20 @@ def _count_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [c for _, c in kept] + [pa.array(found[n].astype(np.int64)) for n in COUNTS], [n for n, _ in kept] + COUNTS)
 
 
+def _group_keys(groups: tuple[str, ...]) -> Column:
+    """Keys of a row's group and of the wider groups around it, the last of which holds all rows."""
+    wider = [F.to_json(F.struct(*groups[:k]), {"ignoreNullFields": "false"}) for k in range(len(groups), 0, -1)]
+    return F.array(*wider, F.lit("{}"))
+
+
 def text_counts(docs: DataFrame, id_column: str = "doc_id", text: str = "text", groups: tuple[str, ...] = ()) -> DataFrame:
     """Per document: words (runs without ASCII white space), their
     characters, characters of ``#*$%&|<>``, lines that repeat an earlier
     line, words inside five-word windows that occur twice or more, other
     marks and ASCII capitals. A null text counts as empty."""
-    source = docs.select(F.col(id_column).alias("id"), F.to_json(F.struct(*groups)).alias("grp"), F.col(text).alias("text"))
+    source = docs.select(F.col(id_column).alias("id"), _group_keys(groups).alias("groups"), F.col(text).alias("text"))
     types = dict(source.dtypes)
-    schema = f"id {types['id']}, grp string, " + ", ".join(f"{c} bigint" for c in COUNTS)
+    schema = f"id {types['id']}, groups array<string>, " + ", ".join(f"{c} bigint" for c in COUNTS)
     return source.mapInArrow(_count_text, schema)
 
 
@@ -178,9 +185,11 @@ def quality_verdicts(docs: DataFrame, id_column: str = "doc_id", text: str = "te
     roots of the shares of marks and of capitals. Shares in a text of few
     words scatter more, so its distance counts for ``n / (n + few_words)``.
     ``cutoff`` is the share of a normal group that lies within the limit.
-    Null group values form groups of their own. A group of fewer than
-    ``min_group`` documents has no usable covariance: its documents are
-    judged by the base rules alone and their distance is null."""
+    Null group values form groups of their own. A group with fewer than
+    ``min_group`` documents that pass the base rules has no usable
+    covariance. Its documents are measured in the next wider group: ``groups``
+    without its last column, and so on up to all documents. Only if these are
+    too few as well, the base rules decide alone and the distance is null."""
     counts = text_counts(docs, id_column, text, groups)
     chars = F.greatest(F.col("word_chars"), F.lit(1))
     words = F.greatest(F.col("n_words"), F.lit(1))
@@ -189,10 +198,13 @@ def quality_verdicts(docs: DataFrame, id_column: str = "doc_id", text: str = "te
         F.sqrt(F.col("n_capitals") / chars).alias("capitals")))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     table = table.withColumn("base_failed", failed)
-    estimates = robust_estimates(table.where(~failed).select("grp", *FEATURES))
-    estimates = estimates.where(F.col("members") >= min_group).select("grp", "mean", "inverse")
+    estimates = robust_estimates(table.where(~failed).select(F.explode("groups").alias("grp"), *FEATURES))
+    estimates = estimates.where(F.col("members") >= min_group).select("grp", F.struct("mean", "inverse").alias("estimate"))
+    own = F.col("groups")[0].alias("own")
+    narrowest = table.select("groups").distinct().select(own, F.posexplode("groups").alias("width", "grp")).join(estimates, "grp").groupBy(
+        "own").agg(F.min_by("estimate", "width").alias("estimate")).select("own", "estimate.*")
     distance = _distance([F.col(c) for c in FEATURES], "") * F.col("n_words") / (F.col("n_words") + few_words)
     limit = _chi_square(cutoff, len(FEATURES))
-    return table.join(estimates, "grp", "left").select(
+    return table.withColumn("own", own).join(narrowest, "own", "left").select(
         F.col("id").alias(id_column), *COUNTS[:5], "base_failed", distance.alias("distance"),
         (~F.col("base_failed") & (F.coalesce(distance, F.lit(0.0)) <= limit)).alias("kept"))
