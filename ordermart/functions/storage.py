@@ -5,6 +5,7 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -19,3 +20,9 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{folder}/stored-{uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_row_keys(df: DataFrame) -> DataFrame:
+    """``df``, stored with a key of its own for each row in ``_row``. Joins
+    on it keep repeated rows and rows with null ids apart."""
+    return stored(df.withColumn("_row", F.monotonically_increasing_id()))

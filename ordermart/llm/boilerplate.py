@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.storage import stored
+from ordermart.functions.storage import stored, with_row_keys
 
 
 def _lines(text: Column) -> Column:
@@ -45,21 +45,21 @@ def site_boilerplate(pages: DataFrame, max_share: float, min_pages: int, many_pa
         (F.col("share") >= max_share) | (F.col("n_pages") >= many_pages))
 
 
-def drop_site_boilerplate(docs: DataFrame, id_column: str = "doc_id", site: str = "source", text: str = "text",
+def drop_site_boilerplate(docs: DataFrame, site: str = "source", text: str = "text",
                           max_share: float = 0.01, min_pages: int = 3, many_pages: int = 1000) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``; all other
     columns and all rows stay.
 
-    ``id_column`` must tell the rows apart. Lines compare without spaces at
+    Lines compare without spaces at
     their ends; blank lines are never boilerplate. A row without text or
     without a site is left as it is, and a text made of boilerplate alone
     becomes empty."""
-    pages = docs.select(F.col(id_column).alias("page"), F.col(site).alias("site"), F.col(text).alias("text"))
+    rows = with_row_keys(docs)
+    pages = rows.select(F.col("_row").alias("page"), F.col(site).alias("site"), F.col(text).alias("text"))
     boilerplate = stored(site_boilerplate(pages, max_share, min_pages, many_pages).select("site", "line"))
     losses = _page_lines(pages).join(boilerplate, ["site", "line"], "left_semi").groupBy("page").agg(
         F.collect_list("line").alias("_lost_lines"))
-    losses = losses.withColumnRenamed("page", "_page_with_losses")
-    kept = F.filter(_lines(docs[text]), lambda x: ~F.array_contains("_lost_lines", _key(x)))
-    joined = docs.join(losses, docs[id_column].eqNullSafe(F.col("_page_with_losses")), "left")
-    cleaned = F.when(F.col("_lost_lines").isNull(), docs[text]).otherwise(F.array_join(kept, "\n"))
-    return joined.select(*[cleaned.alias(text) if c == text else docs[c] for c in docs.columns])
+    kept = F.filter(_lines(F.col(text)), lambda x: ~F.array_contains("_lost_lines", _key(x)))
+    cleaned = F.when(F.col("_lost_lines").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
+    joined = rows.join(losses.withColumnRenamed("page", "_row"), "_row", "left")
+    return joined.select(*[cleaned.alias(c) if c == text else c for c in docs.columns])

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.functions.storage import stored
+from ordermart.functions.storage import stored, with_row_keys
 
 ASSIGNMENT = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Kind and pattern, in the order in which spans of one start are listed.
@@ -72,10 +72,9 @@ def find_credentials(docs: DataFrame, id_column: str = "doc_id", text: str = "te
 
     Spans are listed as ``kind:start:end``. An opaque string counts only if
     at most ``max_owners`` owners hold it and it lies in no other span. A
-    null text has no spans; rows without an owner count as one owner.
-    ``id_column`` must tell the rows apart."""
-    texts = docs.select(F.col(id_column).alias("row"), F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
-                        F.col(repository).cast("string").alias("repository"), F.col(text).alias("text"))
+    null text has no spans; rows without an owner count as one owner."""
+    texts = with_row_keys(docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
+                        F.col(repository).cast("string").alias("repository"), F.col(text).alias("text"))).withColumnRenamed("_row", "row")
     found = stored(credential_candidates(texts))
     spread = stored(found.groupBy("value").agg(
         F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories")))
@@ -91,7 +90,7 @@ def find_credentials(docs: DataFrame, id_column: str = "doc_id", text: str = "te
     listed = per_row.select("row", *counts, _listed(F.col("base")).alias("base_spans"), F.size("more").cast("bigint").alias("n_opaque"),
                             "n_copied", _listed(F.concat("base", "more")).alias("spans"))
     zero, empty = F.lit(0).cast("bigint"), F.lit("")
-    return texts.select("row").join(listed, "row", "left").select(
-        F.col("row").alias(id_column), *[F.coalesce(c, zero).alias(c) for c in ("n_assign", "n_access", "n_hex")],
+    return texts.select("row", "id").join(listed, "row", "left").select(
+        F.col("id").alias(id_column), *[F.coalesce(c, zero).alias(c) for c in ("n_assign", "n_access", "n_hex")],
         F.coalesce("base_spans", empty).alias("base_spans"), *[F.coalesce(c, zero).alias(c) for c in ("n_opaque", "n_copied")],
         F.coalesce("spans", empty).alias("spans"))

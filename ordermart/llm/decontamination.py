@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions.storage import with_row_keys
 from ordermart.llm.phrase_index import PhraseIndex
 from ordermart.llm.text import ALPHANUMERIC, SpanHasher, slices, spans
 
@@ -149,11 +150,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_
     return found.withColumnRenamed("id", id_column)
 
 
-def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text: str = "text",
-                              **options) -> DataFrame:
+def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
     """``docs`` with the passages of ``benchmark_hits`` cut out of the text.
-    All rows and all other columns stay; ``id_column`` must tell rows apart."""
-    hits = benchmark_hits(docs, benchmark, id_column, text, clean=True, **options).where("n_hit > 0")
-    hits = hits.select(F.col(id_column).alias("_hit_id"), F.col("clean_text").alias("_clean_text"))
-    joined = docs.join(hits, docs[id_column] == F.col("_hit_id"), "left")
-    return joined.select(*[F.coalesce("_clean_text", docs[c]).alias(c) if c == text else docs[c] for c in docs.columns])
+    All rows and all other columns stay."""
+    rows = with_row_keys(docs)
+    hits = benchmark_hits(rows, benchmark, "_row", text, clean=True, **options).where("n_hit > 0")
+    joined = rows.join(hits.select("_row", F.col("clean_text").alias("_clean_text")), "_row", "left")
+    return joined.select(*[F.coalesce("_clean_text", F.col(c)).alias(c) if c == text else c for c in docs.columns])

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions.storage import with_row_keys
 from ordermart.llm.text import hash_fold, slices
 
 _BYTES = np.arange(256)
@@ -167,8 +168,10 @@ def held_out_languages(docs: DataFrame, id_column: str = "doc_id", text: str = "
 
 
 def keep_identified(docs: DataFrame, id_column: str = "doc_id", text: str = "text", lang: str = "lang",
-                    min_score: float = 0.5) -> DataFrame:
+                    min_score: float = 0.5, folds: int = 4, held_out_fold: int = 2) -> DataFrame:
     """``docs`` without rows whose language can't be told: no letters, or no
     language that is likelier than all others together."""
-    found = held_out_languages(docs, id_column, text, lang).where((F.col("lang_pred") != NONE) & (F.col("score") >= min_score))
-    return docs.join(found.select(F.col(id_column).alias("_told_id")), docs[id_column] == F.col("_told_id"), "left_semi")
+    rows = with_row_keys(docs)
+    trees = train_context_trees(rows.where(hash_fold(id_column, folds) != held_out_fold), text, lang, id_column)
+    found = identify_languages(rows, trees, "_row", text).where((F.col("lang_pred") != NONE) & (F.col("score") >= min_score))
+    return rows.join(found, "_row", "left_semi").select(docs.columns)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from ordermart.functions.graph import connected_components
-from ordermart.functions.storage import stored
+from ordermart.functions.storage import stored, with_row_keys
 from ordermart.llm.tokens import text_bytes
 
 SEED = 42
@@ -125,6 +125,8 @@ def simhash_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text
 
 
 def keep_one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """``docs`` without near copies: of each group the document with the smallest id stays."""
-    first = simhash_groups(docs, id_column, text, **options).where(F.col(id_column) == F.col("component_id"))
-    return docs.join(first.select(F.col(id_column).alias("_kept_id")), docs[id_column] == F.col("_kept_id"), "left_semi")
+    """``docs`` without near copies: of each group one row stays, one with
+    the smallest id. Null ids come after all others."""
+    rows = with_row_keys(docs).withColumn("_key", F.struct(F.col(id_column).isNull().alias("none"), F.col(id_column).alias("id"), "_row"))
+    first = simhash_groups(rows, "_key", text, **options).where(F.col("_key") == F.col("component_id"))
+    return rows.join(first.select("_key._row"), "_row", "left_semi").select(docs.columns)
