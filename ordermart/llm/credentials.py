@@ -3,9 +3,10 @@
 Known forms are found by pattern: values assigned to names such as
 ``password``, access keys and long hexadecimal strings. Other long strings
 of letters and digits are only candidates. Every candidate is counted over
-the corpus by the number of different owners and repositories that hold it.
-A string that many owners share is a copied example; one that stays with a
-single owner looks like a live credential and is reported as ``opaque``.
+the corpus by the number of different owners that hold it. A string that many
+owners share is a copied example; one that few hold looks like a live
+credential and is reported as ``opaque``. A page with a live credential may be
+copied to other sites, so exact copies of a text count as one holder.
 
 Only DataFrame operations are used, and only hashes of the strings are
 stored.
@@ -38,19 +39,19 @@ def _matches(text: Column, kind: int, pattern: str) -> Column:
 
 
 def credential_candidates(texts: DataFrame) -> DataFrame:
-    """(row, owner, repository, kind, start, end, value) of all matches;
-    ``value`` is the hash of the credential itself. Positions count
+    """(row, owner, print, kind, start, end, value) of all matches; ``print``
+    is the hash of the text and ``value`` that of the credential itself. Positions count
     characters, the end is exclusive."""
-    kinds = texts.select("row", "owner", "repository", F.explode(F.array_compact(F.array(*[
+    kinds = texts.select("row", "owner", F.xxhash64("text").alias("print"), F.explode(F.array_compact(F.array(*[
         _matches(F.col("text"), i, pattern) for i, (_, pattern) in enumerate(KINDS)]))).alias("k"))
-    parts = kinds.select("row", "owner", "repository", "k.kind", F.posexplode("k.matches").alias("i", "m")).where(
+    parts = kinds.select("row", "owner", "print", "k.kind", F.posexplode("k.matches").alias("i", "m")).where(
         F.col("m.found").isNotNull())
     size = F.length("m.found")
     upto = Window.partitionBy("row", "kind").orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = F.sum(F.col("m.gap") + size).over(upto)
     assigned = F.regexp_extract("m.found", ASSIGNMENT, 2)
     value = F.when(F.col("kind") == 0, assigned).otherwise(F.col("m.found"))
-    spans = parts.select("row", "owner", "repository", "kind", (end - size).alias("start"), end.alias("end"), value.alias("value"))
+    spans = parts.select("row", "owner", "print", "kind", (end - size).alias("start"), end.alias("end"), value.alias("value"))
     mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]")
     spans = spans.where(F.when(F.col("kind") == 0, F.length("value") >= MIN_VALUE).when(F.col("kind") == 3, mixed).otherwise(True))
     return spans.withColumn("value", F.xxhash64("value"))
@@ -64,7 +65,7 @@ def _listed(spans: Column) -> Column:
 
 
 def find_credentials(docs: DataFrame, id_column: str = "doc_id", text: str = "text", owner: str = "source",
-                     repository: str = "doc_id", max_owners: int = 1) -> DataFrame:
+                     max_owners: int = 10) -> DataFrame:
     """Per document: its id, the numbers of ``assign``, ``access`` and
     ``hex`` spans, their list ``base_spans``, ``n_opaque``, ``n_copied``
     (spans of any kind whose string more than ``max_owners`` owners hold)
@@ -74,12 +75,11 @@ def find_credentials(docs: DataFrame, id_column: str = "doc_id", text: str = "te
     at most ``max_owners`` owners hold it and it lies in no other span. A
     null text has no spans; rows without an owner count as one owner."""
     texts = with_row_keys(docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
-                        F.col(repository).cast("string").alias("repository"), F.col(text).alias("text"))).withColumnRenamed("_row", "row")
+                        F.col(text).alias("text"))).withColumnRenamed("_row", "row")
     found = stored(credential_candidates(texts))
-    spread = stored(found.groupBy("value").agg(
-        F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories")))
-    copied = (F.col("owners") > max_owners) & (F.col("repositories") > max_owners)
-    judged = found.join(spread, "value").withColumn("copied", copied).where((F.col("kind") < 3) | ~F.col("copied"))
+    holders = found.groupBy("value", "print").agg(F.min("owner").alias("owner"))
+    spread = stored(holders.groupBy("value").agg(F.count_distinct("owner").alias("owners")))
+    judged = found.join(spread, "value").withColumn("copied", F.col("owners") > max_owners).where((F.col("kind") < 3) | ~F.col("copied"))
     span = F.struct("start", "kind", "end")
     per_row = judged.groupBy("row").agg(
         F.collect_list(F.when(F.col("kind") < 3, span)).alias("base"), F.collect_list(F.when(F.col("kind") == 3, span)).alias("more"),
