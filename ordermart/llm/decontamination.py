@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ from ordermart.functions.storage import with_row_keys
 from ordermart.llm.phrase_index import PhraseIndex
 from ordermart.llm.text import ALPHANUMERIC, SpanHasher, slices, spans
 
+SHARD_BYTES = 4 << 20
+
 
 def _phrases(rows: list[tuple], window: int):
     """Vocabulary (sorted word hashes), and by phrase length the phrases as
@@ -49,6 +52,15 @@ def _cut(text: bytes, starts: np.ndarray, ends: np.ndarray) -> bytes:
     return b"".join([*kept, text[at:]])
 
 
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows with about SHARD_BYTES of text, for which one index is built."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(batch.schema.get_field_index("text"))), 0).to_numpy(zero_copy_only=False)
+        shard = np.cumsum(sizes, dtype=np.int64) // SHARD_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(shard)) + 1).tolist(), len(batch)]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts[:-1], cuts[1:]))
+
+
 def _finder(model, clean: bool):
     def occurrences(numbers: np.ndarray, first: np.ndarray, phrases) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """First word, length and item of every phrase occurrence in a shard.
@@ -83,7 +95,7 @@ def _finder(model, clean: bool):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, phrases, names = model.value
         hasher = SpanHasher(fold_case=True)
-        for batch in batches:
+        for batch in _shards(batches):
             numbers, firsts, places, total = [], [np.zeros(1, np.int64)], [], 0
             for _, data, offsets in slices(iter([batch])):
                 starts, ends, first = spans(data, offsets, ALPHANUMERIC)
