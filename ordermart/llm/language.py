@@ -170,8 +170,11 @@ def held_out_languages(docs: DataFrame, id_column: str = "doc_id", text: str = "
 def keep_identified(docs: DataFrame, id_column: str = "doc_id", text: str = "text", lang: str = "lang",
                     min_score: float = 0.5, folds: int = 4, held_out_fold: int = 2) -> DataFrame:
     """``docs`` without rows whose language can't be told: no letters, or no
-    language that is likelier than all others together."""
+    language that is likelier than all others together. If no labelled text
+    is there to learn from, every row with a letter stays."""
     rows = with_row_keys(docs)
     trees = train_context_trees(rows.where(hash_fold(id_column, folds) != held_out_fold), text, lang, id_column)
+    if trees is None:
+        return rows.where(F.col(text).rlike(r"\p{L}")).select(docs.columns)
     found = identify_languages(rows, trees, "_row", text).where((F.col("lang_pred") != NONE) & (F.col("score") >= min_score))
     return rows.join(found, "_row", "left_semi").select(docs.columns)
