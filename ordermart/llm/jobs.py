@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm.boilerplate import drop_site_boilerplate
+from ordermart.llm.clustering import cluster_vectors
 from ordermart.llm.conversations import format_conversations
 from ordermart.llm.credentials import find_credentials
 from ordermart.llm.decontamination import benchmark_hits
 from ordermart.llm.language import held_out_languages
 from ordermart.llm.language_model import score_documents
 from ordermart.llm.lengths import context_limit_report
+from ordermart.llm.lexical_search import rank_documents
 from ordermart.llm.near_duplicates import simhash_groups
 from ordermart.llm.packing import pack_documents
 from ordermart.llm.quality import quality_verdicts
+from ordermart.llm.similar_sets import similar_groups
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +79,24 @@ def document_credentials(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, from trees of three quarters of them."""
     return held_out_languages(_table(spark, folder, "documents"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document by shared word pairs, and whether it is the one to keep."""
+    groups = similar_groups(_table(spark, folder, "documents"))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster and squared distance of every embedding, with its cluster's totals and centroid."""
+    assigned, centroids = cluster_vectors(_table(spark, folder, "embeddings"))
+    centroids = centroids.select(
+        "cluster", F.col("inertia").alias("cluster_inertia"), F.lit(centroids.agg(F.sum("inertia")).first()[0]).cast("bigint").alias("inertia"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+    return assigned.join(F.broadcast(centroids), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
