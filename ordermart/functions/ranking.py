@@ -17,9 +17,11 @@ global ranking) that is a handful of tasks holding everything. Instead:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.functions.storage import stored
+
 
 def _same(left: list[str], right: list[str]):
     """NULL-safe equality of two lists of column names."""
@@ -69,3 +71,17 @@ def count_strictly_before(df: DataFrame, group: list[str], value: str, descendin
     is strictly greater (``descending``) or strictly smaller. Rows with a
     NULL value get NULL. Groups compare NULL-safely."""
     return attach_ranks(df, group, ranked_histogram(df, group, value, descending, out), value, out)
+
+
+def running_total(df: DataFrame, order: list[Column], value: str) -> DataFrame:
+    """Add ``position`` (from 1) and ``running``, the sum of ``value`` up to
+    and including the row, over all rows in the given order, which must have
+    no ties. Works on range-partitioned slices like ``ranked_histogram``."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = stored(df.repartitionByRange(parts, *order).withColumn("_slice", F.spark_partition_id()))
+    totals = sliced.groupBy("_slice").agg(F.count("*").alias("_rows"), F.sum(value).alias("_sum"))
+    before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_slice", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("_rows", "_sum")])
+    own = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return sliced.withColumns({"position": F.row_number().over(own), "running": F.sum(value).over(own)}).join(offsets, "_slice").select(
+        *df.columns, (F.col("position") + F.col("_rows_before")).alias("position"), (F.col("running") + F.col("_sum_before")).alias("running"))

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators import (
+    activity,
     customers,
     history,
+    keys,
     landing,
     model,
     modeling,
@@ -23,11 +25,11 @@ from ordermart.operators import (
     returns,
     sketches,
 )
-from ordermart.plans import exports
 from ordermart.functions.storage import stored
 from ordermart.plans.frames import MartFrames, StoredFrames
+from ordermart.plans import exports, maintenance
 from ordermart.plans.incremental import add_json_delivery
-from ordermart.plans.mart import Mart, audit_mart, refresh_mart
+from ordermart.plans.mart import Mart, audit_mart, describe_tables, refresh_mart
 from ordermart.sources import json_orders
 from ordermart.sources.tables import file_feeds, parquet_feeds, read_table
 
@@ -38,6 +40,11 @@ def _frames(spark: SparkSession, folder: str) -> MartFrames:
     return MartFrames.from_folder(spark, folder)
 
 
+def _split_frames(spark: SparkSession, folder: str) -> MartFrames:
+    """For results that need attributes on every line: Spark can then split a customer with many lines."""
+    return _frames(spark, folder).with_stored_dimensions()
+
+
 def profit_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return reports.profit_by_year(_frames(spark, folder).fact)
 
@@ -62,15 +69,15 @@ def order_years(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profit_by_year_from_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.profit_by_year_from_summary(_frames(spark, folder).summary)
+    return reports.profit_by_year_from_summary(_split_frames(spark, folder).summary)
 
 
 def orders_missing_phone(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.orders_missing_phone(_frames(spark, folder).fact)
+    return reports.orders_missing_phone(_split_frames(spark, folder).fact)
 
 
 def profit_by_segment_region(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.profit_by_segment_region(_frames(spark, folder).fact)
+    return reports.profit_by_segment_region(_split_frames(spark, folder).fact)
 
 
 def profit_by_ship_mode_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +89,7 @@ def profit_by_discount_band(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_profit_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.monthly_profit_by_category(_frames(spark, folder).fact)
+    return reports.monthly_profit_by_category(_split_frames(spark, folder).fact)
 
 
 def profit_rollup_year_category_subcategory(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,11 +179,11 @@ def type_order_lines(spark: SparkSession, folder: str, location: str | None = No
 
 
 def build_fact_orders(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    return _store(spark, "fact_orders", _frames(spark, folder).fact, location)
+    return _store(spark, "fact_orders", _split_frames(spark, folder).fact, location)
 
 
 def build_profit_summary(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    return _store(spark, "fact_profit_summary", _frames(spark, folder).summary, location)
+    return _store(spark, "fact_profit_summary", _split_frames(spark, folder).summary, location)
 
 
 def refresh_sales_mart(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
@@ -248,12 +255,12 @@ def reconcile_customer_profit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_year_rows_and_loss(spark: SparkSession, folder: str, year: int = 2016) -> DataFrame:
-    return quality.check_year_rows_and_loss(_frames(spark, folder).summary, year)
+    return quality.check_year_rows_and_loss(_split_frames(spark, folder).summary, year)
 
 
 def run_quality_suite(spark: SparkSession, folder: str, year: int = 2016) -> DataFrame:
     received = _frames(spark, folder)
-    m = received.with_missing_columns()
+    m = received.with_missing_columns().with_stored_dimensions()
     return quality.run_quality_suite(spark, m.landed_orders, m.landed_customers, m.landed_products,
                                      m.fact, m.summary, year, _landing_tables(received))
 
@@ -284,7 +291,7 @@ def product_price_spread_by_state(spark: SparkSession, folder: str) -> DataFrame
 
 
 def line_price_consistency(spark: SparkSession, folder: str) -> DataFrame:
-    m = _frames(spark, folder)
+    m = _split_frames(spark, folder)
     return profiling.line_price_consistency(m.fact, m.landed_products)
 
 
@@ -311,7 +318,7 @@ def orphan_order_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def referential_integrity_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    m = _frames(spark, folder)
+    m = _split_frames(spark, folder)
     return profiling.referential_integrity_by_year(m.fact, m.dim_customers, m.dim_contacts, m.dim_products)
 
 
@@ -358,7 +365,7 @@ def customer_rank_in_region(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profit_by_country_state(spark: SparkSession, folder: str) -> DataFrame:
-    m = _frames(spark, folder)
+    m = _split_frames(spark, folder)
     return customers.profit_by_country_state(m.fact, m.dim_customers)
 
 
@@ -373,7 +380,7 @@ def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
 def summary_for_customer(spark: SparkSession, folder: str, customer_id: str | None = None) -> DataFrame:
     """Summary rows of one customer; without an id, of the smallest known
     customer id."""
-    m = _frames(spark, folder)
+    m = _split_frames(spark, folder)
     if customer_id is None:
         customer_id = m.dim_customers.agg(F.min("customer_id")).first()[0]
     return reports.summary_for_customer(m.summary, customer_id)
@@ -398,7 +405,7 @@ def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> Data
 
 
 def approx_profit_percentiles_by_subcategory(spark: SparkSession, folder: str) -> DataFrame:
-    m = _frames(spark, folder)
+    m = _split_frames(spark, folder)
     return sketches.approx_profit_percentiles_by_subcategory(m.fact, m.dim_products)
 
 
@@ -421,17 +428,17 @@ def reconcile_refunds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def discount_profit_slope_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    m = _frames(spark, folder)
+    m = _split_frames(spark, folder)
     return modeling.discount_profit_slope_by_category(m.fact, m.dim_products)
 
 
 def profit_outlier_lines(spark: SparkSession, folder: str) -> DataFrame:
-    m = _frames(spark, folder)
+    m = _split_frames(spark, folder)
     return modeling.profit_outlier_lines(m.fact, m.dim_products)
 
 
 def loss_line_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.loss_line_classifier(_frames(spark, folder).fact)
+    return modeling.loss_line_classifier(_split_frames(spark, folder).fact)
 
 
 def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
@@ -440,12 +447,12 @@ def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    m = _frames(spark, folder)
+    m = _split_frames(spark, folder)
     return modeling.product_recommendations(m.fact, m.dim_customers)
 
 
 def monthly_profit_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    m = _frames(spark, folder)
+    m = _split_frames(spark, folder)
     return modeling.monthly_profit_forecast(m.fact, m.dim_products)
 
 
@@ -473,7 +480,7 @@ def profit_by_segment_at_order_time(spark: SparkSession, folder: str) -> DataFra
 
 
 def write_fact_partitioned_by_month(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    return exports.write_fact_partitioned_by_month(_frames(spark, folder).fact, _mart(spark, location))
+    return exports.write_fact_partitioned_by_month(_split_frames(spark, folder).fact, _mart(spark, location))
 
 
 STANDARD_REPORTS = ["profit_by_year", "profit_by_year_category", "profit_by_customer", "profit_by_customer_year",
@@ -509,7 +516,7 @@ def export_report_files(spark: SparkSession, folder: str, location: str | None =
 
 
 def profit_margin_by_subcategory_year(spark: SparkSession, folder: str) -> DataFrame:
-    m = _frames(spark, folder)
+    m = _split_frames(spark, folder)
     return reports.profit_margin_by_subcategory_year(m.fact, m.dim_products)
 
 
@@ -524,3 +531,55 @@ def customer_churn_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
 
 def basket_pair_lift(spark: SparkSession, folder: str, min_support: int = 3) -> DataFrame:
     return customers.basket_pair_lift(_frames(spark, folder).fact, min_support)
+
+
+def apply_price_list_to_mart(spark: SparkSession, folder: str, location: str) -> DataFrame:
+    """Take the price list in ``folder`` into the mart at ``location``; returns its profit summary afterwards."""
+    return maintenance.apply_price_list(read_table(spark, folder, "product_catalog"), Mart(spark, location))
+
+
+def withdraw_cancelled_lines(spark: SparkSession, folder: str, location: str) -> DataFrame:
+    """Take order lines with a cancellation notice in table ``order_returns``
+    out of the mart at ``location``; returns its profit summary afterwards."""
+    return maintenance.withdraw_cancelled_lines(read_table(spark, folder, "order_returns"), Mart(spark, location))
+
+
+def check_stored_mart(spark: SparkSession, location: str, year: int = 2016) -> DataFrame:
+    """The eight data-quality checks on the tables of the mart at ``location`` as they are stored."""
+    return quality.check_tables(StoredFrames(Mart(spark, location)), year)
+
+
+def describe_stored_mart(spark: SparkSession, location: str, schema: str = "sales_channel") -> DataFrame:
+    """Columns of the eight tables of the mart at ``location``, read by name in ``schema``."""
+    return describe_tables(Mart(spark, location, schema))
+
+
+def stored_summary_for_customer(spark: SparkSession, location: str, customer_id: str) -> DataFrame:
+    """One customer's rows of the profit summary stored at ``location``."""
+    return reports.summary_for_customer(StoredFrames(Mart(spark, location)).summary, customer_id)
+
+
+def suggest_keys_for_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    m = _frames(spark, folder)
+    orphans = profiling.orphan_order_keys(m.typed_orders, m.dim_customers, m.dim_products)
+    return keys.suggest_keys_for_orphans(orphans, m.dim_customers, m.dim_products)
+
+
+def price_list_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    return keys.price_list_dependencies(_frames(spark, folder).landed_products)
+
+
+def rolling_active_customers(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Different customers of the last 7, 30 and 365 days; the daily sketches
+    are stored as table gold_daily_customer_sketches."""
+    daily = activity.daily_customer_sketches(_frames(spark, folder).typed_orders)
+    return activity.rolling_active_customers(_store(spark, "gold_daily_customer_sketches", daily, location))
+
+
+def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    m = _frames(spark, folder)
+    return reports.product_abc_classes(m.typed_orders, m.dim_products)
+
+
+def monthly_profit_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_profit_restatements(_frames(spark, folder).order_lines)

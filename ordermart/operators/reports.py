@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import money, money_total
+from ordermart.functions.ranking import running_total
+from ordermart.functions.storage import stored
 from ordermart.operators import with_mart_tables
+from ordermart.operators.landing import land_orders
+from ordermart.operators.model import type_order_lines
+from ordermart.operators.profiling import dedup_order_feed
 
 # Product categories the pivot report turns into columns, in column order.
 DEFAULT_PIVOT_CATEGORIES = ["Furniture", "Technology", "Stationery", "Appliances"]
@@ -411,3 +416,39 @@ SELECT date_trunc('week', order_date)::DATE AS week, ship_mode, count(*) AS line
        {_M.format(c='profit')} AS total_profit
 FROM fact_orders WHERE order_date IS NOT NULL GROUP BY 1, 2
 """)
+
+
+def product_abc_classes(typed: DataFrame, products: DataFrame) -> DataFrame:
+    """Known products by falling sales: sales, position, running sales, and
+    class A while the products before one have less than 80 per cent of all
+    sales, B below 95 per cent, else C. Equal sales rank by product_id."""
+    sales = typed.groupBy("product_id").agg(F.sum(F.coalesce(money("price"), F.lit(0))).alias("sales"))
+    known = stored(sales.join(products.select("product_id"), "product_id", "left_semi"))
+    total = known.agg(F.sum("sales")).first()[0] or 0
+    ranked = running_total(known, [F.desc("sales"), F.asc("product_id")], "sales")
+    before = (F.col("running") - F.col("sales")) * 100
+    share = F.when(before < F.lit(total * 80), "A").when(before < F.lit(total * 95), "B").otherwise("C")
+    return ranked.select("product_id", F.col("sales").cast("double"), F.col("position").cast("bigint"),
+                         F.col("running").cast("double").alias("running_sales"), share.alias("class"))
+
+
+def monthly_profit_restatements(order_lines: DataFrame) -> DataFrame:
+    """Per order month and month of landing: lines and profit that arrived
+    then, and the order month's profit as known at the end of it."""
+    typed = type_order_lines(land_orders(dedup_order_feed(order_lines)), carry=("landed_at",)).where(F.col("order_date").isNotNull())
+    landed = F.to_date(F.to_utc_timestamp("landed_at", F.current_timezone()))
+    arrived = typed.groupBy(F.trunc("order_date", "month").alias("month"), F.trunc(landed, "month").alias("landed_month")).agg(
+        F.count("*").alias("new_lines"), F.sum(F.coalesce(money("profit"), F.lit(0))).alias("new_profit"))
+    upto = Window.partitionBy("month").orderBy("landed_month")
+    return arrived.select("month", "landed_month", "new_lines", F.col("new_profit").cast("double"),
+                          F.sum("new_profit").over(upto).cast("double").alias("known_profit"))
+
+
+PRODUCT_ABC_CLASSES_SQL = with_mart_tables("""
+SELECT product_id, sales::DOUBLE AS sales, position, running::DOUBLE AS running_sales,
+       CASE WHEN (running - sales) * 100 < total * 80 THEN 'A' WHEN (running - sales) * 100 < total * 95 THEN 'B' ELSE 'C' END AS class
+FROM (SELECT *, row_number() OVER w AS position, sum(sales) OVER (w ROWS UNBOUNDED PRECEDING) AS running, sum(sales) OVER () AS total
+      FROM (SELECT product_id, sum(coalesce(round(price::DECIMAL(28,6), 2)::DECIMAL(28,2), 0))::DECIMAL(28,2) AS sales FROM fact_orders
+            WHERE product_id IN (SELECT product_id FROM dim_products_details) GROUP BY 1)
+      WINDOW w AS (ORDER BY sales DESC, product_id))
+""")

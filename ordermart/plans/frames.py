@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.functions.storage import stored
 from ordermart.operators import landing, model
 from ordermart.sources.tables import FEED_TABLES, read_table
 
@@ -42,6 +43,15 @@ class MartFrames:
                           filled(self.customer_sheet, landing.CUSTOMER_HEADERS, landing.CUSTOMER_COLUMNS),
                           filled(self.product_catalog, landing.PRODUCT_HEADERS, landing.PRODUCT_COLUMNS))
 
+    def with_stored_dimensions(self) -> "MartFrames":
+        """The same frames with customers and products stored in the
+        checkpoint folder. A join with an aggregate of the same plan keeps
+        all lines of a key in one task; one with a stored table can be split."""
+        out = MartFrames(self.order_lines, self.customer_sheet, self.product_catalog)
+        out.customer_survivors = stored(self.customer_survivors)
+        out.dim_products = stored(self.dim_products)
+        return out
+
     @cached_property
     def landed_orders(self) -> DataFrame:
         return landing.land_orders(self.order_lines)

@@ -298,6 +298,29 @@ def refresh_mart(
     return spark.createDataFrame(rows, "table string, n bigint, rebuilt boolean")
 
 
+def describe_tables(mart: Mart) -> DataFrame:
+    """One row per column of the eight tables: table, column, type, rows and
+    filled, the rows where it is neither NULL nor an empty text. The tables
+    are read by their plain names in the mart's schema; the session's own
+    current schema is the same afterwards."""
+    spark, found = mart.spark, []
+    before = spark.catalog.currentDatabase()
+    for name, _ in MART_TABLES:
+        mart.register(mart.current(name))
+    mart.use_schema()
+    try:
+        for name, _ in MART_TABLES:
+            table = spark.table(name)
+            counts = [F.struct(F.lit(f.name).alias("column"), F.lit(f.dataType.simpleString()).alias("type"), F.count_if(
+                F.col(f.name).isNotNull() & (F.col(f.name).cast("string") != "")).alias("filled")) for f in table.schema]
+            row = table.agg(F.count("*").alias("rows"), F.array(*counts).alias("columns"))
+            found.append(row.select(F.lit(name).alias("table"), F.explode("columns").alias("c"), "rows").select(
+                "table", "c.column", "c.type", "rows", "c.filled"))
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+    return reduce(DataFrame.unionByName, found)
+
+
 def audit_mart(feeds: dict[str, Feed], mart: Mart) -> DataFrame:
     """Compare each stored table with what a refresh from ``feeds`` would
     store now; one row per table (see ``quality.compare_tables``). The mart
