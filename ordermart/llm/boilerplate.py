@@ -1,13 +1,17 @@
 """Removal of lines that a site repeats on many of its pages.
 
-A line is boilerplate for its site when one page in a hundred holds it, or a
-thousand pages of a site of any size. Footers of one section or language fill
-only a few per cent of a site; sentences that writers repeat by chance stay
-far below that. Exact copies of a page count as one page, so a copied page
-does not make its own lines boilerplate. The same line stays on other sites
-where it is rare. Counting works on line hashes with partial sums, so a line that
-a large site repeats on every page costs one row per task. Only pages that
-lose a line are joined with what they lose.
+A line is boilerplate for its site when one page in a hundred holds it.
+Footers of one section or language fill only a few per cent of a site;
+sentences that writers repeat by chance stay far below that. The share alone
+decides, so a site's size does not matter. Exact copies of a page count as
+one page, so a copied page does not make its own lines boilerplate. The same
+line stays on other sites where it is rare.
+
+Counting works on line hashes with partial sums, so a line that a large site
+repeats on every page costs one row per task. Since each boilerplate line
+fills a share of its site's pages, a site has only a limited number of them:
+at most a page's number of lines for each time the share goes into one. They
+are joined to the pages as one list per site.
 """
 
 from __future__ import annotations
@@ -15,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.storage import stored, with_row_keys
+from ordermart.functions.storage import stored
+from ordermart.llm.text import unused_name
 
 
 def _lines(text: Column) -> Column:
@@ -27,39 +32,35 @@ def _key(line: Column) -> Column:
 
 
 def _page_lines(pages: DataFrame) -> DataFrame:
-    """(page, site, print, line) once for each distinct line of a page that
-    holds more than blanks; ``print`` is the hash of the page's text."""
+    """(site, print, line) once for each distinct line of a different page
+    that holds more than blanks; ``print`` is the hash of the page's text."""
     filled = F.filter(_lines(F.col("text")), lambda x: F.btrim(x) != "")
     return pages.where(F.col("site").isNotNull()).select(
-        "page", "site", F.xxhash64("text").alias("print"), F.explode(F.array_distinct(F.transform(filled, _key))).alias("line"))
+        "site", F.xxhash64("text").alias("print"), F.explode(F.array_distinct(F.transform(filled, _key))).alias("line")).distinct()
 
 
-def site_boilerplate(pages: DataFrame, max_share: float, min_pages: int, many_pages: int) -> DataFrame:
+def site_boilerplate(pages: DataFrame, max_share: float, min_pages: int) -> DataFrame:
     """(site, line, n_pages, share) of lines that fill at least ``min_pages``
-    pages and either ``max_share`` of all pages of their site or ``many_pages``."""
-    per_line = _page_lines(pages).select("site", "line", "print").distinct().groupBy("site", "line").agg(F.count("*").alias("n_pages"))
+    pages and ``max_share`` of all pages of their site. ``pages``: site, text."""
+    per_line = _page_lines(pages).groupBy("site", "line").agg(F.count("*").alias("n_pages"))
     totals = pages.where(F.col("site").isNotNull()).select("site", F.xxhash64("text").alias("print")).distinct().groupBy("site").agg(F.count("*").alias("site_pages"))
     # The count decides before the join, which leaves few rows of a large site.
     held = per_line.where(F.col("n_pages") >= min_pages).join(totals, "site")
-    return held.select("site", "line", "n_pages", (F.col("n_pages") / F.col("site_pages")).alias("share")).where(
-        (F.col("share") >= max_share) | (F.col("n_pages") >= many_pages))
+    return held.select("site", "line", "n_pages", (F.col("n_pages") / F.col("site_pages")).alias("share")).where(F.col("share") >= max_share)
 
 
-def drop_site_boilerplate(docs: DataFrame, site: str = "source", text: str = "text",
-                          max_share: float = 0.01, min_pages: int = 3, many_pages: int = 1000) -> DataFrame:
+def drop_site_boilerplate(docs: DataFrame, site: str = "source", text: str = "text", max_share: float = 0.01, min_pages: int = 3) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``; all other
-    columns and all rows stay.
+    columns and all rows stay. ``site`` names the column that tells sites
+    apart, such as a host.
 
     Lines compare without spaces at
     their ends; blank lines are never boilerplate. A row without text or
     without a site is left as it is, and a text made of boilerplate alone
     becomes empty."""
-    rows = with_row_keys(docs)
-    pages = rows.select(F.col("_row").alias("page"), F.col(site).alias("site"), F.col(text).alias("text"))
-    boilerplate = stored(site_boilerplate(pages, max_share, min_pages, many_pages).select("site", "line"))
-    losses = _page_lines(pages).join(boilerplate, ["site", "line"], "left_semi").groupBy("page").agg(
-        F.collect_list("line").alias("_lost_lines"))
-    kept = F.filter(_lines(F.col(text)), lambda x: ~F.array_contains("_lost_lines", _key(x)))
-    cleaned = F.when(F.col("_lost_lines").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
-    joined = rows.join(losses.withColumnRenamed("page", "_row"), "_row", "left")
-    return joined.select(*[cleaned.alias(c) if c == text else c for c in docs.columns])
+    pages = docs.select(F.col(site).alias("site"), F.col(text).alias("text"))
+    own, lines = unused_name(docs, "site_name"), unused_name(docs, "site_lines")
+    lists = stored(site_boilerplate(pages, max_share, min_pages).groupBy(F.col("site").alias(own)).agg(F.collect_list("line").alias(lines)))
+    kept = F.filter(_lines(F.col(text)), lambda x: ~F.array_contains(lines, _key(x)))
+    cleaned = F.when(F.col(lines).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
+    return docs.join(lists, F.col(site) == F.col(own), "left").select(*[cleaned.alias(c) if c == text else c for c in docs.columns])

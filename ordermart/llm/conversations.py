@@ -21,6 +21,11 @@ from ordermart.functions.storage import stored
 BLOCK_TURNS = 256
 
 
+def _null_safe_hash(*columns: str) -> Column:
+    """Hash that tells a null in one column from a null in another; ``xxhash64`` alone skips nulls."""
+    return F.xxhash64(*[x for c in columns for x in (F.col(c).isNull(), F.col(c))])
+
+
 def _turns(log: DataFrame, conversation: str, turn: str, role: str, text: str) -> DataFrame:
     """Distinct turns with their block and hash."""
     rows = log.where(F.col(conversation).isNotNull()).select(
@@ -28,7 +33,7 @@ def _turns(log: DataFrame, conversation: str, turn: str, role: str, text: str) -
     rows = rows.distinct()
     return rows.select("*", F.floor(F.coalesce("turn", F.lit(0)) / BLOCK_TURNS).alias("block"),
                        # Longs could overflow in a sum, decimals can't.
-                       F.xxhash64("turn", "role", "text").cast("decimal(20,0)").alias("hash"))
+                       _null_safe_hash("turn", "role", "text").cast("decimal(20,0)").alias("hash"))
 
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
@@ -51,9 +56,9 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
 
 def _render(role: Column, text: Column) -> Column:
-    """One turn between markers; marker openings inside the text are broken up."""
-    plain = F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("< |"))
-    return F.concat(F.lit("<|im_start|>"), F.coalesce(role, F.lit("unknown")), F.lit("\n"), plain, F.lit("<|im_end|>\n"))
+    """One turn between markers; marker openings inside the role or the text are broken up."""
+    name, plain = (F.replace(F.coalesce(x, F.lit(other)), F.lit("<|"), F.lit("< |")) for x, other in ((role, "unknown"), (text, "")))
+    return F.concat(F.lit("<|im_start|>"), name, F.lit("\n"), plain, F.lit("<|im_end|>\n"))
 
 
 def format_conversations(log: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role",

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.functions.storage import stored, with_row_keys
+from ordermart.functions.storage import stored
 
 ASSIGNMENT = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Kind and pattern, in the order in which spans of one start are listed.
@@ -74,8 +74,8 @@ def find_credentials(docs: DataFrame, id_column: str = "doc_id", text: str = "te
     Spans are listed as ``kind:start:end``. An opaque string counts only if
     at most ``max_owners`` owners hold it and it lies in no other span. A
     null text has no spans; rows without an owner count as one owner."""
-    texts = with_row_keys(docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
-                        F.col(text).alias("text"))).withColumnRenamed("_row", "row")
+    texts = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"),
+                               F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"), F.col(text).alias("text")))
     found = stored(credential_candidates(texts))
     holders = found.groupBy("value", "print").agg(F.min("owner").alias("owner"))
     spread = stored(holders.groupBy("value").agg(F.count_distinct("owner").alias("owners")))

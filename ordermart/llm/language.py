@@ -13,7 +13,6 @@ characters, and the bytes of characters beyond ASCII.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,15 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.storage import with_row_keys
-from ordermart.llm.text import hash_fold, slices
+from ordermart.llm.text import by_position, hash_fold, slices
 
 _BYTES = np.arange(256)
 #: Symbol of each byte: 0 for ASCII characters that are no letters.
 SYMBOL = np.where(_BYTES >= 0x80, _BYTES - 0x80 + 27, 0)
 SYMBOL[0x61:0x7B] = SYMBOL[0x41:0x5B] = np.arange(1, 27)
 SIZE = int(SYMBOL.max()) + 1
-LETTER = re.compile(r"[^\W\d_]")
 NONE = "und"
 
 
@@ -90,6 +87,13 @@ class ContextTrees:
         escape = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1)
         return np.where(counts > 0, counts / np.maximum(total + kinds, 1), escape * shorter), escape
 
+    @classmethod
+    def restored(cls, parts: dict) -> "ContextTrees":
+        """Trees from their parts, ``vars(trees)``. Plain arrays travel to workers that lack this package."""
+        trees = cls.__new__(cls)
+        vars(trees).update(parts)
+        return trees
+
     def code_lengths(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Bits that each language needs for each text."""
         bits = np.zeros((len(offsets) - 1, len(self.languages)))
@@ -105,28 +109,42 @@ class ContextTrees:
         return bits
 
 
+def _languages(trees: ContextTrees | None, data: np.ndarray, offsets: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """Language and score of every text."""
+    letters = np.add.reduceat(np.concatenate([(SYMBOL[data] > 0) & (data < 0x80), [False]]).astype(np.int64), offsets[:-1])
+    letters[offsets[1:] == offsets[:-1]] = 0
+    written = letters > 0
+    for i in np.flatnonzero(~written & (offsets[1:] > offsets[:-1])):
+        written[i] = any(map(str.isalpha, data[offsets[i]:offsets[i + 1]].tobytes().decode()))
+    if trees is None:
+        return [NONE] * len(written), np.zeros(len(written))
+    bits = trees.code_lengths(data, offsets)
+    best = bits.argmin(axis=1)
+    score = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
+    return [trees.languages[b] if w else NONE for b, w in zip(best, written)], np.where(written, score, 0.0)
+
+
 def _identifier(model):
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = model.value
+        trees = ContextTrees.restored(model.value) if model.value else None
         for rows, data, offsets in slices(batches):
-            letters = np.add.reduceat(np.concatenate([(SYMBOL[data] > 0) & (data < 0x80), [False]]).astype(np.int64), offsets[:-1])
-            letters[offsets[1:] == offsets[:-1]] = 0
-            written = letters > 0
-            for i in np.flatnonzero(~written & (offsets[1:] > offsets[:-1])):
-                written[i] = LETTER.search(data[offsets[i]:offsets[i + 1]].tobytes().decode()) is not None
-            if trees is None:
-                names, score = [NONE] * len(rows), np.zeros(len(rows))
-            else:
-                bits = trees.code_lengths(data, offsets)
-                best = bits.argmin(axis=1)
-                score = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
-                names = [trees.languages[b] if w else NONE for b, w in zip(best, written)]
-                score = np.where(written, score, 0.0)
+            names, score = _languages(trees, data, offsets)
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(names, pa.string()), pa.array(score)], ["id", "lang_pred", "score"])
 
     return identify
 
 
+def _keeper(model, columns: list[str], text: str, min_score: float):
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees = ContextTrees.restored(model.value)
+        for rows, data, offsets in slices(by_position(batches), str(columns.index(text))):
+            names, score = _languages(trees, data, offsets)
+            kept = rows.filter(pa.array((np.array(names) != NONE) & (score >= min_score)))
+            yield pa.RecordBatch.from_arrays(kept.columns, columns)
+
+    return keep
+
+
 def train_context_trees(labelled: DataFrame, text: str = "text", lang: str = "lang", id_column: str = "doc_id",
                         sample_docs: int = 4000) -> ContextTrees | None:
     """Count the trees from about ``sample_docs`` texts of each language,
@@ -151,7 +169,7 @@ def identify_languages(docs: DataFrame, trees: ContextTrees | None, id_column: s
     that language if all are equally likely before the text is read.
     ``und`` with score 0 for null texts and texts without any letter, or if
     there are no trees."""
-    model = docs.sparkSession.sparkContext.broadcast(trees)
+    model = docs.sparkSession.sparkContext.broadcast(vars(trees) if trees else None)
     source = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     found = source.mapInArrow(_identifier(model), f"id {source.schema['id'].dataType.simpleString()}, lang_pred string, score double")
     return found.withColumnRenamed("id", id_column)
@@ -160,7 +178,8 @@ def identify_languages(docs: DataFrame, trees: ContextTrees | None, id_column: s
 def held_out_languages(docs: DataFrame, id_column: str = "doc_id", text: str = "text", lang: str = "lang",
                        folds: int = 4, held_out_fold: int = 2) -> DataFrame:
     """``identify_languages`` for all rows with trees from the rows outside
-    ``held_out_fold``, and ``held_out`` to tell them apart."""
+    ``held_out_fold``, and ``held_out`` to tell them apart. A row without an
+    id is in no fold: nothing is learned from it, and its ``held_out`` is null."""
     fold = hash_fold(id_column, folds)
     trees = train_context_trees(docs.where(fold != held_out_fold), text, lang, id_column)
     found = identify_languages(docs, trees, id_column, text)
@@ -172,9 +191,8 @@ def keep_identified(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     """``docs`` without rows whose language can't be told: no letters, or no
     language that is likelier than all others together. If no labelled text
     is there to learn from, every row with a letter stays."""
-    rows = with_row_keys(docs)
-    trees = train_context_trees(rows.where(hash_fold(id_column, folds) != held_out_fold), text, lang, id_column)
+    trees = train_context_trees(docs.where(hash_fold(id_column, folds) != held_out_fold), text, lang, id_column)
     if trees is None:
-        return rows.where(F.col(text).rlike(r"\p{L}")).select(docs.columns)
-    found = identify_languages(rows, trees, "_row", text).where((F.col("lang_pred") != NONE) & (F.col("score") >= min_score))
-    return rows.join(found, "_row", "left_semi").select(docs.columns)
+        return docs.where(F.col(text).rlike(r"\p{L}"))
+    model = docs.sparkSession.sparkContext.broadcast(vars(trees))
+    return docs.mapInArrow(_keeper(model, docs.columns, text, min_score), docs.schema)

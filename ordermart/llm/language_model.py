@@ -36,7 +36,7 @@ PROBES = 7
 TASK_TOKENS = 2_000_000
 COMMON_SHARE = 1e-6
 #: Bytes of training text for each hash range.
-RANGE_BYTES = 24 << 20
+RANGE_BYTES = 8 << 20
 
 
 def _token_stream(hasher: SpanHasher, data: np.ndarray, offsets: np.ndarray):
@@ -147,6 +147,13 @@ class CountFilter:
         self.starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.uint64)[:-1]
         self.data = np.zeros(int(sizes.sum()), np.uint8)
 
+    @classmethod
+    def restored(cls, parts: dict) -> "CountFilter":
+        """A filter from its parts, ``vars(filter)``. Plain arrays travel to workers that lack this package."""
+        found = cls.__new__(cls)
+        vars(found).update(parts)
+        return found
+
     def put(self, part: int, block: bytes) -> None:
         start = int(self.starts[part])
         self.data[start:start + len(block)] = np.frombuffer(block, np.uint8)
@@ -204,7 +211,7 @@ def _leveler(model):
     """Add the levels of the words in one group of hash ranges to ``levels``, a byte for each token."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, hasher = model.value, SpanHasher(fold_case=True)
+        words, hasher = CountFilter.restored(model.value), SpanHasher(fold_case=True)
         for rows, data, offsets in slices(batches):
             tokens, _, bounds = _token_stream(hasher, data, offsets)
             levels = (_known_levels(rows, len(tokens)) + words.level(tokens)).astype(np.uint8)
@@ -217,6 +224,7 @@ def _leveler(model):
 def _scorer(model, weight: float):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, pairs, common, common_counts, total, different = model.value
+        words, pairs = CountFilter.restored(words), CountFilter.restored(pairs)
         hasher = SpanHasher(fold_case=True)
         scale = total + 0.1 * (different + 1)
 
@@ -304,13 +312,13 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     if len(word_groups) + len(pair_groups) > 2:
         source = stored(source)  # every pass must see the same row numbers
     for group in word_groups[:-1]:
-        model = context.broadcast(_gathered(built, 1, sizes[0], group))
+        model = context.broadcast(vars(_gathered(built, 1, sizes[0], group)))
         source = stored(source.mapInArrow(_leveler(model), f"row bigint, id {id_type}, text string, levels binary"))
         model.destroy()
     words = _gathered(built, 1, sizes[0], word_groups[-1])
     passes = []
     for group in pair_groups:
-        model = context.broadcast((words, _gathered(built, 2, sizes[1], group), hashes[order],
+        model = context.broadcast((vars(words), vars(_gathered(built, 2, sizes[1], group)), hashes[order],
                                    common["count"].to_numpy(np.int64)[order], total, different))
         found = source.mapInArrow(_scorer(model, weight), (
             f"row bigint, id {id_type}, n_tokens bigint, n_common bigint, common_score double, score double, rare array<bigint>"))

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from ordermart.functions.graph import connected_components
-from ordermart.functions.storage import stored, with_row_keys
+from ordermart.functions.storage import stored
+from ordermart.llm.text import unused_name
 from ordermart.llm.tokens import text_bytes
 
 SEED = 42
@@ -127,6 +128,9 @@ def simhash_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text
 def keep_one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """``docs`` without near copies: of each group one row stays, one with
     the smallest id. Null ids come after all others."""
-    rows = with_row_keys(docs).withColumn("_key", F.struct(F.col(id_column).isNull().alias("none"), F.col(id_column).alias("id"), "_row"))
-    first = simhash_groups(rows, "_key", text, **options).where(F.col("_key") == F.col("component_id"))
-    return rows.join(first.select("_key._row"), "_row", "left_semi").select(docs.columns)
+    row = unused_name(docs, "row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()))
+    key = F.struct(F.col(id_column).isNull().alias("none"), F.col(id_column).alias("id"), F.col(row).alias("row"))
+    first = simhash_groups(rows.select(key.alias("key"), F.col(text).alias("text")), "key", "text", **options)
+    first = first.where(F.col("key") == F.col("component_id")).select(F.col("key.row").alias(row))
+    return rows.join(first, row, "left_semi").select(docs.columns)

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 512 << 10
@@ -38,6 +38,20 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def by_position(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches with column numbers for names, so that equal names do not matter."""
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays(batch.columns, [str(i) for i in range(batch.num_columns)])
+
+
 def hash_fold(column: str, modulus: int) -> Column:
     """Fold number of a row: CRC-32 of the id's decimal text modulo ``modulus``."""
     return F.crc32(F.col(column).cast("string")) % modulus
