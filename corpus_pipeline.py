@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.storage import stored
+from ordermart.functions.storage import remove_stored, store
 from ordermart.llm.boilerplate import drop_site_boilerplate
 from ordermart.llm.decontamination import remove_benchmark_passages
 from ordermart.llm.language import keep_identified
@@ -58,7 +58,10 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to ``documents`` in ``folder``; each result is stored before the next stage reads it."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs, path = spark.read.parquet(f"{folder}/documents.parquet"), None
     for _, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, folder))
+        docs, newer = store(stage(spark, docs, folder))
+        if path:
+            remove_stored(spark, path)
+        path = newer
     return STAGES[-1][1](spark, docs, folder)

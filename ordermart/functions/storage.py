@@ -5,7 +5,6 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 _written: set[str] = set()
@@ -40,9 +39,3 @@ def remove_stored(spark: SparkSession, path: str) -> None:
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
     _written.discard(path)
-
-
-def with_row_keys(df: DataFrame) -> DataFrame:
-    """``df``, stored with a key of its own for each row in ``_row``. Joins
-    on it keep repeated rows and rows with null ids apart."""
-    return stored(df.withColumn("_row", F.monotonically_increasing_id()))
