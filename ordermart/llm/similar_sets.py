@@ -5,16 +5,18 @@ a whole band meet in one bucket. Copies of one set are a single entry,
 however many documents hold it.
 
 The entries of a bucket are not compared pair by pair. First each is
-compared with one entry of its bucket, on the full sets, and links join them
-to groups. Only entries of different groups can still add a link that
-matters, so the next round compares the bucket's entries outside its largest
-group with the others, first a few of them and then more each round, until
-each bucket is one group or all its pairs across groups have been compared.
+compared with one entry of its bucket, the pivot, on the full sets, and
+links join them to groups. Then only entries of different groups can still
+add a link that matters. Each has a small bit pattern of the elements it has
+beyond the pivot, and one of those it lacks. Two entries' patterns and their
+numbers of elements limit what they can have in common, so nearly all pairs
+that are no link drop out inside the join, and the rest are compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,8 @@ from ordermart.functions.storage import stored
 from ordermart.llm.sketching import band_keys, shingle_sets, sketches
 from ordermart.llm.text import SpanHasher, mix64, slices
 
-#: Entries of a bucket that are compared with the others in the second round; each later round takes so many times more.
-GROWTH = 64
+#: 64-bit words of a bit pattern.
+WORDS = 8
 
 
 def _set_hashes(elements: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -76,31 +78,61 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * (F.size("left") + F.size("right") - common)).select("a", "b")
 
 
+def _pattern(elements: Column) -> Column:
+    """Bits of the elements: one for each, though some may share theirs."""
+    def word(number: Column) -> Column:
+        own = F.filter(elements, lambda x: F.shiftright(x, 6).bitwiseAND(F.lit(WORDS - 1)) == number)
+        return F.aggregate(own, F.lit(0).cast("bigint"), lambda bits, x: bits.bitwiseOR(
+            F.call_function("shiftleft", F.lit(1).cast("bigint"), x.bitwiseAND(F.lit(63)).cast("int"))))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(WORDS - 1)), word)
+
+
+def _set_bits(patterns: list[Column]) -> Column:
+    return sum((F.bit_count(reduce(Column.bitwiseAND, [F.get(p, F.lit(i)) for p in patterns])) for i in range(WORDS)), F.lit(0))
+
+
+def _differences(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """For every (entry, lead): what the entry has beyond its lead and what
+    it lacks of it, each as number, pattern and elements without a bit of their own."""
+    own, other = sets, sets.select(F.col("entry").alias("lead"), F.col("elements").alias("other"))
+    both = pairs.join(own, "entry").join(other, "lead")
+    both = both.select("entry", "lead", F.array_except("elements", "other").alias("more"), F.array_except("other", "elements").alias("less"))
+    found = both.select("entry", "lead", *[F.struct(F.size(c).alias("n"), _pattern(F.col(c)).alias("bits")).alias(c) for c in ("more", "less")])
+    return found.select("entry", "lead", *[
+        F.struct(f"{c}.n", f"{c}.bits", (F.col(f"{c}.n") - _set_bits([F.col(f"{c}.bits")])).alias("hidden")).alias(c) for c in ("more", "less")])
+
+
+def _most_common(lead_size: Column) -> Column:
+    """Upper limit of the elements that entries u and v of one bucket share."""
+    def shared(part: str) -> Column:
+        return _set_bits([F.col(f"u.{part}.bits"), F.col(f"v.{part}.bits")]) + F.least(f"u.{part}.hidden", f"v.{part}.hidden")
+
+    return lead_size - F.col("u.less.n") - F.col("v.less.n") + shared("less") + shared("more")
+
+
 def _connected(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(entry, component) of all entries with links in the buckets ``members``: key, entry, size, pivot."""
-    pairs = members.where((F.col("entry") != F.col("pivot.entry")) & _may_link(F.col("size"), F.col("pivot.size"), percent))
+    members = members.where(F.col("entry") != F.col("pivot.entry"))
+    pairs = members.where(_may_link(F.col("size"), F.col("pivot.size"), percent))
     pairs = pairs.select(F.least("entry", "pivot.entry").alias("a"), F.greatest("entry", "pivot.entry").alias("b")).distinct()
     links = stored(_confirmed(pairs, sets, percent))
-    rest, wanted = members.where(F.col("entry") != F.col("pivot.entry")).select("key", "entry", "size"), GROWTH
-    while True:
-        groups = stored(connected_components(links, "a", "b").withColumnRenamed("node", "entry"))
-        groups = groups.join(groups.groupBy("component").agg(F.count("*").alias("held")), "component")
-        rest = rest.join(groups, "entry", "left").select(
-            "key", "entry", "size", F.struct(F.coalesce("held", F.lit(1)).alias("held"), F.coalesce("component", "entry").alias("component")).alias("group"))
-        rest = stored(rest)
-        mixed = rest.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("main")).where("least != main").select("key", "main")
-        rest = stored(rest.join(mixed, "key"))
-        if rest.isEmpty():
-            return groups.select("entry", "component")
-        share = F.pmod(F.xxhash64("entry"), F.lit(wanted))
-        pivots = rest.where("group != main").groupBy("key", share.alias("share")).agg(F.min(F.struct("entry", "size", "group")).alias("pivot"))
-        pivots = stored(pivots.select("key", "pivot"))
-        near = (F.col("group") != F.col("pivot.group")) & _may_link(F.col("size"), F.col("pivot.size"), percent)
-        pairs = rest.join(pivots.withColumnRenamed("key", "pivot_key"), (F.col("key") == F.col("pivot_key")) & near)
-        pairs = pairs.select(F.least("entry", "pivot.entry").alias("a"), F.greatest("entry", "pivot.entry").alias("b")).distinct()
-        links = stored(links.union(_confirmed(pairs, sets, percent)))
-        rest = rest.join(pivots.select("key", "pivot.entry"), ["key", "entry"], "left_anti").select("key", "entry", "size")
-        wanted *= GROWTH
+    groups = stored(connected_components(links, "a", "b").withColumnRenamed("node", "entry"))
+    sizes = groups.groupBy("component").agg(F.count("*").alias("held"))
+    group = F.struct(F.coalesce("held", F.lit(1)).alias("held"), F.coalesce("component", "entry").alias("component"))
+    rest = stored(members.join(groups.join(sizes, "component"), "entry", "left").select(
+        "key", "entry", "size", F.col("pivot.entry").alias("lead"), F.col("pivot.size").alias("lead_size"), group.alias("group")))
+    mixed = rest.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("main")).where("least != main").select("key", "main")
+    rest = stored(rest.join(mixed, "key"))
+    if rest.isEmpty():
+        return groups
+    marked = stored(rest.join(stored(_differences(rest.select("entry", "lead").distinct(), sets)), ["entry", "lead"]))
+    possible = (100 + percent) * _most_common(F.col("u.lead_size")) >= percent * (F.col("u.size") + F.col("v.size"))
+    pairs = marked.where("group != main").alias("u").join(
+        marked.alias("v"), (F.col("u.key") == F.col("v.key")) & (F.col("u.group") != F.col("v.group")) & _may_link(F.col("u.size"), F.col("v.size"), percent) & possible)
+    pairs = pairs.select(F.least("u.entry", "v.entry").alias("a"), F.greatest("u.entry", "v.entry").alias("b")).distinct()
+    links = links.union(_confirmed(pairs, sets, percent))
+    return connected_components(links, "a", "b").withColumnRenamed("node", "entry")
 
 
 def similar_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text", shingle: int = 2, percent: int = 80,
