@@ -6,6 +6,7 @@ location from the session (see ``ordermart.plans.mart``)."""
 from __future__ import annotations
 
 import logging
+import secrets
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from ordermart.operators import (
     quality,
     reports,
     returns,
+    sharing,
     sketches,
 )
 from ordermart.functions.storage import stored
@@ -30,6 +32,7 @@ from ordermart.plans.frames import MartFrames, StoredFrames
 from ordermart.plans import exports, maintenance
 from ordermart.plans.incremental import add_json_delivery
 from ordermart.plans.mart import Mart, audit_mart, describe_tables, refresh_mart
+from ordermart.plans.publishing import publish_checked_refresh as publish_feeds
 from ordermart.sources import json_orders
 from ordermart.sources.tables import file_feeds, parquet_feeds, read_table
 
@@ -233,12 +236,8 @@ def landed_row_counts(spark: SparkSession, folder: str, location: str | None = N
     return spark.createDataFrame(rows, "table string, n bigint")
 
 
-def _landing_tables(m: MartFrames) -> dict[str, DataFrame]:
-    return {"products_columns": m.landed_products, "customers_columns": m.landed_customers, "orders_columns": m.landed_orders}
-
-
 def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_required_columns(spark, _landing_tables(_frames(spark, folder)))
+    return quality.check_required_columns(spark, _frames(spark, folder).landing_tables())
 
 
 def check_customer_id_unique(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,7 +261,7 @@ def run_quality_suite(spark: SparkSession, folder: str, year: int = 2016) -> Dat
     received = _frames(spark, folder)
     m = received.with_missing_columns().with_stored_dimensions()
     return quality.run_quality_suite(spark, m.landed_orders, m.landed_customers, m.landed_products,
-                                     m.fact, m.summary, year, _landing_tables(received))
+                                     m.fact, m.summary, year, received.landing_tables())
 
 
 def bad_order_values_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -583,3 +582,14 @@ def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_profit_restatements(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_profit_restatements(_frames(spark, folder).order_lines)
+
+
+def publish_checked_refresh(spark: SparkSession, folder: str, location: str) -> DataFrame:
+    """Rebuild the mart at ``location`` and publish the new tables only if the required checks pass."""
+    return publish_feeds(spark, parquet_feeds(folder), Mart(spark, location, listed=False))
+
+
+def shareable_order_lines(spark: SparkSession, folder: str, secret: str | None = None, min_customers: int = 10) -> DataFrame:
+    """The fact without personal data. Customer keys stay the same between
+    runs with one ``secret``; without one, a new random secret is used."""
+    return sharing.shareable_order_lines(_split_frames(spark, folder).fact, secret or secrets.token_hex(32), min_customers)

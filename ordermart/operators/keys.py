@@ -14,7 +14,7 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 PRICE_LIST_COLUMNS = ["product_id", "category", "sub_category", "product_name", "state", "unit_price"]
 
 
-def _deletions(key: Column) -> Column:
+def deletions(key: Column) -> Column:
     """The key and every text that lacks one of its characters."""
     shorter = F.transform(F.sequence(F.lit(1), F.length(key)), lambda i: F.concat(key.substr(F.lit(1), i - 1), key.substr(i + 1, F.length(key))))
     return F.array_distinct(F.concat(F.array(key), F.when(F.length(key) > 0, shorter).otherwise(F.array())))
@@ -31,7 +31,7 @@ def keys_within_one_edit(keys: DataFrame, known: DataFrame, key: str, known_key:
     def variants(df: DataFrame, column: str, side: str) -> DataFrame:
         plain = F.translate(F.col(side), CAPITALS, CAPITALS.lower())
         rows = df.select(F.col(column).alias(side)).distinct().withColumn(f"{side}_plain", plain)
-        return rows.withColumn("variant", F.explode(_deletions(F.col(f"{side}_plain"))))
+        return rows.withColumn("variant", F.explode(deletions(F.col(f"{side}_plain"))))
 
     pairs = variants(keys, key, "a").join(variants(known, known_key, "b"), "variant").select("a", "b", "a_plain", "b_plain").distinct()
     return pairs.withColumn("edits", F.levenshtein("a_plain", "b_plain")).where("edits <= 1").select(

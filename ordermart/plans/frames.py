@@ -52,6 +52,10 @@ class MartFrames:
         out.dim_products = stored(self.dim_products)
         return out
 
+    def landing_tables(self) -> dict[str, DataFrame]:
+        """The landing tables by the names of the checks of their columns."""
+        return {"products_columns": self.landed_products, "customers_columns": self.landed_customers, "orders_columns": self.landed_orders}
+
     @cached_property
     def landed_orders(self) -> DataFrame:
         return landing.land_orders(self.order_lines)

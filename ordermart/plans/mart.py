@@ -5,8 +5,8 @@ becomes visible only when a record naming it is added to the commit log
 (``_commits``): one small JSON file per commit, written under a hidden
 temporary name and renamed into place. A stopped job therefore never exposes a partly written table:
 readers follow the log, and an uncommitted version folder is simply never
-referenced. Tables are also registered as views in the session catalog under the
-mart's schema so SQL users can query them by name.
+referenced. Tables of a mart with a chosen location are also registered as views in
+the session catalog under the mart's schema, so SQL users can query them by name.
 
 The default location is the shared folder the session names in
 ``spark.checkpoint.dir`` (falling back to the warehouse folder), the place
@@ -69,22 +69,25 @@ class Commit:
 
 
 class Mart:
-    """A catalog schema and a storage location holding the mart tables."""
+    """A catalog schema and a storage location holding the mart tables. Only
+    a ``listed`` mart points the schema's views at the tables it writes."""
 
-    def __init__(self, spark: SparkSession, location: str, schema: str = "sales_channel", format: str = "parquet"):
+    def __init__(self, spark: SparkSession, location: str, schema: str = "sales_channel", format: str = "parquet",
+                 listed: bool = True):
         self.spark = spark
         self.location = location.rstrip("/")
         self.schema = schema
         self.format = format
+        self.listed = listed
 
     @classmethod
     def in_session(cls, spark: SparkSession, schema: str = "sales_channel", fresh: bool = False) -> "Mart":
         """A mart under the session's shared folder; ``fresh`` gives a new,
-        empty location for an isolated run."""
+        empty location for an isolated run, which leaves the catalog alone."""
         loc = f"{shared_folder(spark)}/ordermart/{schema}"
         if fresh:
             loc = f"{loc}/run-{uuid.uuid4().hex[:12]}"
-        return cls(spark, loc, schema)
+        return cls(spark, loc, schema, listed=not fresh)
 
     @property
     def commit_log(self) -> str:
@@ -113,7 +116,8 @@ class Mart:
         for status in sorted(statuses or [], key=lambda st: st.getPath().getName()):
             stream = fs.open(status.getPath())
             try:
-                records.append(json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
+                record = json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+                records += record.get("tables", [record])
             finally:
                 stream.close()
         return records
@@ -130,7 +134,7 @@ class Mart:
             out.close()
         _, final = self._fs(f"{self.commit_log}/{name}.json")
         if not fs.rename(tmp, final):
-            raise OSError(f"could not commit {record['table']} at {final}")
+            raise OSError(f"could not write commit record {final}")
 
     def _log(self) -> DataFrame:
         rows = [(r["table"], r["path"], r["fingerprint"], r["n"]) for r in self._records()]
@@ -165,9 +169,16 @@ class Mart:
         n = self.read_path(path).count() + (add_to.n if add_to else 0)
         commit = Commit(name, path, fingerprint, n, tuple(add_to.parts) if add_to else ())
         self._append_record({**asdict(commit), "committed_at": time.time()})
-        self.register(commit)
+        if self.listed:
+            self.register(commit)
         return commit
 
+    def commit_together(self, commits: list[Commit]) -> None:
+        """Make versions of several tables current in one record, so that
+        whoever reads the log gets all of them or none. Catalog views stay as
+        they are: they could only be replaced one after the other."""
+        self._append_record({"tables": [asdict(c) for c in commits], "committed_at": time.time()})
+
     def register(self, commit: Commit) -> None:
         """Point the catalog view ``schema.table`` at a committed version.
         Replacing the view leaves no moment without it."""
@@ -256,7 +267,8 @@ def refresh_mart(
     table: table, n and rebuilt.
     """
     require_feeds(spark, feeds)
-    mart.create_schema()
+    if mart.listed:
+        mart.create_schema()
     raw = {f"feed:{name}": feed.read(spark) for name, feed in feeds.items()}
     deps_of = dict(MART_TABLES)
     committed = mart.latest_commits() if resume else {}
@@ -273,7 +285,8 @@ def refresh_mart(
         prior = committed.get(table)
         if prior is not None and prior.fingerprint == fingerprint:
             commit, rebuilt = prior, False
-            mart.register(prior)
+            if mart.listed:
+                mart.register(prior)
         else:
             inputs = {d: raw[d] if d.startswith("feed:") else mart.read_path(paths[d]) for d in deps}
             commit, rebuilt = mart.write(table, build_table(table, inputs), fingerprint), True

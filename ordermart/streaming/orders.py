@@ -14,8 +14,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ordermart.functions import money
@@ -23,6 +22,8 @@ from ordermart.operators.landing import land_orders
 from ordermart.operators.model import type_order_lines
 from ordermart.operators.profiling import utc_date
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_order_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """Orders files arriving in ``source`` as a stream, oldest file first;
@@ -66,62 +67,70 @@ def daily_profit_with_cutoff(stream: DataFrame, late_after_days: int = 30) -> Da
     )
 
 
-def _keep_first_within(window: int, slack: int):
-    """State function over one hash bucket of row ids: keep a row iff no
-    kept row of the same id landed at most ``window`` microseconds before.
-
-    The bucket's state holds the last kept time of each id that can still
-    block a later row; rows arrive in landing order up to ``slack``, so an
-    id whose last kept time is older than (latest time seen - slack -
-    window) can never block again and is dropped. Ids seen once in a
-    micro-batch are decided with vectorised pandas operations; only ids
-    with several rows in the batch are walked in landing order."""
-
-    def fn(key, batches: Iterator[pd.DataFrame], state):
-        ids, times, seen = state.get if state.exists else ([], [], None)
-        prior = pd.Series(list(times), index=pd.Index(list(ids), dtype="object"), dtype="int64")
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["_landed_us", "feed_file"], kind="stable").reset_index(drop=True)
-        rid, at = rows["row_id"].astype("object"), rows["_landed_us"]
-        prev = rid.map(prior)
-        repeated = rid.duplicated(keep=False).to_numpy()
-        keep = (prev.isna() | (at - prev > window)).to_numpy() & ~repeated
-        for _, idx in rows.index[repeated].groupby(rid[repeated]).items():
-            last = prev.iloc[idx[0]]
-            for i in idx:
-                if pd.isna(last) or at.iloc[i] - last > window:
-                    keep[i] = True
-                    last = at.iloc[i]
-        kept_last = at[keep].groupby(rid[keep]).max()
-        merged = pd.concat([prior[~prior.index.isin(kept_last.index)], kept_last])
-        latest = int(at.max()) if seen is None else max(seen, int(at.max()))
-        live = merged[merged >= latest - slack - window]
-        state.update((list(live.index), [int(t) for t in live], latest))
-        kept = rows[keep]
-        if len(kept):
-            yield kept
-
-    return fn
-
-
-def dedup_order_stream(stream: DataFrame, window_days: int = 90, slack_days: int = 1, buckets: int = 32) -> DataFrame:
+class KeepFirstWithin(StatefulProcessor):
+    """Keeps a row iff no kept row of the same id landed at most ``window``
+    microseconds before.
+
+    State is a map with one entry per id: when it was last kept. Rows arrive
+    in landing order up to ``slack``, so an id kept before (latest time seen
+    - slack - window) can never block again. Such entries are removed each
+    time landing time has moved on by an eighth of the window. Rows without
+    an id are never taken for copies of one another."""
+
+    def __init__(self, window: int, slack: int):
+        self.window = window
+        self.slack = slack
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.kept_at = handle.getMapState("kept_at", "row_id bigint", "landed_us bigint")
+        self.progress = handle.getValueState("progress", "latest bigint, swept bigint")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True).sort_values(["landed_us", "feed_file"], kind="stable")
+        keep = batch["row_id"].isna().to_numpy()
+        times = batch["landed_us"].to_numpy()
+        for row_id, places in batch.reset_index(drop=True).groupby("row_id").indices.items():
+            before = self.kept_at.getValue((int(row_id),))
+            last = first = before[0] if before else None
+            for i in places:
+                if last is None or times[i] - last > self.window:
+                    keep[i], last = True, int(times[i])
+            if last != first:
+                self.kept_at.updateValue((int(row_id),), (last,))
+        self._expire(int(times[-1]))
+        yield batch[keep]
+
+    def _expire(self, latest: int) -> None:
+        seen, swept = self.progress.get() or (latest, latest)
+        latest = max(latest, seen)
+        if latest - swept >= self.window // 8:
+            for row_id in [k for k, v in self.kept_at.iterator() if v[0] < latest - self.slack - self.window]:
+                self.kept_at.removeKey(row_id)
+            swept = latest
+        self.progress.update((latest, swept))
+
+    def close(self) -> None:
+        pass
+
+
+def dedup_order_stream(stream: DataFrame, window_days: int = 90, slack_days: int = 1, buckets: int = 256) -> DataFrame:
     """Drop repeated and re-sent records: a record is kept iff no kept record
     with the same row_id landed at most ``window_days`` before it. Ids are
     remembered only while they can still block a later record, so state is
-    bounded by the records of one window. State is kept per hash bucket of
+    bounded by the records of one window, and a micro-batch reads and writes
+    only the entries of its own ids. Python is called once per hash bucket of
     row_id; ``buckets`` must stay the same for the life of a checkpoint.
-    Landing times pass as microseconds, so no time zone touches them."""
+    Landing times pass as microseconds, so no time zone touches them.
+
+    Map state needs the RocksDB state store, which this sets for the session;
+    running streams and existing checkpoints keep theirs."""
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     day = 86_400_000_000
-    keyed = stream.withColumns({"_bucket": F.pmod(F.xxhash64("row_id"), F.lit(buckets)), "_landed_us": F.unix_micros("landed_at")})
-    keyed = keyed.drop("landed_at")
-    out = keyed.groupBy("_bucket").applyInPandasWithState(
-        _keep_first_within(window_days * day, slack_days * day),
-        outputStructType=keyed.schema,
-        stateStructType="row_ids array<bigint>, kept_at array<bigint>, latest bigint",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return out.withColumn("landed_at", F.timestamp_micros("_landed_us")).select(*stream.columns)
+    bucket = F.pmod(F.xxhash64("row_id", F.when(F.col("row_id").isNull(), F.col("landed_at"))), F.lit(buckets))
+    keyed = stream.withColumns({"id_bucket": bucket, "landed_us": F.unix_micros("landed_at")}).drop("landed_at")
+    out = keyed.groupBy("id_bucket").transformWithStateInPandas(
+        KeepFirstWithin(window_days * day, slack_days * day), outputStructType=keyed.schema, outputMode="Append", timeMode="None")
+    return out.withColumn("landed_at", F.timestamp_micros("landed_us")).select(*stream.columns)
 
 
 def run_to_completion(query_df: DataFrame, checkpoint: str, on_batch) -> None:

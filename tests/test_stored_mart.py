@@ -10,8 +10,10 @@ import pytest
 from ordermart import jobs
 from ordermart.operators.quality import compare_tables
 from ordermart.plans import incremental
+from ordermart.plans.frames import StoredFrames
 from ordermart.plans.mart import MART_TABLES, Mart, refresh_mart
-from ordermart.sources.tables import file_feeds, parquet_feeds, read_table
+from ordermart.plans.publishing import publish_checked_refresh
+from ordermart.sources.tables import Feed, file_feeds, parquet_feeds, read_table
 from tests.test_files import HEADER, make_workbook
 
 
@@ -136,3 +138,32 @@ def test_split_of_order_files_does_not_change_the_mart(spark, scratch):
         refresh_mart(spark, file_feeds(f"{scratch}/orders{i}", f"{scratch}/customers", f"{scratch}/products"), mart)
         found.append(_rows(mart.table("fact_orders")))
     assert found[0] == found[1] and len(found[0]) == 3
+
+
+def test_refresh_is_published_only_if_checks_pass(spark, small_dir, scratch):
+    feeds = parquet_feeds(small_dir)
+    views = {t.name for t in spark.catalog.listTables("sales_channel")} if spark.catalog.databaseExists("sales_channel") else set()
+    orders = read_table(spark, small_dir, "order_lines")
+    mart = Mart(spark, f"{scratch}/mart", listed=False)
+
+    def publish(name, delivery, **options):
+        delivery.write.parquet(f"{scratch}/{name}")
+        return tuple(publish_checked_refresh(spark, feeds | {"orders": Feed("orders", f"{scratch}/{name}")}, mart, **options).first())
+
+    without_2016 = orders.where("NOT coalesce(trim(order_date) LIKE '%2016', false)")
+    assert publish("first", without_2016) == (False, "period_has_rows,period_has_loss", 0)
+    assert mart.latest_commits() == {}
+    published, failed, n = publish("second", orders)
+    assert published and failed == "" and n == StoredFrames(mart).fact.count()
+    before = mart.latest_commits()
+    assert len(before) == 8
+    assert publish("third", without_2016) == (False, "period_has_rows,period_has_loss", n)
+    assert publish("fourth", orders.drop("discount")) == (False, "orders_columns", n)
+    assert mart.latest_commits() == before
+    # Asking for another year lets the same delivery through, all eight tables at once.
+    assert publish("fifth", without_2016, year=2015)[0]
+    assert len({c.path.split("/deliveries/")[1].split("/")[0] for c in mart.latest_commits().values()}) == 1
+    with pytest.raises(ValueError):
+        publish_checked_refresh(spark, feeds, mart, ["no_such_check"])
+    after = {t.name for t in spark.catalog.listTables("sales_channel")} if spark.catalog.databaseExists("sales_channel") else set()
+    assert after == views

@@ -7,6 +7,8 @@ import os
 import time
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,3 +129,50 @@ def test_dedup_restarts_under_other_settings(spark, arrivals, scratch):
             expected[r.row_id, r.at] += 1
             last[r.row_id] = r.at
     assert got == expected
+
+
+class _MapInMemory(dict):
+    """Map and value state without a stream."""
+
+    value = None
+
+    def getValue(self, key):
+        return super().get(key)
+
+    def updateValue(self, key, value):
+        self[key] = value
+
+    def removeKey(self, key):
+        del self[key]
+
+    def iterator(self):
+        return iter(self.items())
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def test_dedup_state_expires():
+    """Entries that can't block any more go; the kept rows equal a plain walk over all rows."""
+    rng = np.random.default_rng(4)
+    at = np.sort(rng.integers(0, 20_000, 3000))
+    rows = pd.DataFrame({"row_id": rng.integers(0, 400, 3000), "landed_us": at, "feed_file": "f"})
+    keeper = streams.KeepFirstWithin(window=800, slack=10)
+    keeper.kept_at, keeper.progress = _MapInMemory(), _MapInMemory()
+    kept, largest = [], 0
+    for start in range(0, 3000, 50):
+        kept += [tuple(r) for out in keeper.handleInputRows(None, iter([rows[start:start + 50]]), None)
+                 for r in out[["row_id", "landed_us"]].to_numpy()]
+        oldest = min(v[0] for v in keeper.kept_at.values())
+        assert oldest >= rows.landed_us[start + 49] - 800 - 10 - 800 // 8 - 400
+        largest = max(largest, len(keeper.kept_at))
+    last, expected = {}, []
+    for i, t in zip(rows.row_id, rows.landed_us):
+        if i not in last or t - last[i] > 800:
+            expected.append((i, t))
+            last[i] = t
+    assert sorted(kept) == sorted(expected)
+    assert largest < 250
