@@ -2,7 +2,8 @@
 
 Known forms are found by pattern: values assigned to names such as
 ``password``, access keys and long hexadecimal strings. Other long strings
-of letters and digits are only candidates. Every candidate is counted over
+of letters and digits are only candidates, and only if they look random:
+paths and names consist of words between separators. Every candidate is counted over
 the corpus by the number of different owners that hold it. A string that many
 owners share is a copied example; one that few hold looks like a live
 credential and is reported as ``opaque``. A page with a live credential may be
@@ -28,6 +29,19 @@ KINDS = [
     ("opaque", "[A-Za-z0-9+/_-]{20,}"),
 ]
 MIN_VALUE = 8
+#: Runs that could be a word, an abbreviation or a number.
+RUN = "[A-Z]?[a-z]+|[A-Z]+|[0-9]+"
+MAX_RUN = 3.5
+MIN_BETWEEN_SEPARATORS = 10
+
+
+def looks_random(value: Column) -> Column:
+    """Whether a string has letters and digits that change so often that its
+    runs are at most ``MAX_RUN`` characters long on average, and at most one
+    separator in ``MIN_BETWEEN_SEPARATORS`` characters."""
+    separators = F.regexp_count(value, F.lit("[+/_-]"))
+    short_runs = F.length(value) - separators <= MAX_RUN * F.regexp_count(value, F.lit(RUN))
+    return value.rlike("[0-9]") & value.rlike("[A-Za-z]") & short_runs & (separators * MIN_BETWEEN_SEPARATORS <= F.length(value))
 
 
 def _matches(text: Column, kind: int, pattern: str) -> Column:
@@ -52,8 +66,7 @@ def credential_candidates(texts: DataFrame) -> DataFrame:
     assigned = F.regexp_extract("m.found", ASSIGNMENT, 2)
     value = F.when(F.col("kind") == 0, assigned).otherwise(F.col("m.found"))
     spans = parts.select("row", "owner", "print", "kind", (end - size).alias("start"), end.alias("end"), value.alias("value"))
-    mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]")
-    spans = spans.where(F.when(F.col("kind") == 0, F.length("value") >= MIN_VALUE).when(F.col("kind") == 3, mixed).otherwise(True))
+    spans = spans.where(F.when(F.col("kind") == 0, F.length("value") >= MIN_VALUE).when(F.col("kind") == 3, looks_random(F.col("value"))).otherwise(True))
     return spans.withColumn("value", F.xxhash64("value"))
 
 
@@ -72,7 +85,7 @@ def find_credentials(docs: DataFrame, id_column: str = "doc_id", text: str = "te
     and ``spans``, the list of all spans.
 
     Spans are listed as ``kind:start:end``. An opaque string counts only if
-    at most ``max_owners`` owners hold it and it lies in no other span. A
+    it looks random, at most ``max_owners`` owners hold it and it lies in no other span. A
     null text has no spans; rows without an owner count as one owner."""
     texts = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"),
                                F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"), F.col(text).alias("text")))

@@ -32,6 +32,8 @@ from ordermart.functions.storage import stored
 from ordermart.llm.text import ALPHANUMERIC, LINES, SPACED, SpanHasher, mix64, per_row, slices, spans
 
 WINDOW = 5
+#: Share of a group that the estimate is made from.
+CLOSEST = 0.75
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_marks", "n_capitals"]
 FEATURES = ["word_length", "marks", "capitals"]
 
@@ -113,6 +115,13 @@ def _chi_square(share: float, degrees: int) -> float:
     return degrees * (1 - a + NormalDist().inv_cdf(share) * math.sqrt(a)) ** 3
 
 
+def consistency(share: float, degrees: int) -> float:
+    """What the covariance of the closest ``share`` of a normal group is of the
+    covariance of the whole group."""
+    half = _chi_square(share, degrees) / 2
+    return 1 - half ** (degrees / 2) * math.exp(-half) / (math.gamma(degrees / 2 + 1) * share)
+
+
 def _distance(x: list[Column], prefix: str) -> Column:
     """Squared Mahalanobis distance to a centre and inverse covariance held in arrays."""
     off = [v - F.col(f"{prefix}mean")[i] for i, v in enumerate(x)]
@@ -142,7 +151,7 @@ def _estimates(share: float, floor: float):
     return estimate
 
 
-def robust_estimates(features: DataFrame, share: float = 0.75, floor: float = 0.01, rounds: int = 8) -> DataFrame:
+def robust_estimates(features: DataFrame, share: float = CLOSEST, floor: float = 0.01, rounds: int = 8) -> DataFrame:
     """Minimum covariance determinant estimate of each group ``grp`` of
     ``features``: members, mean, inverse covariance and log determinant
     (``spread``). Starts from each group's medians and quartiles."""
@@ -174,7 +183,7 @@ def robust_estimates(features: DataFrame, share: float = 0.75, floor: float = 0.
 
 
 def quality_verdicts(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
-                     groups: tuple[str, ...] = ("lang", "source"), cutoff: float = 1 - 1e-9, min_group: int = 20,
+                     groups: tuple[str, ...] = ("lang", "source"), cutoff: float = 1 - 2e-6, min_group: int = 20,
                      few_words: int = 60) -> DataFrame:
     """Verdict per document: its id, the counts of ``text_counts``,
     ``base_failed`` (fewer than 10 words, or over a fifth of the words in
@@ -204,6 +213,7 @@ def quality_verdicts(docs: DataFrame, id_column: str = "doc_id", text: str = "te
     narrowest = table.select("groups").distinct().select(own, F.posexplode("groups").alias("width", "grp")).join(estimates, "grp").groupBy(
         "own").agg(F.min_by("estimate", "width").alias("estimate")).select("own", "estimate.*")
     distance = _distance([F.col(c) for c in FEATURES], "") * F.col("n_words") / (F.col("n_words") + few_words)
+    distance = distance * consistency(CLOSEST, len(FEATURES))
     limit = _chi_square(cutoff, len(FEATURES))
     return table.withColumn("own", own).join(narrowest, "own", "left").select(
         F.col("id").alias(id_column), *COUNTS[:5], "base_failed", distance.alias("distance"),
