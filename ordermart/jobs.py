@@ -28,6 +28,7 @@ from ordermart.operators import (
     sketches,
 )
 from ordermart.functions.storage import stored
+from ordermart.operators.linkage import link_records
 from ordermart.plans.frames import MartFrames, StoredFrames
 from ordermart.plans import exports, maintenance
 from ordermart.plans.incremental import add_json_delivery
@@ -589,6 +590,13 @@ def publish_checked_refresh(spark: SparkSession, folder: str, location: str) ->
     return publish_feeds(spark, parquet_feeds(folder), Mart(spark, location, listed=False))
 
 
+def link_customer_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of customer ids that are probably one person, with the probability."""
+    m = _frames(spark, folder)
+    people = m.dim_customers.select("customer_id", "customer_name").join(m.dim_contacts, "customer_id")
+    return link_records(people, "customer_id", "customer_name", ["email", "phone", "address"])
+
+
 def shareable_order_lines(spark: SparkSession, folder: str, secret: str | None = None, min_customers: int = 10) -> DataFrame:
     """The fact without personal data. Customer keys stay the same between
     runs with one ``secret``; without one, a new random secret is used."""
