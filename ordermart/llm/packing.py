@@ -1,22 +1,25 @@
 """Packing of tokenized documents into training sequences of one capacity.
 
-Harmonic packing sorts pieces into classes by the reciprocal of their share
-of the capacity: a sequence of class k takes exactly k pieces of length
-capacity / k. Documents may be cut, so every piece is cut to the length of
-a class, and a class's sequences are full once they hold their k pieces.
-The classes are the powers of two: a document gives pieces of the whole
-capacity first and then one piece for each binary digit of the rest.
-
-Each worker fills its own sequences and holds back only the pieces of
-sequences that are not yet full, less than one capacity per class. What is
-left at its end goes together from the longest piece to the shortest, which
-again fills sequences exactly. What would be a last, partly filled sequence
-becomes a few short ones whose lengths are powers of two.
+Harmonic packing sorts documents into classes by the reciprocal of their
+share of the capacity: one that takes between 1 / (k + 1) and 1 / k of it is
+of class k, and a sequence of class k takes exactly k such documents. They
+always fit, and stay whole. The gap that they leave is filled with parts of
+a few documents set aside for that, so all sequences are full and hardly
+more documents are cut than there are sequences. A document longer than the
+capacity first gives full sequences of its own; its rest is sorted.
+
+Each worker fills its own sequences. It holds back less than one sequence
+per class and two of filling. What is left at its end is joined and cut into
+full sequences; the last, partly filled one becomes a few short ones whose
+lengths are powers of two.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
+from itertools import chain
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -30,10 +33,40 @@ OUTPUT_ROWS = 20_000
 OUTPUT_BYTES = 8 << 20
 
 
-def _cuts(length: int, capacity: int) -> list[int]:
-    """Piece lengths of a document: whole capacities, then the binary digits of the rest."""
-    whole, rest = divmod(length, capacity)
-    return [capacity] * whole + [1 << b for b in range(capacity.bit_length() - 2, -1, -1) if rest >> b & 1]
+class _Piece(NamedTuple):
+    key: object
+    start: int
+    length: int
+    tokens: bytes
+    doc_tokens: int
+
+    def part(self, first: int, last: int) -> _Piece:
+        """Its tokens from ``first`` up to ``last``, exclusive."""
+        return self._replace(start=self.start + first, length=last - first, tokens=self.tokens[first * ID_BYTES:last * ID_BYTES])
+
+
+class _Filling:
+    """Pieces in a row, from which any number of tokens can be taken."""
+
+    def __init__(self, pieces: Iterable[_Piece] = ()):
+        self.pieces = deque(pieces)
+        self.size = sum(p.length for p in self.pieces)
+
+    def add(self, piece: _Piece) -> None:
+        self.pieces.append(piece)
+        self.size += piece.length
+
+    def take(self, length: int) -> list[_Piece]:
+        taken = []
+        self.size -= length
+        while length:
+            piece = self.pieces.popleft()
+            if piece.length > length:
+                self.pieces.appendleft(piece.part(length, piece.length))
+                piece = piece.part(0, length)
+            taken.append(piece)
+            length -= piece.length
+        return taken
 
 
 class _Sequences:
@@ -42,43 +75,42 @@ class _Sequences:
     def __init__(self, capacity: int, first: int):
         self.capacity = capacity
         self.next = first
-        self.open: dict[int, list[tuple]] = {}
+        self.open: dict[int, list[_Piece]] = {}
+        self.filling = _Filling()
         self.rows: list[tuple] = []
         self.held = 0
 
-    def close(self, pieces: list[tuple]) -> None:
+    def close(self, pieces: list[_Piece]) -> None:
         offset = 0
         for piece in pieces:
             self.rows.append((*piece, self.next, offset))
-            offset += piece[2]
+            offset += piece.length
         self.held += offset * ID_BYTES
         self.next += 1
 
-    def add(self, piece: tuple) -> None:
-        length = piece[2]
-        waiting = self.open.setdefault(length, [])
-        waiting.append(piece)
-        if len(waiting) * length == self.capacity:
-            self.close(waiting)
-            self.open[length] = []
+    def add(self, document: _Piece) -> None:
+        whole = document.length - document.length % self.capacity
+        for first in range(0, whole, self.capacity):
+            self.close([document.part(first, first + self.capacity)])
+        if whole == document.length:
+            return
+        document = document.part(whole, document.length)
+        if self.filling.size < self.capacity:
+            self.filling.add(document)
+            return
+        number = self.capacity // document.length
+        waiting = self.open.setdefault(number, [])
+        waiting.append(document)
+        if len(waiting) == number:
+            self.close(waiting + self.filling.take(self.capacity - sum(p.length for p in waiting)))
+            del self.open[number]
 
     def finish(self) -> None:
-        """Close what is left. Each length is a multiple of the next shorter
-        one, so the longest-first order fills every sequence but the last.
-        The last one is split into runs whose lengths are powers of two."""
-        left = [p for length in sorted(self.open, reverse=True) for p in self.open[length]]
-        self.open = {}
-        total = sum(p[2] for p in left)
-        room, now = 0, []
-        for piece in left:
-            if not room:
-                room = min(self.capacity, 1 << total.bit_length() - 1)
-            now.append(piece)
-            room -= piece[2]
-            total -= piece[2]
-            if not room:
-                self.close(now)
-                now = []
+        """Close what is left: full sequences, then one for each binary digit of the rest."""
+        left = _Filling(chain(*self.open.values(), self.filling.pieces))
+        self.open, self.filling = {}, _Filling()
+        while left.size:
+            self.close(left.take(min(self.capacity, 1 << left.size.bit_length() - 1)))
 
     def take(self, schema: pa.Schema) -> pa.RecordBatch:
         columns = zip(*self.rows) if self.rows else [[]] * len(schema)
@@ -100,10 +132,8 @@ def _packer(path: str, capacity: int, end_id: int):
                 ("tokens", pa.binary()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
             for key, text in zip(batch.column(0).to_pylist(), text_bytes(batch, "text")):
                 ids = encoder.encode(text) + end
-                total, start = len(ids) // ID_BYTES, 0
-                for length in _cuts(total, capacity):
-                    sequences.add((key, start, length, ids[start * ID_BYTES:(start + length) * ID_BYTES], total))
-                    start += length
+                total = len(ids) // ID_BYTES
+                sequences.add(_Piece(key, 0, total, ids, total))
                 if len(sequences.rows) >= OUTPUT_ROWS or sequences.held >= OUTPUT_BYTES:
                     yield sequences.take(schema)
         if schema is not None:
