@@ -28,6 +28,7 @@ from ordermart.operators import (
     sketches,
 )
 from ordermart.functions.storage import stored
+from ordermart.operators.comparison import differing_rows
 from ordermart.operators.linkage import link_records
 from ordermart.plans.frames import MartFrames, StoredFrames
 from ordermart.plans import exports, maintenance
@@ -549,6 +550,16 @@ def check_stored_mart(spark: SparkSession, location: str, year: int = 2016) -> D
     return quality.check_tables(StoredFrames(Mart(spark, location)), year)
 
 
+def outdated_fact_lines(spark: SparkSession, folder: str, location: str) -> DataFrame:
+    """Fact lines that a refresh from ``folder`` would add to the mart at
+    ``location`` (``issue`` is ``missing``) or take out of it (``outdated``).
+    A changed line shows up as both. ``copies`` counts equal lines."""
+    fresh = stored(_split_frames(spark, folder).fact)
+    found = differing_rows(fresh, Mart(spark, location).table("fact_orders").select(fresh.columns), ["order_id", "product_id"])
+    issue = F.when(F.col("more_in") == "left", "missing").otherwise("outdated")
+    return found.select(*fresh.columns, issue.alias("issue"), "copies")
+
+
 def describe_stored_mart(spark: SparkSession, location: str, schema: str = "sales_channel") -> DataFrame:
     """Columns of the eight tables of the mart at ``location``, read by name in ``schema``."""
     return describe_tables(Mart(spark, location, schema))
