@@ -77,6 +77,11 @@ def _listed(spans: Column) -> Column:
         ":", names[s["kind"]], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _number_of(spans: Column, kind: int) -> Column:
+    """How many of the spans are of one kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint")
+
+
 def find_credentials(docs: DataFrame, id_column: str = "doc_id", text: str = "text", owner: str = "source",
                      max_owners: int = 10) -> DataFrame:
     """Per document: its id, the numbers of ``assign``, ``access`` and
@@ -99,7 +104,7 @@ def find_credentials(docs: DataFrame, id_column: str = "doc_id", text: str = "te
         F.count_if("copied").alias("n_copied"))
     alone = F.filter("more", lambda m: ~F.exists("base", lambda b: (b["start"] <= m["start"]) & (b["end"] >= m["end"])))
     per_row = per_row.withColumn("more", alone)
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{KINDS[k][0]}") for k in range(3)]
+    counts = [_number_of(F.col("base"), kind).alias(f"n_{KINDS[kind][0]}") for kind in range(3)]
     listed = per_row.select("row", *counts, _listed(F.col("base")).alias("base_spans"), F.size("more").cast("bigint").alias("n_opaque"),
                             "n_copied", _listed(F.concat("base", "more")).alias("spans"))
     zero, empty = F.lit(0).cast("bigint"), F.lit("")
