@@ -9,8 +9,9 @@ restart from the same checkpoint lands every record exactly once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,55 +72,95 @@ class KeepFirstWithin(StatefulProcessor):
     """Keeps a row iff no kept row of the same id landed at most ``window``
     microseconds before.
 
-    State is a map with one entry per id: when it was last kept. Rows arrive
-    in landing order up to ``slack``, so an id kept before (latest time seen
-    - slack - window) can never block again. Such entries are removed each
-    time landing time has moved on by an eighth of the window. Rows without
+    State is a map of parts: the ids kept in one micro-batch and when, as two
+    packed arrays. So state is read and written in a few calls, not once per
+    id, and a micro-batch writes only what it has kept. Rows arrive in
+    landing order up to ``slack``, so an id kept before (latest time seen
+    - slack - window) can never block again, and a part with only such ids is
+    removed. More than ``max_parts`` parts are merged into one. Rows without
     an id are never taken for copies of one another."""
 
-    def __init__(self, window: int, slack: int):
+    def __init__(self, window: int, slack: int, max_parts: int = 32):
         self.window = window
         self.slack = slack
+        self.max_parts = max_parts
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.kept_at = handle.getMapState("kept_at", "row_id bigint", "landed_us bigint")
-        self.progress = handle.getValueState("progress", "latest bigint, swept bigint")
+        self.parts = handle.getMapState("parts", "part bigint", "latest bigint, ids binary, times binary")
+        self.progress = handle.getValueState("progress", "latest bigint, next_part bigint")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values(["landed_us", "feed_file"], kind="stable")
-        keep = batch["row_id"].isna().to_numpy()
-        times = batch["landed_us"].to_numpy()
-        for row_id, places in batch.reset_index(drop=True).groupby("row_id").indices.items():
-            before = self.kept_at.getValue((int(row_id),))
-            last = first = before[0] if before else None
-            for i in places:
-                if last is None or times[i] - last > self.window:
-                    keep[i], last = True, int(times[i])
-            if last != first:
-                self.kept_at.updateValue((int(row_id),), (last,))
-        self._expire(int(times[-1]))
+        batch = pd.concat(list(rows), ignore_index=True).sort_values(["landed_us", "feed_file"], kind="stable", ignore_index=True)
+        known = np.flatnonzero(batch["has_id"].to_numpy())
+        ids, times = batch["row_id"].to_numpy(np.int64)[known], batch["landed_us"].to_numpy(np.int64)[known]
+        latest, next_part = self.progress.get() or (0, 0)
+        latest = max(latest, int(batch["landed_us"].iloc[-1]))
+        parts = {part[0]: value for part, value in self.parts.iterator()}
+        keep = ~batch["has_id"].to_numpy()
+        kept = first_within(ids, times, *_unpacked(parts.values()), self.window)
+        keep[known[kept]] = True
+        self._remember(parts, ids[kept], times[kept], next_part, latest - self.slack - self.window)
+        self.progress.update((latest, next_part + 1))
         yield batch[keep]
 
-    def _expire(self, latest: int) -> None:
-        seen, swept = self.progress.get() or (latest, latest)
-        latest = max(latest, seen)
-        if latest - swept >= self.window // 8:
-            for row_id in [k for k, v in self.kept_at.iterator() if v[0] < latest - self.slack - self.window]:
-                self.kept_at.removeKey(row_id)
-            swept = latest
-        self.progress.update((latest, swept))
+    def _remember(self, parts: dict, ids: np.ndarray, times: np.ndarray, part: int, oldest: int) -> None:
+        """Store newly kept ids as ``part`` and drop parts that only hold ids kept before ``oldest``."""
+        gone = [k for k, v in parts.items() if v[0] < oldest]
+        if len(parts) - len(gone) >= self.max_parts:
+            old_ids, old_times = _unpacked(parts.values())
+            ids, times, gone = np.concatenate([old_ids, ids]), np.concatenate([old_times, times]), list(parts)
+        for k in gone:
+            self.parts.removeKey((k,))
+        live = times >= oldest
+        if live.any():
+            self.parts.updateValue((part,), (int(times[live].max()), ids[live].tobytes(), times[live].tobytes()))
 
     def close(self) -> None:
         pass
 
 
+def _unpacked(parts: Iterable[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and times of all parts, one after the other."""
+    parts = list(parts)
+    return tuple(np.frombuffer(b"".join(bytes(v[i]) for v in parts), np.int64) for i in (1, 2))
+
+
+def first_within(ids: np.ndarray, times: np.ndarray, kept_ids: np.ndarray, kept_times: np.ndarray, window: int) -> np.ndarray:
+    """Whether each row is kept: no kept row of its id, from before or among
+    these rows, has a time at most ``window`` before its own. Rows come in
+    the order in which they are judged: first the first row of every id, then
+    every second one, and so on, so there are as many steps as the most
+    frequent id has rows."""
+    keep = np.zeros(len(ids), bool)
+    found, row_id = np.unique(ids, return_inverse=True)
+    order = np.argsort(row_id, kind="stable")
+    sizes = np.bincount(row_id, minlength=len(found))
+    ends = np.cumsum(sizes)
+    at = ends - sizes
+    never = np.iinfo(np.int64).min
+    last = np.full(len(found), never)
+    place = np.minimum(np.searchsorted(found, kept_ids), max(len(found) - 1, 0))
+    same = found[place] == kept_ids if len(found) else np.zeros(len(kept_ids), bool)
+    np.maximum.at(last, place[same], kept_times[same])
+    sorted_times = times[order]
+    open_ids = np.arange(len(found))
+    while len(open_ids):
+        here = at[open_ids]
+        now = sorted_times[here]
+        free = (last[open_ids] == never) | (last[open_ids] < now - window)
+        keep[order[here[free]]] = True
+        last[open_ids[free]] = now[free]
+        at[open_ids] += 1
+        open_ids = open_ids[at[open_ids] < ends[open_ids]]
+    return keep
+
+
 def dedup_order_stream(stream: DataFrame, window_days: int = 90, slack_days: int = 1, buckets: int = 256) -> DataFrame:
     """Drop repeated and re-sent records: a record is kept iff no kept record
     with the same row_id landed at most ``window_days`` before it. Ids are
     remembered only while they can still block a later record, so state is
-    bounded by the records of one window, and a micro-batch reads and writes
-    only the entries of its own ids. Python is called once per hash bucket of
-    row_id; ``buckets`` must stay the same for the life of a checkpoint.
+    bounded by the records of one window, with 16 bytes for each. Python is
+    called once per hash bucket of row_id; ``buckets`` must stay the same for the life of a checkpoint.
     Landing times pass as microseconds, so no time zone touches them.
 
     Map state needs the RocksDB state store, which this sets for the session;
@@ -127,10 +168,12 @@ def dedup_order_stream(stream: DataFrame, window_days: int = 90, slack_days: int
     stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     day = 86_400_000_000
     bucket = F.pmod(F.xxhash64("row_id", F.when(F.col("row_id").isNull(), F.col("landed_at"))), F.lit(buckets))
-    keyed = stream.withColumns({"id_bucket": bucket, "landed_us": F.unix_micros("landed_at")}).drop("landed_at")
+    # A missing id passes as 0 with a flag: pandas would turn a column with nulls, and so large ids, into floats.
+    keyed = stream.withColumns({"id_bucket": bucket, "landed_us": F.unix_micros("landed_at"), "has_id": F.col("row_id").isNotNull(),
+                                "row_id": F.coalesce("row_id", F.lit(0).cast("bigint"))}).drop("landed_at")
     out = keyed.groupBy("id_bucket").transformWithStateInPandas(
         KeepFirstWithin(window_days * day, slack_days * day), outputStructType=keyed.schema, outputMode="Append", timeMode="None")
-    return out.withColumn("landed_at", F.timestamp_micros("landed_us")).select(*stream.columns)
+    return out.withColumns({"landed_at": F.timestamp_micros("landed_us"), "row_id": F.when(F.col("has_id"), F.col("row_id"))}).select(*stream.columns)
 
 
 def run_to_completion(query_df: DataFrame, checkpoint: str, on_batch) -> None:

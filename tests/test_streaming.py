@@ -135,11 +135,14 @@ class _MapInMemory(dict):
     """Map and value state without a stream."""
 
     value = None
+    calls = 0
 
     def getValue(self, key):
+        self.calls += 1
         return super().get(key)
 
     def updateValue(self, key, value):
+        self.calls += 1
         self[key] = value
 
     def removeKey(self, key):
@@ -159,16 +162,16 @@ def test_dedup_state_expires():
     """Entries that can't block any more go; the kept rows equal a plain walk over all rows."""
     rng = np.random.default_rng(4)
     at = np.sort(rng.integers(0, 20_000, 3000))
-    rows = pd.DataFrame({"row_id": rng.integers(0, 400, 3000), "landed_us": at, "feed_file": "f"})
+    rows = pd.DataFrame({"row_id": rng.integers(0, 400, 3000), "landed_us": at, "feed_file": "f", "has_id": True})
     keeper = streams.KeepFirstWithin(window=800, slack=10)
-    keeper.kept_at, keeper.progress = _MapInMemory(), _MapInMemory()
+    keeper.parts, keeper.progress = _MapInMemory(), _MapInMemory()
     kept, largest = [], 0
     for start in range(0, 3000, 50):
         kept += [tuple(r) for out in keeper.handleInputRows(None, iter([rows[start:start + 50]]), None)
                  for r in out[["row_id", "landed_us"]].to_numpy()]
-        oldest = min(v[0] for v in keeper.kept_at.values())
+        oldest = min(v[0] for v in keeper.parts.values())
         assert oldest >= rows.landed_us[start + 49] - 800 - 10 - 800 // 8 - 400
-        largest = max(largest, len(keeper.kept_at))
+        largest = max(largest, sum(len(v[1]) // 8 for v in keeper.parts.values()))
     last, expected = {}, []
     for i, t in zip(rows.row_id, rows.landed_us):
         if i not in last or t - last[i] > 800:
@@ -176,3 +179,17 @@ def test_dedup_state_expires():
             last[i] = t
     assert sorted(kept) == sorted(expected)
     assert largest < 250
+
+
+@pytest.mark.parametrize("max_parts", [32, 2])
+def test_dedup_state_is_read_and_written_in_few_calls(max_parts):
+    """Calls do not grow with the ids of a micro-batch; merged parts forget no id."""
+    keeper = streams.KeepFirstWithin(window=1000, slack=10, max_parts=max_parts)
+    keeper.parts, keeper.progress = _MapInMemory(), _MapInMemory()
+    large = 2**60
+    for k in range(6):
+        ids = np.concatenate([np.arange(500) + 500 * k, np.arange(500 * k)]) + large
+        rows = pd.DataFrame({"row_id": ids, "landed_us": 100 * k, "feed_file": "f", "has_id": True})
+        out = pd.concat(keeper.handleInputRows(None, iter([rows]), None))
+        assert sorted(out["row_id"] - large) == list(range(500 * k, 500 * k + 500))
+    assert keeper.parts.calls <= 6 and len(keeper.parts) <= max_parts
