@@ -102,7 +102,8 @@ def customer_segments_kmeans(fact: DataFrame, customers: DataFrame, k: int = 4,
     """k-means clusters of customers on standardised order frequency,
     sales, profit and discount use. Returns each customer's segment and
     the features it was placed by."""
-    feats = customer_features(fact, customers)
+    # Stored once: the scaler, the clustering and the result each read the customers again.
+    feats = stored(customer_features(fact, customers))
     cols = ["orders", "sales", "profit", "mean_discount"]
     assembler = VectorAssembler(inputCols=cols, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)

@@ -3,6 +3,7 @@ force or against their stated error bounds."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 from collections import defaultdict
@@ -224,3 +225,22 @@ def test_models_run_after_a_refresh_in_the_same_session(spark, small_dir, tmp_pa
     stored = StoredFrames(mart)
     assert modeling.loss_line_classifier(stored.fact).count() >= 0
     assert modeling.customer_segments_kmeans(stored.fact, stored.dim_customers, k=2).count() > 0
+
+
+@pytest.mark.parametrize("fit", [
+    lambda fact, customers: modeling.customer_segments_kmeans(fact, customers, k=2)], ids=["customer_segments_kmeans"])
+def test_models_derive_their_lines_once(spark, fit):
+    """However many passes a fit makes over its rows, each line of the fact is computed once."""
+    rows = [(f"o{i}", f"c{i % 7}", "p", dt.date(2016 + i % 2, 1, 1), "Standard", "a", "b", "s", "r", i % 4 / 10, i % 5, 10.0 + i, float(i % 3 - 1))
+            for i in range(60)]
+    fact = spark.createDataFrame(rows, "order_id string, customer_id string, product_id string, order_date date, ship_mode string, category string, "
+                                       "sub_category string, segment string, region string, discount double, quantity int, price double, profit double")
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(order_id: str) -> str:
+        computed.add(1)
+        return order_id
+
+    fact = fact.withColumn("order_id", F.udf(seen, "string")("order_id"))
+    assert fit(fact, fact.select("customer_id").distinct()).count() > 0
+    assert computed.value == len(rows)
