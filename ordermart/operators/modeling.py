@@ -70,8 +70,9 @@ def loss_line_classifier(fact: DataFrame, train_until: str = "2016-12-31", score
         "order_id", "product_id", "order_date", *CATEGORICAL_FEATURES,
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in NUMERIC_FEATURES],
         (F.col("profit") < 0).alias("loss"))
-    lines = lines.withColumn("label", F.col("loss").cast("double")).withColumn(
-        "discount_sq", F.col("discount") * F.col("discount"))
+    # Stored once: every step of the fit reads the lines again.
+    lines = stored(lines.withColumn("label", F.col("loss").cast("double")).withColumn(
+        "discount_sq", F.col("discount") * F.col("discount")))
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL_FEATURES]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL_FEATURES],
                             outputCols=[f"{c}_oh" for c in CATEGORICAL_FEATURES], handleInvalid="keep")

@@ -228,7 +228,8 @@ def test_models_run_after_a_refresh_in_the_same_session(spark, small_dir, tmp_pa
 
 
 @pytest.mark.parametrize("fit", [
-    lambda fact, customers: modeling.customer_segments_kmeans(fact, customers, k=2)], ids=["customer_segments_kmeans"])
+    lambda fact, customers: modeling.loss_line_classifier(fact),
+    lambda fact, customers: modeling.customer_segments_kmeans(fact, customers, k=2)], ids=["loss_line_classifier", "customer_segments_kmeans"])
 def test_models_derive_their_lines_once(spark, fit):
     """However many passes a fit makes over its rows, each line of the fact is computed once."""
     rows = [(f"o{i}", f"c{i % 7}", "p", dt.date(2016 + i % 2, 1, 1), "Standard", "a", "b", "s", "r", i % 4 / 10, i % 5, 10.0 + i, float(i % 3 - 1))
