@@ -13,10 +13,11 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions import money, money_total
+from ordermart.functions.best_scores import best_new_scores
 from ordermart.functions.storage import stored
 from ordermart.functions.ranking import count_strictly_before
 from ordermart.operators import with_mart_tables
@@ -128,35 +129,19 @@ def product_recommendations(fact: DataFrame, customers: DataFrame, top_n: int =
     customer gets its ``top_n`` best-scored products it has not bought
     (fewer only when fewer remain unbought).
 
-    Customers are grouped by how many products they bought, rounded up to a
-    power of two; each group asks the model for ``top_n`` plus that many
-    candidates, so after removing bought products at least ``top_n`` remain.
-    That is a handful of grouped requests, never a customer x product grid."""
-    lines = with_known_customers(fact, customers).where(
-        F.col("product_id").isNotNull() & (F.col("product_id") != ""))
-    bought = lines.groupBy("customer_id", "product_id").agg(F.count("*").cast("float").alias("n"))
-    users = _dense_ids(bought, "customer_id", "user")
-    items = _dense_ids(bought, "product_id", "item")
-    ratings = bought.join(users, "customer_id").join(items, "product_id").select("user", "item", "n")
-    ratings = ratings.checkpoint(eager=True)
+    Purchases are counted before they are matched with the known customers,
+    so one with many lines gets there with a row per product."""
+    lines = fact.where(F.col("product_id").isNotNull() & (F.col("product_id") != ""))
+    bought = stored(with_known_customers(lines.groupBy("customer_id", "product_id").agg(F.count("*").cast("float").alias("n")), customers))
+    users = stored(_dense_ids(bought, "customer_id", "user"))
+    items = stored(_dense_ids(bought, "product_id", "item"))
+    ratings = stored(bought.join(users, "customer_id").join(items, "product_id").select("user", "item", "n"))
     als = ALS(userCol="user", itemCol="item", ratingCol="n", implicitPrefs=True, rank=rank, maxIter=10,
               regParam=0.05, seed=seed, coldStartStrategy="drop")
     model = als.fit(ratings)
-    per_user = ratings.groupBy("user").agg(F.count("*").alias("bought")).withColumn(
-        "bucket", F.ceil(F.log2(F.col("bought") + 1)).cast("int"))
-    buckets = [r.bucket for r in per_user.select("bucket").distinct().orderBy("bucket").collect()]
-    recs = None
-    for bucket in buckets:
-        subset = per_user.where(F.col("bucket") == bucket).select("user")
-        part = model.recommendForUserSubset(subset, top_n + 2 ** bucket)
-        recs = part if recs is None else recs.unionByName(part)
-    recs = recs.select("user", F.explode("recommendations").alias("r"))
-    recs = recs.select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
-    recs = recs.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
-    w = Window.partitionBy("user").orderBy(F.desc("score"), "item")
-    recs = recs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n)
+    recs = best_new_scores(model.userFactors, model.itemFactors, ratings.select("user", "item"), top_n)
     return recs.join(users, "user").join(items, "item").select(
-        "customer_id", "product_id", F.col("score").cast("double"), F.col("rank").cast("int"))
+        "customer_id", "product_id", "score", F.col("rank").cast("int"))
 
 
 def monthly_profit_forecast(fact: DataFrame, products: DataFrame, horizon: int = 3,
