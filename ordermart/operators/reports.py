@@ -41,8 +41,11 @@ def total_of_keys() -> F.Column:
 
 
 def with_known_customers(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Fact lines whose customer_id is a key of the customer dimension."""
-    return fact.join(customers.select("customer_id"), "customer_id", "left_semi")
+    """Rows of ``fact`` whose customer_id is a key of the customer dimension.
+
+    An inner join, as Spark moves a semi join below the grouping that made
+    ``fact``, where one customer's lines would all meet in one task."""
+    return fact.join(customers.select("customer_id").distinct(), "customer_id")
 
 
 def profit_by_year(fact: DataFrame) -> DataFrame:

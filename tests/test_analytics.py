@@ -16,6 +16,7 @@ from ordermart.functions.ranking import count_strictly_before
 from ordermart import jobs
 from ordermart.operators import customers, modeling, sketches
 from ordermart.plans.frames import MartFrames
+from ordermart.operators.reports import with_known_customers
 
 
 @pytest.fixture(scope="module")
@@ -107,6 +108,12 @@ def test_kmeans_assigns_every_customer(mart):
     assert {r.segment for r in out.select("segment").distinct().collect()} <= {0, 1, 2, 3}
 
 
+def test_lines_are_grouped_before_known_customers_are_looked_up(mart):
+    per_customer = mart.fact.groupBy("customer_id").agg(F.count("*").alias("n"))
+    plan = with_known_customers(per_customer, mart.dim_customers)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan.split("Aggregate")[0]
+
+
 def test_recommendations_exclude_bought_products(mart):
     recs = modeling.product_recommendations(mart.fact, mart.dim_customers, top_n=5)
     known = mart.fact.join(mart.dim_customers.select("customer_id"), "customer_id", "left_semi").where(
