@@ -7,6 +7,8 @@ import os
 
 import pytest
 
+from ordermart.operators.model import fact_orders
+from ordermart.plans.frames import MartFrames
 from ordermart.plans.mart import MART_TABLES, Mart, refresh_mart
 from ordermart.sources.tables import Feed, FeedMissingError, check_feeds_present, parquet_feeds
 
@@ -111,7 +113,7 @@ def test_parallel_stop_leaves_only_whole_tables(spark, small_dir, scratch):
 
 def test_reports_over_stored_tables_equal_lazy_reports(spark, small_dir, scratch):
     from ordermart.operators import customers, reports
-    from ordermart.plans.frames import MartFrames, StoredFrames
+    from ordermart.plans.frames import StoredFrames
 
     mart = Mart(spark, scratch, schema="mart_test_stored")
     refresh_mart(spark, parquet_feeds(small_dir), mart)
@@ -204,7 +206,6 @@ def test_exported_reports_keep_order_and_nulls(spark, small_dir, scratch):
 
     from ordermart.operators import reports
     from ordermart.plans.exports import export_reports
-    from ordermart.plans.frames import MartFrames
 
     m = MartFrames.from_folder(spark, small_dir)
     wanted = {"profit_by_customer": reports.profit_by_customer(m.fact, m.dim_customers),
@@ -231,3 +232,12 @@ def test_command_line_runs_a_job(spark, small_dir, scratch, capsys):
     assert spark.read.parquet(out).count() == 5
     assert main(["order_years", small_dir, "--show", "3"]) == 0
     assert "year" in capsys.readouterr().out
+
+
+def test_lines_take_customer_columns_last(spark, small_dir):
+    """Lines are exchanged by product before they carry the many customer columns."""
+    m = MartFrames.from_folder(spark, small_dir)
+    for fact in (m.fact, fact_orders(m.typed_orders, m.dim_customers, m.dim_contacts, m.dim_products)):
+        plan = fact._jdf.queryExecution().optimizedPlan().toString()
+        keys = [line.split("Join LeftOuter, ")[1] for line in plan.splitlines() if "Join LeftOuter, " in line]
+        assert "product_id" in keys[-1] and all("customer_id" in key for key in keys[:-1])
