@@ -14,20 +14,21 @@ from pyspark.sql import functions as F
 from ordermart.functions.storage import stored
 
 
-def _hash(columns: list[str]) -> Column:
-    """Hash that tells a null in one column from a null in another."""
-    return F.xxhash64(*[x for c in columns for x in (F.col(c).isNull(), F.col(c))])
+def row_hash(columns: list[str], salt: int = 0) -> Column:
+    """Hash that tells a null in one column from a null in another. Each
+    ``salt`` gives another hash."""
+    return F.xxhash64(F.lit(salt), *[x for c in columns for x in (F.col(c).isNull(), F.col(c))])
 
 
 def _range(keys: list[str], ranges: int) -> Column:
-    return F.pmod(_hash(keys), F.lit(ranges))
+    return F.pmod(row_hash(keys), F.lit(ranges))
 
 
 def differing_ranges(left: DataFrame, right: DataFrame, keys: list[str], ranges: int = 1 << 16) -> DataFrame:
     """(range) of key ranges in which the tables' rows differ."""
     def digests(df: DataFrame, sign: int) -> DataFrame:
         return df.select(_range(keys, ranges).alias("range"), F.lit(sign).alias("n"),
-                         (_hash(left.columns).cast("decimal(20,0)") * sign).alias("hash"))
+                         (row_hash(left.columns).cast("decimal(20,0)") * sign).alias("hash"))
 
     sums = digests(left, 1).union(digests(right, -1)).groupBy("range").agg(F.sum("n").alias("n"), F.sum("hash").alias("hash"))
     return sums.where("n <> 0 OR hash <> 0").select("range")

@@ -103,6 +103,16 @@ def test_compare_counts_repeats_nulls_and_absent_columns(spark):
     assert compare_tables("t", stored.limit(0), stored.limit(0)).first()[1:] == (0, 0, 0, True)
 
 
+def test_compare_shuffles_digests_instead_of_rows(spark):
+    table = spark.createDataFrame([(0.0, "x"), (None, None)], "amount double, long_text string")
+    other = spark.createDataFrame([(-0.0, "x"), (None, None)], table.schema)
+    found = compare_tables("t", table, other)
+    assert found.first()[1:] == (2, 0, 0, True)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("long_text" in line for line in exchanges)
+
+
 def test_every_landed_line_is_clean_or_rejected(spark, small_dir, scratch):
     jobs.quarantine_order_lines(spark, small_dir, scratch)
     mart = Mart(spark, scratch)
