@@ -3,7 +3,9 @@
 Each table is summed up as digests of key ranges: a row count and the sum of
 the rows' hashes. Tasks add up their own rows first, so only digests travel.
 The rows themselves are compared only in ranges whose digests differ. Keys
-are ranged by their hash, which makes the ranges alike in size.
+are ranged by their hash, which makes the ranges alike in size. There are
+enough ranges for most to hold few rows even of a large table, and those that
+differ are kept as bits: at most 16 MB, which every task can look them up in.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.storage import stored
 
+RANGES = 1 << 27
+
 
 def row_hash(columns: list[str], salt: int = 0) -> Column:
     """Hash that tells a null in one column from a null in another. Each
@@ -24,7 +28,7 @@ def _range(keys: list[str], ranges: int) -> Column:
     return F.pmod(row_hash(keys), F.lit(ranges))
 
 
-def differing_ranges(left: DataFrame, right: DataFrame, keys: list[str], ranges: int = 1 << 16) -> DataFrame:
+def differing_ranges(left: DataFrame, right: DataFrame, keys: list[str], ranges: int = RANGES) -> DataFrame:
     """(range) of key ranges in which the tables' rows differ."""
     def digests(df: DataFrame, sign: int) -> DataFrame:
         return df.select(_range(keys, ranges).alias("range"), F.lit(sign).alias("n"),
@@ -34,16 +38,25 @@ def differing_ranges(left: DataFrame, right: DataFrame, keys: list[str], ranges:
     return sums.where("n <> 0 OR hash <> 0").select("range")
 
 
-def differing_rows(left: DataFrame, right: DataFrame, keys: list[str], ranges: int = 1 << 16) -> DataFrame:
+def _marked(marks: Column, position: Column) -> Column:
+    """Whether the bit at ``position`` of a bitmap is set."""
+    byte = F.conv(F.hex(F.substring(marks, (F.floor(position / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return F.getbit(byte, (position % 8).cast("int")) == 1
+
+
+def differing_rows(left: DataFrame, right: DataFrame, keys: list[str], ranges: int = RANGES) -> DataFrame:
     """Rows that one table has more often than the other: the columns of
     ``left``, ``more_in`` (``left`` or ``right``) and ``copies``, how many more.
 
     Both tables have the same columns and are read twice. Nulls are equal to
     nulls. ``keys`` decide only which rows share a range; a changed row whose
     keys stay causes a single range to be compared."""
-    suspects = stored(differing_ranges(left, right, keys, ranges))
+    bucket, position = F.bitmap_bucket_number("range"), F.bitmap_bit_position("range")
+    suspects = stored(differing_ranges(left, right, keys, ranges).groupBy(bucket.alias("bucket")).agg(
+        F.bitmap_construct_agg(position).alias("marks")))
     columns = left.columns
     sides = [df.select(F.struct(*columns).alias("row"), _range(keys, ranges).alias("range"), F.lit(sign).alias("n"))
              for df, sign in ((left, 1), (right, -1))]
-    counted = sides[0].union(sides[1]).join(suspects, "range", "left_semi").groupBy("row").agg(F.sum("n").alias("n")).where("n <> 0")
+    suspected = (bucket == F.col("bucket")) & _marked(F.col("marks"), position)
+    counted = sides[0].union(sides[1]).join(F.broadcast(suspects), suspected, "left_semi").groupBy("row").agg(F.sum("n").alias("n")).where("n <> 0")
     return counted.select("row.*", F.when(F.col("n") > 0, "left").otherwise("right").alias("more_in"), F.abs("n").alias("copies"))

@@ -33,3 +33,9 @@ def test_one_altered_row_leaves_one_range(spark):
     assert differing_ranges(left, right, ["id"]).count() == 1
     assert {(r.id, r.name, r.more_in, r.copies) for r in differing_rows(left, right, ["id"]).collect()} == {
         (4321, "x", "left", 1), (4321, None, "right", 1)}
+
+
+def test_every_missing_row_of_a_large_table_has_its_own_range(spark):
+    table = spark.range(1 << 19)
+    missing = -(-(1 << 19) // 50)
+    assert differing_ranges(table, table.where("id % 50 <> 0"), ["id"]).count() > 0.99 * missing
