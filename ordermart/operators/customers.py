@@ -124,11 +124,14 @@ def rfm_scores(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def new_vs_returning_customers_by_month(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per order month: active known customers, those whose first month it is, and returning ones."""
+    """Per order month: active known customers, those whose first month it is, and returning ones.
+
+    A window finds each customer's first month: it uses the order in which
+    the months leave the join with the known customers, so they are neither
+    built nor sorted a second time."""
     months = _known_periods(fact, customers, F.trunc("order_date", "month").alias("month"))
-    first = months.groupBy("customer_id").agg(F.min("month").alias("first_month"))
-    j = months.join(first, "customer_id")
-    out = j.groupBy("month").agg(
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    out = months.withColumn("first_month", first).groupBy("month").agg(
         F.count("*").alias("active"),
         F.count_if(F.col("month") == F.col("first_month")).alias("new"),
     )

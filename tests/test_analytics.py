@@ -108,6 +108,11 @@ def test_kmeans_assigns_every_customer(mart):
     assert {r.segment for r in out.select("segment").distinct().collect()} <= {0, 1, 2, 3}
 
 
+def test_first_months_are_found_without_a_second_join(mart):
+    found = customers.new_vs_returning_customers_by_month(mart.fact, mart.dim_customers)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_lines_are_grouped_before_known_customers_are_looked_up(mart):
     per_customer = mart.fact.groupBy("customer_id").agg(F.count("*").alias("n"))
     plan = with_known_customers(per_customer, mart.dim_customers)._jdf.queryExecution().optimizedPlan().toString()
