@@ -23,6 +23,9 @@ from ordermart.operators.landing import land_orders
 from ordermart.operators.model import type_order_lines
 from ordermart.operators.profiling import utc_date
 
+# Partitions of the daily totals: a row per order date needs no more, however many lines there are.
+DAILY_PARTITIONS = 8
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -176,11 +179,19 @@ def dedup_order_stream(stream: DataFrame, window_days: int = 90, slack_days: int
     return out.withColumns({"landed_at": F.timestamp_micros("landed_us"), "row_id": F.when(F.col("has_id"), F.col("row_id"))}).select(*stream.columns)
 
 
-def run_to_completion(query_df: DataFrame, checkpoint: str, on_batch) -> None:
+def run_to_completion(query_df: DataFrame, checkpoint: str, on_batch, state_partitions: int) -> None:
     """Drain a streaming DataFrame through ``on_batch(batch_df, batch_id)``
-    with everything currently available, then stop."""
-    q = (query_df.writeStream.option("checkpointLocation", checkpoint).outputMode("complete")
-         .foreachBatch(on_batch).trigger(availableNow=True).start())
+    with everything currently available, then stop. A new checkpoint keeps
+    its state in ``state_partitions``; each costs every micro-batch a task
+    and a file. The session's own setting is the same afterwards."""
+    conf, name = query_df.sparkSession.conf, "spark.sql.shuffle.partitions"
+    before = conf.get(name)
+    conf.set(name, state_partitions)
+    try:
+        q = (query_df.writeStream.option("checkpointLocation", checkpoint).outputMode("complete")
+             .foreachBatch(on_batch).trigger(availableNow=True).start())
+    finally:
+        conf.set(name, before)
     q.awaitTermination()
 
 
@@ -195,7 +206,7 @@ def stream_daily_profit(spark: SparkSession, source: str, schema: StructType, ma
         out = batch.select("order_date", "lines", "late_lines", F.col("day_profit").cast("double").alias("day_profit"))
         mart.write("daily_profit_with_cutoff", out, fingerprint=f"batch={batch_id}")
 
-    run_to_completion(agg, checkpoint, store)
+    run_to_completion(agg, checkpoint, store, DAILY_PARTITIONS)
     return mart.table("daily_profit_with_cutoff")
 
 

@@ -85,6 +85,19 @@ def test_daily_profit_with_cutoff(spark, arrivals, scratch):
     assert got == {r[0]: (r[1], r[2], r[3]) for r in exp}
 
 
+def test_daily_profit_keeps_its_few_totals_in_few_partitions(spark, arrivals, scratch):
+    source, orders = arrivals
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        streams.stream_daily_profit(spark, source, orders.schema, Mart(spark, os.path.join(scratch, "m")), os.path.join(scratch, "c"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "13"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [p for p in os.listdir(os.path.join(scratch, "c", "state", "0")) if p.isdigit()]
+    assert len(parts) == streams.DAILY_PARTITIONS
+
+
 def test_dedup_resumes_from_checkpoint(spark, arrivals, scratch):
     source, orders = arrivals
     table, ckpt = os.path.join(scratch, "t"), os.path.join(scratch, "c")
